@@ -122,3 +122,16 @@ FACT_COLUMNS = [
     "description",
     "merchant_name",
 ]
+
+
+def spark_type(kind: str):
+    from pyspark.sql.types import DecimalType, StringType, TimestampType
+
+    return {TEXT: StringType(), MONEY: DecimalType(15, 2), INSTANT: TimestampType()}[kind]
+
+
+def row_schema(contract: TableContract):
+    """Spark schema of a stored row of the table."""
+    from pyspark.sql.types import StructField, StructType
+
+    return StructType([StructField(c.name, spark_type(c.kind)) for c in contract.columns])
