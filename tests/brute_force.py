@@ -177,3 +177,87 @@ def messages(data_dir):
 def winner(changes):
     """The winning (lsn, op) of a set of (op, lsn) changes."""
     return max(((lsn, op != "r", op) for op, lsn in changes))
+
+
+UUID = re.compile(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
+NUMBER = re.compile(r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$")
+
+
+def money_text(text):
+    """Half-up cents of a decimal text, or None when not a storable number."""
+    from decimal import ROUND_HALF_UP, InvalidOperation
+
+    if text is None:
+        return None
+    m = NUMBER.match(text)
+    if not m:
+        return None
+    try:
+        value = Decimal(m.group(1)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    except InvalidOperation:
+        return None
+    if abs(value) >= Decimal("1e13"):
+        return None
+    return value
+
+
+def table_rows(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def validate(rows, spec, parent_keys=None):
+    """[(row, sorted violations)] following a column spec:
+    {col: dict(required, uuid, max, money, allowed, unique)} and optional (fk, keys)."""
+    from collections import Counter
+
+    counts = {c: Counter(r[c] for r in rows if r[c] is not None) for c, s in spec.items() if s.get("unique")}
+    out = []
+    for r in rows:
+        v = set()
+        for c, s in spec.items():
+            x = r[c]
+            if s.get("required") and x is None:
+                v.add(f"required:{c}")
+            if s.get("uuid") and x is not None and not UUID.match(x):
+                v.add(f"type:{c}")
+            if s.get("max") and x is not None and len(x) > s["max"]:
+                v.add(f"type:{c}")
+            if s.get("money") and x is not None and money_text(x) is None:
+                v.add(f"type:{c}")
+            if s.get("allowed") and x is not None and x not in s["allowed"]:
+                v.add(f"domain:{c}")
+            if s.get("unique") and x is not None and counts[c][x] > 1:
+                v.add(f"unique:{c}")
+        if parent_keys is not None:
+            fk, keys = parent_keys
+            if r[fk] is not None and r[fk] not in keys:
+                v.add(f"reference:{fk}")
+        out.append((r, sorted(v)))
+    return out
+
+
+CUSTOMER_SPEC = {
+    "customer_id": dict(required=True, uuid=True, unique=True),
+    "first_name": dict(required=True, max=50),
+    "last_name": dict(required=True, max=50),
+    "email": dict(required=True, max=100, unique=True),
+    "phone_number": dict(max=50),
+    "city": dict(max=50),
+    "country": dict(max=50),
+}
+ACCOUNT_SPEC = {
+    "account_id": dict(required=True, uuid=True, unique=True),
+    "customer_id": dict(uuid=True),
+    "account_number": dict(required=True, max=50, unique=True),
+    "account_type": dict(max=50, allowed={"savings", "checking", "loan"}),
+    "balance": dict(money=True),
+    "currency": dict(max=3),
+    "status": dict(max=15),
+}
+TRANSACTION_SPEC = {
+    "transaction_id": dict(required=True, uuid=True, unique=True),
+    "account_id": dict(uuid=True),
+    "transaction_type": dict(max=30, allowed={"deposit", "withdrawal", "transfer", "payment"}),
+    "amount": dict(required=True, money=True),
+    "merchant_name": dict(max=100),
+}
