@@ -48,3 +48,23 @@ def utc_day(ts: Column | str) -> Column:
 def ntz_as_utc(ts_ntz: Column | str) -> Column:
     """Read a timestamp without time zone as a UTC wall-clock instant (UTC session)."""
     return _col(ts_ntz).cast("timestamp")
+
+
+def instant_literal(value) -> Column:
+    """A timestamp literal; a naive datetime is read as UTC."""
+    from datetime import datetime, timezone
+
+    if isinstance(value, datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
+def ntz_literal(value) -> Column:
+    """A timestamp-without-time-zone literal holding the UTC wall clock of ``value``."""
+    from datetime import datetime, timezone
+
+    if isinstance(value, datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(timezone.utc).replace(tzinfo=None)
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(value).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StringType
 from ledgerstream.contracts import FACT_COLUMNS, TRANSACTIONS
 from ledgerstream.operators.changes import decode_changes, latest_state
 from ledgerstream.functions.jsondoc import parse_document
+from ledgerstream.functions.timefmt import instant_literal
 
 # Payload of a transaction change, in fact column order (transaction_date is renamed).
 FACT_PAYLOAD = [
@@ -75,7 +76,7 @@ def build_fact(bronze: DataFrame) -> DataFrame:
 def fact_as_of(bronze: DataFrame, instant) -> DataFrame:
     """The fact as it stood at ``instant``: only changes committed at or before it count."""
     changes = transaction_changes(bronze)
-    return fact_from_changes(changes.filter(F.col("source_at") <= F.lit(instant).cast("timestamp")))
+    return fact_from_changes(changes.filter(F.col("source_at") <= instant_literal(instant)))
 
 
 def write_fact(fact: DataFrame, path: str) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerstream.contracts import ACCOUNTS, MONEY, TableContract
 from ledgerstream.functions.money import MONEY_TYPE, parse_money_text
+from ledgerstream.functions.timefmt import instant_literal
 from ledgerstream.functions.text import flatten_lines, is_uuid_text, longer_than, random_uuid
 
 
@@ -137,7 +138,7 @@ def apply_account_defaults(inserts: DataFrame, now) -> DataFrame:
         "balance": F.lit(Decimal("0.00")).cast(MONEY_TYPE),
         "currency": F.lit("USD"),
         "status": F.lit("active"),
-        "created_at": F.lit(now).cast("timestamp"),
+        "created_at": instant_literal(now),
     }
     for name, value in defaults.items():
         if name not in out.columns:
