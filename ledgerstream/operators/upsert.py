@@ -82,12 +82,13 @@ class KeyedChangeTable:
             return False
         stage = f"{self.staging_path}/{batch_id}"
         merged_path = f"{stage}/merged"
-        if fs.exists(self.spark, f"{merged_path}/_SUCCESS"):
+        made_here = not fs.exists(self.spark, f"{merged_path}/_SUCCESS")
+        if made_here:
+            touched = self._stage(changes, stage, merged_path)
+        else:
             # An earlier attempt staged this batch in full; finish from the staged copy
             # rather than from a table whose buckets may be half replaced.
             touched = [True]
-        else:
-            touched = self._stage(changes, stage, merged_path)
         if touched:
             (
                 self.spark.read.schema(self.schema).parquet(merged_path)
@@ -97,7 +98,8 @@ class KeyedChangeTable:
                 .parquet(self.data_path)
             )
         fs.write_text(self.spark, f"{self.commit_path}/{batch_id}", "committed")
-        fs.delete(self.spark, stage)
+        if made_here:
+            fs.delete(self.spark, stage)
         return True
 
     def _stage(self, changes: DataFrame, stage: str, merged_path: str) -> list[int]:
