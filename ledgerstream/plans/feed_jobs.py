@@ -151,3 +151,16 @@ def ingest_latency_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         F.col("_q")[1].alias("p95_seconds"),
         F.col("_q")[2].alias("p99_seconds"),
     )
+
+
+# DuckDB SQL stating the same result over the input tables registered as views.
+FEED_OFFSETS_SUMMARY_SQL = r"""
+WITH o AS (
+  SELECT topic, "partition", "offset", COUNT(*) AS n, MAX("timestamp") AS ts
+  FROM change_feed GROUP BY ALL
+)
+SELECT topic, "partition", COUNT(*) AS messages, MIN("offset") AS min_offset,
+       MAX("offset") AS max_offset, MAX("offset") - MIN("offset") + 1 - COUNT(*) AS gaps,
+       SUM(n - 1) AS repeated_rows, MAX(ts) AT TIME ZONE 'UTC' AS latest_timestamp
+FROM o GROUP BY ALL
+"""

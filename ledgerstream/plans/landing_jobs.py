@@ -59,3 +59,56 @@ def load_bronze_incremental(
     out = target or new_run_dir(spark, "bronze-load")
     loaded, _ = load_new_files(spark, _lines(spark, data_dir), _history(spark, data_dir), out, now)
     return loaded
+
+
+# DuckDB SQL stating the same results over the input tables registered as views.
+SPLIT_MALFORMED_LINES_SQL = r"""
+SELECT file_path, line_no, value FROM landing_lines WHERE NOT COALESCE(json_valid(value), false)
+"""
+
+LOAD_REPORT_SQL = r"""
+SELECT file_path, COUNT(*) AS lines_read,
+       COUNT(*) FILTER (WHERE COALESCE(json_valid(value), false)) AS rows_loaded,
+       COUNT(*) FILTER (WHERE NOT COALESCE(json_valid(value), false)) AS rows_rejected
+FROM landing_lines
+WHERE file_path NOT IN (SELECT file_path FROM load_history)
+GROUP BY 1
+"""
+
+LANDING_BATCH_METRICS_SQL = r"""
+SELECT file_path, MAX(file_modified_at) AT TIME ZONE 'UTC' AS flushed_at,
+       COUNT(*) AS records, COUNT(*) > 20 AS over_limit
+FROM landing_lines GROUP BY 1
+"""
+
+STAGE_FILES_PENDING_SQL = r"""
+WITH s AS (
+  SELECT file_path, COUNT(*) AS n, MAX(file_modified_at) AS m FROM landing_lines GROUP BY 1
+), h AS (
+  SELECT file_path, COUNT(*) AS loads FROM load_history GROUP BY 1
+)
+SELECT COALESCE(s.file_path, h.file_path) AS file_path,
+       CASE WHEN h.file_path IS NULL THEN 'pending' ELSE 'missing' END AS state,
+       CASE WHEN h.file_path IS NULL THEN s.n END AS lines,
+       CASE WHEN h.file_path IS NULL THEN s.m AT TIME ZONE 'UTC' END AS modified_at,
+       COALESCE(h.loads, 0) AS loads
+FROM s FULL OUTER JOIN h ON s.file_path = h.file_path
+WHERE s.file_path IS NULL OR h.file_path IS NULL
+"""
+
+LANDING_LAYOUT_CHECK_SQL = r"""
+WITH f AS (
+  SELECT file_path, COUNT(*) AS n, MAX(file_modified_at) AT TIME ZONE 'UTC' AS m
+  FROM landing_lines GROUP BY 1
+), named AS (
+  SELECT *, regexp_full_match(file_path, 'transactions/batch_[0-9]{8}_[0-9]{6}_[0-9]+\.json\.gz') AS name_ok
+  FROM f
+), timed AS (
+  SELECT *, CASE WHEN name_ok THEN try_strptime(substr(file_path, 20, 8) || substr(file_path, 29, 6), '%Y%m%d%H%M%S') END AS name_time
+  FROM named
+)
+SELECT file_path, name_ok, name_time,
+       COALESCE(name_time = date_trunc('second', m), false) AS time_ok,
+       n BETWEEN 1 AND 20 AS size_ok
+FROM timed
+"""

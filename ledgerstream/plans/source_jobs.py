@@ -207,3 +207,9 @@ def publish_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in feeds[1:]:
         out = out.unionByName(f)
     return out
+
+
+# DuckDB SQL stating the same result over the input tables registered as views.
+FLATTEN_ADDRESSES_SQL = r"""
+SELECT customer_id, replace(address, chr(10), ' ') AS address FROM customers
+"""
