@@ -7,10 +7,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+_HANDLES: dict = {}
+
+
+def _jvm_handles(spark: SparkSession):
+    """JVM classes resolved once per session: each dotted lookup is a gateway call."""
+    key = id(spark.sparkContext)
+    if key not in _HANDLES:
+        jvm = spark.sparkContext._jvm
+        _HANDLES[key] = (jvm, jvm.org.apache.hadoop.fs.Path, spark.sparkContext._jsc.hadoopConfiguration())
+    return _HANDLES[key]
+
+
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm, path_class, conf = _jvm_handles(spark)
+    hpath = path_class(path)
     return hpath.getFileSystem(conf), hpath, jvm
 
 
@@ -58,8 +69,18 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p, jvm = _fs(spark, src)
-    return bool(fs.rename(p, jvm.org.apache.hadoop.fs.Path(dst)))
+    fs, p, _ = _fs(spark, src)
+    return bool(fs.rename(p, _jvm_handles(spark)[1](dst)))
+
+
+def rename_many(spark: SparkSession, pairs: list[tuple[str, str]]) -> None:
+    """Rename several files on one file system, resolving it once."""
+    if not pairs:
+        return
+    fs, _, _ = _fs(spark, pairs[0][0])
+    path_class = _jvm_handles(spark)[1]
+    for src, dst in pairs:
+        fs.rename(path_class(src), path_class(dst))
 
 
 def delete(spark: SparkSession, path: str) -> None:

@@ -102,13 +102,15 @@ class LandingWriter:
     def _publish(self, spark: SparkSession, files_dir: str, flushed: str, epoch_id: int) -> None:
         target_dir = f"{self.stage_dir}/{LANDING_FOLDER}"
         fs.mkdirs(spark, target_dir)
+        pairs = []
         for src, _ in fs.list_files(spark, files_dir):
             m = _PART_NAME.match(posixpath.basename(src))
             if not m:
                 continue
             # Suffix digits: epoch, task partition and file counter; stable on replay.
             suffix = f"{epoch_id}{int(m.group(1)):05d}{int(m.group(2)):03d}"
-            fs.rename(spark, src, f"{target_dir}/batch_{flushed}_{suffix}.json.gz")
+            pairs.append((src, f"{target_dir}/batch_{flushed}_{suffix}.json.gz"))
+        fs.rename_many(spark, pairs)
 
 
 def land_stream(
