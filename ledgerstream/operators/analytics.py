@@ -85,6 +85,12 @@ def hourly_volume(fact: DataFrame) -> DataFrame:
     return fill_hours(volume_by_hour(fact))
 
 
+def high_value_hourly_volume(fact: DataFrame, threshold: Decimal = HIGH_VALUE_THRESHOLD) -> DataFrame:
+    """Hourly volume of rows above the threshold, every hour between the first and the
+    last such hour, empty hours as 0.00."""
+    return fill_hours(volume_by_hour(high_value(fact, threshold)))
+
+
 def fact_newest_first(fact: DataFrame) -> DataFrame:
     """The whole fact with each row's 1-based place in the dashboard order."""
     positioned = with_positions(fact, newest_first_order())

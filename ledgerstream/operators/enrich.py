@@ -45,3 +45,25 @@ def enriched_fact(fact: DataFrame, accounts: DataFrame, customers: DataFrame) ->
         "customer_id",
         "country",
     )
+
+
+def load_lag(feed_state: DataFrame, bronze_state: DataFrame) -> DataFrame:
+    """Transactions whose winning change differs between the feed and bronze.
+
+    Both inputs hold the winning change per transaction_id (lsn, op).  state is
+    'not_loaded' when bronze has no change for the key, 'behind' when bronze's winner
+    is older, 'not_in_feed' when the feed has none, and 'differs' otherwise.
+    """
+    f = feed_state.select("transaction_id", F.col("lsn").alias("feed_lsn"), F.col("op").alias("feed_op"))
+    b = bronze_state.select("transaction_id", F.col("lsn").alias("bronze_lsn"), F.col("op").alias("bronze_op"))
+    both = f.join(b, "transaction_id", "full_outer")
+    same = F.col("feed_lsn").eqNullSafe(F.col("bronze_lsn")) & F.col("feed_op").eqNullSafe(F.col("bronze_op"))
+    state = (
+        F.when(F.col("bronze_lsn").isNull(), F.lit("not_loaded"))
+        .when(F.col("feed_lsn").isNull(), F.lit("not_in_feed"))
+        .when(F.col("bronze_lsn") < F.col("feed_lsn"), F.lit("behind"))
+        .otherwise(F.lit("differs"))
+    )
+    return both.filter(~same).select(
+        "transaction_id", "feed_lsn", "feed_op", "bronze_lsn", "bronze_op", state.alias("state")
+    )

@@ -11,8 +11,9 @@ from ledgerstream.operators import feed as feed_ops
 from ledgerstream.operators import replicate as rep
 from ledgerstream.operators.changes import OK, classify_messages, decode_changes
 from ledgerstream.operators.enrich import enriched_fact as _enriched_fact
+from ledgerstream.operators.enrich import load_lag
 from ledgerstream.operators.enrich import orphan_fact_transactions as _orphans
-from ledgerstream.operators.fact import bronze_documents, build_fact
+from ledgerstream.operators.fact import bronze_documents, build_fact, fact_state, transaction_changes
 from ledgerstream.operators.upsert import KeyedChangeTable
 from ledgerstream.session import new_run_dir
 from ledgerstream.sources.tables import read_table
@@ -114,6 +115,13 @@ def enriched_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose latest change in the feed is not what bronze holds as latest."""
+    feed_state = rep.replica_state(rep.table_changes(_feed(spark, data_dir), TRANSACTIONS), TRANSACTIONS)
+    bronze_state = fact_state(transaction_changes(_bronze(spark, data_dir)))
+    return load_lag(feed_state, bronze_state)
+
+
 def unwrap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed transaction change row per bronze row that is a change."""
     return decode_changes(bronze_documents(_bronze(spark, data_dir)), "doc", TRANSACTIONS)
