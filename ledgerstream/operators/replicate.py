@@ -7,11 +7,12 @@ does not depend on arrival order or on how the feed is split into runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstream.contracts import ACCOUNTS, CUSTOMERS, TableContract
 from ledgerstream.operators.changes import OK, classify_messages, decode_changes, latest_state
+from ledgerstream.operators.sequence import next_value, previous_value
 
 
 def table_changes(feed: DataFrame, contract: TableContract) -> DataFrame:
@@ -50,7 +51,7 @@ def customer_history(feed: DataFrame) -> DataFrame:
     """One row per distinct r/c/u change of a customer with its validity interval.
 
     valid_to is the commit time of the customer's next change by lsn (a delete
-    included), found with a range frame that starts at the next greater lsn.
+    included), found without gathering a customer's whole history in one task.
     """
     changes = table_changes(feed, CUSTOMERS).filter(F.col("customer_id").isNotNull())
     distinct = changes.select(
@@ -64,8 +65,7 @@ def customer_history(feed: DataFrame) -> DataFrame:
         "city",
         "country",
     ).dropDuplicates(["customer_id", "op", "lsn"])
-    later = Window.partitionBy("customer_id").orderBy("lsn").rangeBetween(1, Window.unboundedFollowing)
-    timed = distinct.withColumn("valid_to", F.first("valid_from").over(later))
+    timed = next_value(distinct, "customer_id", "lsn", "valid_from", "valid_to")
     return timed.filter(F.col("op") != "d").select(
         "customer_id",
         "lsn",
@@ -88,5 +88,5 @@ def account_balance_changes(feed: DataFrame) -> DataFrame:
     distinct = changes.select(
         "account_id", "lsn", F.col("source_at").alias("changed_at"), "op", "balance", "status"
     ).dropDuplicates(["account_id", "op", "lsn"])
-    earlier = Window.partitionBy("account_id").orderBy("lsn").rangeBetween(Window.unboundedPreceding, -1)
-    return distinct.withColumn("previous_balance", F.last("balance").over(earlier))
+    withprev = previous_value(distinct, "account_id", "lsn", "balance", "previous_balance")
+    return withprev.select("account_id", "lsn", "changed_at", "op", "balance", "status", "previous_balance")
