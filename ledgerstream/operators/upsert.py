@@ -1,28 +1,34 @@
 """Keeping a keyed table current by merging batches of changes (upsert and delete).
 
-The table stores, per key, the winning change so far: its lsn, op and row image.  A
-delete stays as a marker row, so an older change that arrives later cannot bring the
-row back, and a newer change can.  Live rows are the non-delete rows.
-
-Rows are spread over ``buckets`` partitions by a hash of the key.  A merge rewrites only
-the buckets its batch touches (dynamic partition overwrite), after the merged buckets
-are staged in full, so work per batch follows the batch, not the table.  Each batch has
-an id; a batch whose commit marker exists is skipped, so a replayed batch (a restarted
-stream, a retried job) changes nothing.
+The table holds, per key, the winning change so far: its lsn, op and row image.  A
+delete stays as a marker, so an older change that arrives later cannot bring the row
+back, and a newer change can.  Live rows are the non-delete rows.
+
+Merge on read: a merge writes only its batch's winners as a delta, so its cost follows
+the batch, not the table (random keys would otherwise touch every part of the table).
+Reading reduces the base and the deltas with the same winner aggregate, which is
+associative and ignores repeats, so a delta read twice changes nothing.  Every
+``compact_every`` merges the deltas are folded into a new base; a pointer file, written
+last, names the base and the deltas it already holds.
+
+Each batch has an id.  A delta is overwritten when its batch is written again and a
+commit marker ends the batch, so a replayed batch (a restarted stream, a retried job)
+changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerstream.operators.changes import latest_state
 from ledgerstream.sources import fs
 
-DEFAULT_BUCKETS = 64
+DEFAULT_COMPACT_EVERY = 32
 
 
 class KeyedChangeTable:
@@ -32,89 +38,87 @@ class KeyedChangeTable:
         path: str,
         row_schema: StructType,
         key: str,
-        buckets: int = DEFAULT_BUCKETS,
+        compact_every: int = DEFAULT_COMPACT_EVERY,
     ) -> None:
         """``row_schema`` holds the key and payload columns of a live row."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.payload = [f.name for f in row_schema.fields if f.name != key]
-        self.buckets = buckets
-        key_field = row_schema[key]
+        self.compact_every = compact_every
         self.schema = StructType(
             [
-                key_field,
+                row_schema[key],
                 StructField("lsn", LongType()),
                 StructField("op", StringType()),
                 *[f for f in row_schema.fields if f.name != key],
-                StructField("bucket", IntegerType()),
             ]
         )
-        self.data_path = f"{self.path}/data"
+        self.delta_path = f"{self.path}/deltas"
+        self.base_path = f"{self.path}/base"
         self.commit_path = f"{self.path}/_commits"
-        self.staging_path = f"{self.path}/_staging"
+        self.pointer_path = f"{self.path}/_pointer"
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    # -- layout ---------------------------------------------------------------------
 
-    def exists(self) -> bool:
-        return fs.exists(self.spark, self.data_path)
+    def _pointer(self) -> dict:
+        if not fs.exists(self.spark, self.pointer_path):
+            return {"base": None, "compacted": []}
+        return json.loads(fs.read_text(self.spark, self.pointer_path))
 
-    def _stored(self) -> DataFrame:
-        if not self.exists():
+    def _committed_batches(self) -> list[str]:
+        return sorted(p.rsplit("/", 1)[-1] for p, _ in fs.list_files(self.spark, self.commit_path))
+
+    def _open_deltas(self, pointer: dict) -> list[str]:
+        done = set(pointer["compacted"])
+        return [b for b in self._committed_batches() if b not in done]
+
+    def committed(self, batch_id: str) -> bool:
+        return fs.exists(self.spark, f"{self.commit_path}/{batch_id}")
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.data_path)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # -- reading --------------------------------------------------------------------
 
     def state(self) -> DataFrame:
         """Every key's winning change, delete markers included (key, lsn, op, payload)."""
-        return self._stored().select(self.key, "lsn", "op", *self.payload)
+        pointer = self._pointer()
+        deltas = [f"{self.delta_path}/{b}" for b in self._open_deltas(pointer)]
+        base = [pointer["base"]] if pointer["base"] else []
+        if not deltas:
+            return self._read(base)
+        return latest_state(self._read(base + deltas), [self.key], self.payload)
 
     def live(self) -> DataFrame:
         return self.state().filter(F.col("op") != "d").select(self.key, *self.payload)
 
-    def committed(self, batch_id: str) -> bool:
-        return fs.exists(self.spark, f"{self.commit_path}/{batch_id}")
+    # -- writing --------------------------------------------------------------------
 
     def merge(self, changes: DataFrame, batch_id: str | None = None) -> bool:
         """Apply a batch of change rows (key, op, lsn, payload); False when skipped."""
         batch_id = batch_id or uuid.uuid4().hex
         if self.committed(batch_id):
             return False
-        stage = f"{self.staging_path}/{batch_id}"
-        merged_path = f"{stage}/merged"
-        made_here = not fs.exists(self.spark, f"{merged_path}/_SUCCESS")
-        if made_here:
-            touched = self._stage(changes, stage, merged_path)
-        else:
-            # An earlier attempt staged this batch in full; finish from the staged copy
-            # rather than from a table whose buckets may be half replaced.
-            touched = [True]
-        if touched:
-            (
-                self.spark.read.schema(self.schema).parquet(merged_path)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(self.data_path)
-            )
+        keyed = changes.filter(F.col(self.key).isNotNull())
+        winners = latest_state(keyed, [self.key], self.payload)
+        winners.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
+            "overwrite"
+        ).parquet(f"{self.delta_path}/{batch_id}")
         fs.write_text(self.spark, f"{self.commit_path}/{batch_id}", "committed")
-        if made_here:
-            fs.delete(self.spark, stage)
+        if len(self._open_deltas(self._pointer())) >= self.compact_every:
+            self.compact()
         return True
 
-    def _stage(self, changes: DataFrame, stage: str, merged_path: str) -> list[int]:
-        """Write the merged content of the touched buckets; return the touched buckets."""
-        incoming_path = f"{stage}/incoming"
-        keyed = changes.filter(F.col(self.key).isNotNull())
-        incoming = latest_state(keyed, [self.key], self.payload).withColumn("bucket", self._bucket())
-        incoming = incoming.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
-        incoming.write.mode("overwrite").parquet(incoming_path)
-        incoming = self.spark.read.schema(self.schema).parquet(incoming_path)
-        # The touched buckets: at most ``buckets`` small integers.
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        if touched:
-            current = self._stored().filter(F.col("bucket").isin(touched))
-            both = current.unionByName(incoming)
-            merged = latest_state(both, [self.key], self.payload).withColumn("bucket", self._bucket())
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(merged_path)
-        return touched
+    def compact(self) -> None:
+        """Fold the open deltas into a new base; readers switch when the pointer moves."""
+        pointer = self._pointer()
+        open_deltas = self._open_deltas(pointer)
+        if not open_deltas:
+            return
+        target = f"{self.base_path}/{uuid.uuid4().hex}"
+        self.state().write.mode("overwrite").parquet(target)
+        new_pointer = {"base": target, "compacted": pointer["compacted"] + open_deltas}
+        fs.write_text(self.spark, self.pointer_path, json.dumps(new_pointer))

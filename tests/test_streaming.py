@@ -104,30 +104,36 @@ def test_stream_bronze_load_each_file_once(spark, odd, scratch_dir):
 def test_streamed_fact_and_aggregates_match_batch(spark, odd, scratch_dir, parts):
     bronze_dir = f"{scratch_dir}/bronze"
     _split(f"{odd}/bronze_rows.parquet", bronze_dir, parts, "part")
-    table = fact_stream.fact_table(spark, f"{scratch_dir}/fact", buckets=8)
-    aggregates = fact_stream.FactAggregates(spark, f"{scratch_dir}/agg")
-    upsert = fact_stream.FactUpsert(table, fact_stream.bronze_changes, aggregates)
+    table = fact_stream.fact_table(spark, f"{scratch_dir}/fact", compact_every=2)
+    upsert = fact_stream.FactUpsert(table, fact_stream.bronze_changes)
     fact_stream.start_upsert(
         _stream(spark, bronze_dir, f"{odd}/bronze_rows.parquet", max_files=2), upsert, f"{scratch_dir}/cp"
     ).awaitTermination()
     batch_fact = fact_reports.load_fact(spark, odd)
     assert sorted(map(tuple, fact_stream.live_fact(table).collect())) == sorted(map(tuple, batch_fact.collect()))
+    # A replayed micro-batch changes nothing.
+    before = sorted(map(tuple, table.state().collect()))
+    upsert(spark.read.parquet(bronze_dir).limit(50), 0)
+    assert sorted(map(tuple, table.state().collect())) == before
+
+    aggregates = fact_stream.FactAggregates(spark, f"{scratch_dir}/agg")
+    changes = fact_stream.bronze_changes(_stream(spark, bronze_dir, f"{odd}/bronze_rows.parquet", max_files=2))
+    for _ in range(2):  # a restart on the same checkpoint adds nothing
+        fact_stream.start_aggregates(changes, aggregates, f"{scratch_dir}/agg-cp").awaitTermination()
     assert sorted(map(tuple, aggregates.hourly_volume().collect())) == sorted(
         map(tuple, analytics.hourly_volume(batch_fact).collect())
     )
     want = analytics.kpis(batch_fact).collect()[0]
     assert tuple(aggregates.kpis().collect()[0]) == tuple(want)
-    # A replayed micro-batch changes nothing.
-    before = sorted(map(tuple, table.state().collect()))
-    replay = spark.read.parquet(bronze_dir).limit(50)
-    upsert(replay, 0)
-    assert sorted(map(tuple, table.state().collect())) == before
+    applied = aggregates.current().collect()
+    aggregates.apply(aggregates.current(), 0)  # an old micro-batch is not applied again
+    assert sorted(map(tuple, aggregates.current().collect())) == sorted(map(tuple, applied))
 
 
 def test_late_changes_never_overwrite_newer(spark, scratch_dir):
     from test_fact import _doc
 
-    table = fact_stream.fact_table(spark, f"{scratch_dir}/fact", buckets=4)
+    table = fact_stream.fact_table(spark, f"{scratch_dir}/fact", compact_every=3)
     batches = [
         [_doc("k1", "d", 31)],  # delete arrives before its insert
         [_doc("k1", "c", 30), _doc("k2", "u", 21, amount="AMNR")],
