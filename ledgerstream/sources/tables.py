@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerstream.contracts import CUSTOMERS, ACCOUNTS, TRANSACTIONS, row_schema
 from ledgerstream.session import use_utc
 
 
@@ -15,3 +16,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``; column pruning and filters reach the scan."""
     use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def reset_tables(spark: SparkSession, root: str) -> dict[str, str]:
+    """Recreate the three source tables empty under ``root``, parents first, with the
+    contracts' stored schemas; returns the table paths by name."""
+    paths = {}
+    for contract in (CUSTOMERS, ACCOUNTS, TRANSACTIONS):
+        path = f"{root.rstrip('/')}/{contract.name}"
+        spark.createDataFrame([], row_schema(contract)).write.mode("overwrite").parquet(path)
+        paths[contract.name] = path
+    return paths

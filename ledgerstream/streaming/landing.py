@@ -131,6 +131,12 @@ def land_stream(
     """
     if dedupe_identities:
         feed = feed.dropDuplicates(["topic", "partition", "offset"])
+    # Live batch metrics, reported in each trigger's progress (observedMetrics).
+    feed = feed.observe(
+        "landing",
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if((F.col("topic") == TRANSACTIONS.topic) & F.col("value").isNotNull()).alias("kept"),
+    )
     writer = feed.writeStream.foreachBatch(LandingWriter(stage_dir, work_dir, max_records)).option(
         "checkpointLocation", f"{work_dir}/checkpoint"
     )

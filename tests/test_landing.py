@@ -105,3 +105,14 @@ def test_bronze_load_rerun_adds_nothing(spark, folder, scratch_dir):
     )
     again, _ = load_new_files(spark, lines, new_history, target, now)
     assert again.count() == 0 and read_bronze(spark, f"{target}/bronze").count() == n
+
+
+def test_reset_tables_creates_empty_typed_tables(spark, scratch_dir):
+    from ledgerstream.contracts import TABLES, row_schema
+    from ledgerstream.sources.tables import reset_tables
+
+    paths = reset_tables(spark, scratch_dir)
+    assert list(paths) == ["customers", "accounts", "acc_transactions"]
+    for name, path in paths.items():
+        df = spark.read.parquet(path)
+        assert df.count() == 0 and df.schema == row_schema(TABLES[name])

@@ -70,6 +70,8 @@ def test_landing_restarts_land_every_message_once(spark, odd, scratch_dir):
     os.rename(f"{scratch_dir}/later.parquet", held_back)
     q = land_stream(_stream(spark, feed_dir, f"{odd}/change_feed.parquet"), stage, work, None)
     q.awaitTermination()
+    observed = [p["observedMetrics"]["landing"] for p in q.recentProgress if "landing" in p.get("observedMetrics", {})]
+    assert observed and sum(m["messages"] for m in observed) > 0
     landed = read_landed(spark, stage).collect()
     got = Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in landed)
     assert got == _kept_values(f"{odd}/change_feed.parquet")
