@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ledgerstream.functions.jsondoc import is_json_document
 from ledgerstream.functions.money import decode_cents, encode_cents, parse_money_text

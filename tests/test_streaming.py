@@ -11,7 +11,6 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import brute_force as bf
 from ledgerstream.contracts import TRANSACTIONS
