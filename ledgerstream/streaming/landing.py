@@ -21,6 +21,7 @@ import posixpath
 import re
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,24 +81,25 @@ class LandingWriter:
             fs.delete(spark, staged)
 
     def _stage(self, spark: SparkSession, batch: DataFrame, staged: str, epoch_id: int) -> None:
-        kept = landable(batch)
-        kept_path = f"{staged}/kept"
-        kept.write.mode("overwrite").parquet(kept_path)
-        kept = spark.read.parquet(kept_path)
-        kept.filter(F.col("line").isNull()).select(
-            "topic", "partition", "offset", "value", F.lit(epoch_id).alias("epoch")
-        ).write.mode("overwrite").parquet(f"{self.work_dir}/quarantine/epoch={epoch_id}")
-        lines = kept.filter(F.col("line").isNotNull()).select(F.col("line").alias("value"))
-        if lines.limit(1).count() == 0:
-            return
-        flushed = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
-        fs.write_text(spark, f"{staged}/_flush_time", flushed)
-        (
-            lines.write.mode("overwrite")
-            .option("compression", "gzip")
-            .option("maxRecordsPerFile", self.max_records)
-            .text(f"{staged}/files")
-        )
+        # Cached for its three uses; a lost block is recomputed from the source batch.
+        kept = landable(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            kept.filter(F.col("line").isNull()).select(
+                "topic", "partition", "offset", "value", F.lit(epoch_id).alias("epoch")
+            ).write.mode("overwrite").parquet(f"{self.work_dir}/quarantine/epoch={epoch_id}")
+            lines = kept.filter(F.col("line").isNotNull()).select(F.col("line").alias("value"))
+            if lines.limit(1).count() == 0:
+                return
+            flushed = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
+            fs.write_text(spark, f"{staged}/_flush_time", flushed)
+            (
+                lines.write.mode("overwrite")
+                .option("compression", "gzip")
+                .option("maxRecordsPerFile", self.max_records)
+                .text(f"{staged}/files")
+            )
+        finally:
+            kept.unpersist()
 
     def _publish(self, spark: SparkSession, files_dir: str, flushed: str, epoch_id: int) -> None:
         target_dir = f"{self.stage_dir}/{LANDING_FOLDER}"
