@@ -127,13 +127,14 @@ def colliding_keys(assigned: DataFrame, key: str, flag: str, existing: DataFrame
     return clash
 
 
-def apply_account_defaults(inserts: DataFrame, now) -> DataFrame:
+def apply_account_defaults(inserts: DataFrame, now, flag: str | None = None) -> DataFrame:
     """Fill the columns an account insert omits with the table's defaults.
 
     Only absent columns take defaults; a column present with NULL stays NULL.  A NULL
-    account_id takes a new random UUID (the key's default).
+    account_id takes a new random UUID (the key's default); with ``flag`` the output
+    also says which rows got one.
     """
-    out = assign_keys(inserts, ACCOUNTS.key, flag=None)
+    out = assign_keys(inserts, ACCOUNTS.key, flag=flag)
     defaults: dict[str, Column] = {
         "balance": F.lit(Decimal("0.00")).cast(MONEY_TYPE),
         "currency": F.lit("USD"),
@@ -143,7 +144,7 @@ def apply_account_defaults(inserts: DataFrame, now) -> DataFrame:
     for name, value in defaults.items():
         if name not in out.columns:
             out = out.withColumn(name, value)
-    return out.select(*ACCOUNTS.column_names)
+    return out.select(*ACCOUNTS.column_names, *([flag] if flag else []))
 
 
 def normalize_money(df: DataFrame, column: str = "amount") -> DataFrame:

@@ -69,6 +69,21 @@ def files_pending(lines: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def throughput(lines: DataFrame) -> DataFrame:
+    """Landing cadence per UTC hour of flush: files, records, records per file, and
+    files over the record limit.  A file's flush time is its latest modification."""
+    from ledgerstream.functions.timefmt import utc_hour
+
+    per_file = batch_metrics(lines)
+    return per_file.groupBy(utc_hour("flushed_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("records").alias("records"),
+        F.max("records").alias("max_records"),
+        F.round(F.avg("records"), 2).cast("double").alias("mean_records"),
+        F.count_if(F.col("over_limit")).alias("files_over_limit"),
+    )
+
+
 def layout_check(lines: DataFrame) -> DataFrame:
     """Per landed file: name pattern, flush time in the name, and 1 to 20 records."""
     per_file = lines.groupBy("file_path").agg(

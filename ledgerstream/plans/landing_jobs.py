@@ -40,6 +40,11 @@ def stage_files_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.files_pending(_lines(spark, data_dir), _history(spark, data_dir))
 
 
+def landing_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and records landed per UTC hour of flush time, to watch flush cadence."""
+    return landing.throughput(_lines(spark, data_dir))
+
+
 def landing_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.layout_check(_lines(spark, data_dir))
 
@@ -112,3 +117,14 @@ SELECT file_path, name_ok, name_time,
        n BETWEEN 1 AND 20 AS size_ok
 FROM timed
 """
+
+LANDING_THROUGHPUT_SQL = r"""
+WITH f AS (
+  SELECT file_path, MAX(file_modified_at) AT TIME ZONE 'UTC' AS flushed_at, COUNT(*) AS records
+  FROM landing_lines GROUP BY 1
+)
+SELECT date_trunc('hour', flushed_at) AS hour, COUNT(*) AS files, SUM(records) AS records,
+       MAX(records) AS max_records, CAST(ROUND(AVG(records), 2) AS DOUBLE) AS mean_records,
+       COUNT(*) FILTER (WHERE records > 20) AS files_over_limit
+FROM f GROUP BY 1
+"""

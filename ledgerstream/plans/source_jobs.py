@@ -83,8 +83,11 @@ def apply_account_defaults(spark: SparkSession, data_dir: str, now: datetime | N
     inserts = read_table(spark, data_dir, ACCOUNTS.name).select(
         "account_id", "customer_id", "account_number", "account_type"
     )
-    filled = integrity.apply_account_defaults(inserts, now or _now())
-    return _materialise(spark, filled, f"{new_run_dir(spark, 'account-defaults')}/rows")
+    filled = integrity.apply_account_defaults(inserts, now or _now(), flag="_assigned")
+    keyed = _materialise(spark, filled, f"{new_run_dir(spark, 'account-defaults')}/rows")
+    if integrity.colliding_keys(keyed, "account_id", "_assigned").limit(1).count():
+        raise RuntimeError("random key collision; rerun the assignment")
+    return keyed.drop("_assigned")
 
 
 def assign_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
