@@ -62,15 +62,19 @@ def work_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; when the session has none, create a local folder
     and register it, which is only suitable for a single machine.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    registered = spark.sparkContext.getCheckpointDir()
+    if configured and not registered:
+        spark.sparkContext.setCheckpointDir(configured)
     if configured:
         return configured.rstrip("/")
+    if registered:
+        return registered.rstrip("/")
+    # spark.checkpoint.dir is fixed when the context starts; without it, register a
+    # local folder for reliable checkpoints (suitable for a single machine only).
     local = tempfile.mkdtemp(prefix="ledgerstream-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 

@@ -131,3 +131,19 @@ def test_text_rules(spark):
     rows = df.select(flatten_lines("addr").alias("f"), is_uuid_text("id").alias("u")).collect()
     assert rows[0].f == "a  b" and rows[0].u is True
     assert rows[1].f is None and rows[1].u is False
+
+
+def test_work_dir_without_configured_checkpoint_folder(spark, monkeypatch):
+    from ledgerstream import session as session_module
+
+    class NoCheckpointConf:
+        def get(self, key, default=None):
+            return default if key == "spark.checkpoint.dir" else spark.sparkContext.getConf().get(key, default)
+
+    sc = spark.sparkContext
+    monkeypatch.setattr(sc, "getConf", lambda: NoCheckpointConf())
+    monkeypatch.setattr(sc, "getCheckpointDir", lambda: None)
+    registered = []
+    monkeypatch.setattr(sc, "setCheckpointDir", lambda d: registered.append(d))
+    folder = session_module.work_dir(spark)
+    assert registered == [folder]
