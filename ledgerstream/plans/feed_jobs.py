@@ -48,30 +48,37 @@ def parse_feed_messages(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def current_change_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per row key of each topic: the winning change, whether it is live, and how many changes."""
     return feed_ops.current_change_index(_feed(spark, data_dir))
 
 
 def decode_feed_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base64 money of account and transaction changes decoded to decimals."""
     return feed_ops.decode_feed_decimals(_feed(spark, data_dir))
 
 
 def dedupe_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct change with its number of copies and first arrival."""
     return feed_ops.dedupe_change_events(_feed(spark, data_dir))
 
 
 def change_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and distinct changes per topic and kind (op or failure status)."""
     return feed_ops.change_event_counts(_feed(spark, data_dir))
 
 
 def out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row keys whose changes reached a partition out of log order."""
     return feed_ops.out_of_order_changes(_feed(spark, data_dir))
 
 
 def feed_offsets_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and partition: offset range, messages, gaps and repeated rows."""
     return feed_ops.feed_offsets_summary(_feed(spark, data_dir))
 
 
 def feed_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and UTC hour of arrival: approximate capture-delay quantiles and the maximum."""
     return feed_ops.feed_latency_quantiles(_feed(spark, data_dir))
 
 
@@ -93,20 +100,24 @@ def replicate_customers(spark: SparkSession, data_dir: str, replica_path: str |
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's versions with the interval in which each was current."""
     return rep.customer_history(_feed(spark, data_dir))
 
 
 def account_balance_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance and status per distinct account change, with the previous balance."""
     return rep.account_balance_changes(_feed(spark, data_dir))
 
 
 def orphan_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose account is unknown or deleted in the accounts replica."""
     fact = build_fact(_bronze(spark, data_dir))
     accounts_state = rep.replica_state(rep.table_changes(_feed(spark, data_dir), ACCOUNTS), ACCOUNTS)
     return _orphans(fact, accounts_state)
 
 
 def enriched_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows with their live account's type and currency and the customer's country."""
     feed = _feed(spark, data_dir)
     return _enriched_fact(
         build_fact(_bronze(spark, data_dir)),

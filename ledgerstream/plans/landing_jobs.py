@@ -28,15 +28,18 @@ def split_malformed_lines(spark: SparkSession, data_dir: str, quarantine_dir: st
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file not loaded yet: lines read, rows a load would take and lines it would reject."""
     tagged = landing.tag_lines(landing.new_files_lines(_lines(spark, data_dir), _history(spark, data_dir)))
     return landing.load_report(tagged)
 
 
 def landing_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: flush time, records, and whether it is over 20 records."""
     return landing.batch_metrics(_lines(spark, data_dir))
 
 
 def stage_files_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files landed but not loaded, and loaded files no longer landed."""
     return landing.files_pending(_lines(spark, data_dir), _history(spark, data_dir))
 
 
@@ -46,6 +49,7 @@ def landing_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: name pattern, flush time in the name, and 1 to 20 records."""
     return landing.layout_check(_lines(spark, data_dir))
 
 

@@ -51,14 +51,17 @@ def _validated(spark: SparkSession, data_dir: str, contract, out_dir: str | None
 
 
 def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming customer rows tagged with the rules they break; valid rows stored, others quarantined."""
     return _validated(spark, data_dir, CUSTOMERS)
 
 
 def validate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming account rows tagged with the rules they break; valid rows stored, others quarantined."""
     return _validated(spark, data_dir, ACCOUNTS)
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming transaction rows tagged with the rules they break; valid rows stored, others quarantined."""
     return _validated(spark, data_dir, TRANSACTIONS)
 
 
@@ -145,10 +148,12 @@ def _also_unique_against(tagged: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct amount text as a half-up cents decimal, and whether it can be stored."""
     return integrity.normalize_money(read_table(spark, data_dir, TRANSACTIONS.name), "amount")
 
 
 def flatten_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer addresses on one line: each newline becomes one space."""
     return integrity.flatten_addresses(read_table(spark, data_dir, CUSTOMERS.name))
 
 
@@ -187,10 +192,12 @@ def cascade_customer_deletes(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def snapshot_accounts(spark: SparkSession, data_dir: str, snapshot_at=None, lsn: int = 0) -> DataFrame:
+    """Every account of a stored version as a snapshot event (default: the earliest version)."""
     return capture.snapshot_accounts(read_table(spark, data_dir, "account_snapshots"), snapshot_at, lsn)
 
 
 def capture_account_changes(spark: SparkSession, data_dir: str, lsn: int = 1) -> DataFrame:
+    """Insert, update and delete events turning the earliest stored accounts version into the latest."""
     return capture.capture_account_changes(read_table(spark, data_dir, "account_snapshots"), lsn)
 
 
