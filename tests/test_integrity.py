@@ -115,3 +115,52 @@ def test_capture_law(spark, odd):
     assert snap.count() == old.count()
     back = capture.apply_events(old.limit(0), snap.withColumnRenamed("account_id", "account_id"), ACCOUNTS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, old.collect()))
+
+
+def _b64_cents(value):
+    import base64
+
+    if value is None:
+        return None
+    cents = int(value * 100)
+    width = max(1, (cents.bit_length() + 8) // 8)
+    return base64.b64encode(cents.to_bytes(width, "big", signed=True)).decode()
+
+
+def _iso(ts):
+    from datetime import timezone
+
+    return None if ts is None else ts.astimezone(timezone.utc).replace(tzinfo=None)
+
+
+def test_published_events_carry_valid_rows(spark, odd):
+    import json
+
+    customers = bf.table_rows(odd, "customers")
+    accounts = bf.table_rows(odd, "accounts")
+    txns = bf.table_rows(odd, "acc_transactions")
+    valid = {
+        "banking_dev.public.customers": [r for r, v in bf.validate(customers, bf.CUSTOMER_SPEC) if not v],
+        "banking_dev.public.accounts": [
+            r for r, v in bf.validate(accounts, bf.ACCOUNT_SPEC, ("customer_id", {c["customer_id"] for c in customers})) if not v
+        ],
+        "banking_dev.public.acc_transactions": [
+            r for r, v in bf.validate(txns, bf.TRANSACTION_SPEC, ("account_id", {a["account_id"] for a in accounts})) if not v
+        ],
+    }
+    got = source_jobs.publish_change_feed(spark, odd).collect()
+    assert Counter(r.topic for r in got) == Counter({t: len(rows) for t, rows in valid.items()})
+    by_key = {(r.topic, r.record_key): json.loads(r.after_json) for r in got}
+    for row in valid["banking_dev.public.accounts"]:
+        after = by_key[("banking_dev.public.accounts", row["account_id"])]
+        assert after["balance"] == _b64_cents(bf.money_text(row["balance"]))
+        assert bf.decode_cents(after["balance"]) == bf.money_text(row["balance"]) or row["balance"] is None
+        assert bf.parse_instant(after["created_at"]) == _iso(row["created_at"])
+        assert {k: after[k] for k in ("customer_id", "account_number", "currency", "status")} == {
+            k: row[k] for k in ("customer_id", "account_number", "currency", "status")
+        }
+    for row in valid["banking_dev.public.acc_transactions"]:
+        after = by_key[("banking_dev.public.acc_transactions", row["transaction_id"])]
+        assert bf.decode_cents(after["amount"]) == bf.money_text(row["amount"])
+        assert bf.parse_instant(after["transaction_date"]) == _iso(row["transaction_date"])
+        assert after["description"] == row["description"]
