@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 import brute_force as bf
 from ledgerstream.operators import analytics
@@ -147,3 +149,23 @@ def test_reports_plan_without_python(spark, sf0001):
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     plan = fact_reports.recent_high_value(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+@settings(max_examples=4, deadline=None)
+@given(seed=st.integers(min_value=0, max_value=10_000), repeat=st.integers(min_value=0, max_value=3))
+def test_fact_ignores_order_and_repeats(spark, odd, seed, repeat):
+    import random
+
+    docs = bf.bronze_docs(odd)
+    rng = random.Random(seed)
+    shuffled = docs + [rng.choice(docs) for _ in range(repeat * 50)]
+    rng.shuffle(shuffled)
+    bronze = spark.createDataFrame([(d,) for d in shuffled], "raw_json string").repartition(7)
+    assert _fact_dict(build_fact(bronze)) == bf.fact_rows(docs)
+
+
+def test_hourly_volumes_add_up_to_timed_total(spark, odd):
+    fact = fact_reports.load_fact(spark, odd)
+    hourly_total = sum(r.volume for r in analytics.hourly_volume(fact).collect())
+    timed = [r.amount for r in fact.collect() if r.transaction_at is not None and r.amount is not None]
+    assert hourly_total == sum(timed, Decimal("0"))
