@@ -172,6 +172,9 @@ def test_ingest_latency(spark, folder):
         ch = bf.change_of(parsed[1], "transaction_id") if parsed else None
         if ch is None or ch[3] is None:
             continue
+        if r["inserted_at"] is None:
+            days[None].append(None)
+            continue
         loaded = r["inserted_at"].replace(tzinfo=timezone.utc)
         micros = (loaded - EPOCH) // timedelta(microseconds=1)
         days[loaded.date()].append((micros - ch[3] * 1000) / 1_000_000)
@@ -180,5 +183,6 @@ def test_ingest_latency(spark, folder):
     for day, delays in days.items():
         r = got[day]
         assert r.rows == len(delays)
+        known = [d for d in delays if d is not None]
         for q, v in ((0.5, r.p50_seconds), (0.95, r.p95_seconds), (0.99, r.p99_seconds)):
-            assert _rank_ok(delays, q, v), (day, q)
+            assert (v is None) if not known else _rank_ok(known, q, v), (day, q)
