@@ -164,3 +164,16 @@ def test_alerts_once_per_change_across_restarts(spark, odd, scratch_dir):
             if amount is not None and amount > 500:
                 want.add((key, lsn))
     assert set(got) == want
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_merge_into_fact_equals_rebuild(spark, request, folder):
+    from datetime import datetime
+
+    from ledgerstream.plans import stream_jobs
+
+    d = request.getfixturevalue(folder)
+    want = sorted(map(tuple, fact_reports.load_fact(spark, d).collect()))
+    for cutoff in (None, datetime(2026, 1, 10), datetime(1970, 1, 1), datetime(2100, 1, 1)):
+        got = sorted(map(tuple, stream_jobs.merge_bronze_into_fact(spark, d, cutoff).collect()))
+        assert got == want, cutoff
