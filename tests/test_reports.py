@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 import brute_force as bf
-from ledgerstream.plans import fact_reports, feed_jobs
+from ledgerstream.plans import fact_reports, feed_jobs, source_jobs
 
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -186,3 +186,19 @@ def test_ingest_latency(spark, folder):
         known = [d for d in delays if d is not None]
         for q, v in ((0.5, r.p50_seconds), (0.95, r.p95_seconds), (0.99, r.p99_seconds)):
             assert (v is None) if not known else _rank_ok(known, q, v), (day, q)
+
+
+def test_cascade_customer_deletes(spark, folder):
+    deleted = {k for k, (op, _) in _winners(folder, "banking_dev.public.customers").items() if op == "d"}
+    customers = bf.table_rows(folder, "customers")
+    accounts = bf.table_rows(folder, "accounts")
+    txns = bf.table_rows(folder, "acc_transactions")
+    gone_accounts = [a for a in accounts if a["customer_id"] in deleted]
+    gone_ids = {a["account_id"] for a in gone_accounts if a["account_id"] is not None}
+    want = Counter(
+        [("customers", c["customer_id"]) for c in customers if c["customer_id"] in deleted]
+        + [("accounts", a["account_id"]) for a in gone_accounts]
+        + [("acc_transactions", t["transaction_id"]) for t in txns if t["account_id"] in gone_ids]
+    )
+    got = Counter((r.table_name, r.row_key) for r in source_jobs.cascade_customer_deletes(spark, folder).collect())
+    assert got == want
