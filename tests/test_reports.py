@@ -202,3 +202,41 @@ def test_cascade_customer_deletes(spark, folder):
     )
     got = Counter((r.table_name, r.row_key) for r in source_jobs.cascade_customer_deletes(spark, folder).collect())
     assert got == want
+
+
+def _feed_transaction_docs(folder):
+    docs = {}
+    for r in bf.feed_rows(folder):
+        if r["topic"] != "banking_dev.public.acc_transactions" or r["value"] is None:
+            continue
+        try:
+            docs[(r["topic"], r["partition"], r["offset"])] = r["value"].decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+    return list(docs.values())
+
+
+def test_feed_flows_match_the_fact_of_their_documents(spark, folder):
+    from ledgerstream.plans import stream_jobs
+
+    fact = bf.fact_rows(_feed_transaction_docs(folder))
+    got = {
+        r.transaction_id: (r.account_id, r.transaction_type, r.amount, r.transaction_at, r.description, r.merchant_name)
+        for r in stream_jobs.stream_feed_to_fact(spark, folder).collect()
+    }
+    assert got == fact
+    sums = bf.hourly(fact)
+    hourly = {r.hour: r.volume for r in stream_jobs.feed_to_hourly_volume(spark, folder).collect()}
+    assert min(hourly) == min(sums) and max(hourly) == max(sums)
+    assert all(hourly[h] == sums.get(h, 0) for h in hourly)
+
+
+def test_replicate_customers(spark, folder, scratch_dir):
+    winners = _winners(folder, "banking_dev.public.customers")
+    want = {k: img for k, (op, img) in winners.items() if op != "d"}
+    got = {r.customer_id: r for r in feed_jobs.replicate_customers(spark, folder, replica_path=f"{scratch_dir}/c").collect()}
+    assert set(got) == set(want)
+    for k, img in want.items():
+        r = got[k]
+        assert (r.email, r.first_name, r.city, r.country) == tuple(img.get(c) for c in ("email", "first_name", "city", "country"))
+        assert r.created_at == bf.parse_instant(img.get("created_at"))
