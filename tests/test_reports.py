@@ -240,3 +240,36 @@ def test_replicate_customers(spark, folder, scratch_dir):
         r = got[k]
         assert (r.email, r.first_name, r.city, r.country) == tuple(img.get(c) for c in ("email", "first_name", "city", "country"))
         assert r.created_at == bf.parse_instant(img.get("created_at"))
+
+
+def test_base_table_kpis(spark, folder):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    accounts = {a["account_id"] for a in bf.table_rows(folder, "accounts")}
+    txns = bf.table_rows(folder, "acc_transactions")
+    valid = [r for r, v in bf.validate(txns, bf.TRANSACTION_SPEC, ("account_id", accounts)) if not v]
+    amounts = [bf.money_text(r["amount"]) for r in valid]
+    k = source_jobs.base_table_kpis(spark, folder).collect()[0]
+    assert k.transaction_count == len(valid)
+    assert k.total_volume == sum(amounts, Decimal("0"))
+    mean = (sum(amounts, Decimal("0")) / len(amounts)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+    assert k.average_amount == mean
+    assert k.over_500 == sum(1 for a in amounts if a > 500)
+
+
+def test_load_bronze_incremental(spark, folder, scratch_dir):
+    import json
+    from datetime import datetime
+
+    from ledgerstream.plans import landing_jobs
+
+    history = {r["file_path"] for r in bf.table_rows(folder, "load_history")}
+    want = {
+        (r["file_path"], r["line_no"]): json.loads(r["value"])
+        for r in bf.table_rows(folder, "landing_lines")
+        if r["file_path"] not in history and bf.parse_json(r["value"]) is not None
+    }
+    now = datetime(2026, 2, 1, 12, 0, 0)
+    got = landing_jobs.load_bronze_incremental(spark, folder, now=now, target=f"{scratch_dir}/t").collect()
+    assert {(r.file_path, r.line_no): json.loads(r.raw_json) for r in got} == want
+    assert len(got) == len(want) and all(r.inserted_at == now for r in got)
