@@ -31,6 +31,8 @@ from ledgerstream.sources import fs
 
 MAX_RECORDS = 20
 FLUSH_INTERVAL = "10 seconds"
+# UTC flush time in landed file names: yyyyMMdd_HHmmss.
+FLUSH_TIME_FORMAT = "%Y%m%d_%H%M%S"
 LANDING_FOLDER = "transactions"
 # A part file written by Spark: task partition number and file counter within the task.
 _PART_NAME = re.compile(r"^part-(\d+)-.*-c(\d+)\.")
@@ -58,10 +60,17 @@ def landable(batch: DataFrame, topic: str = TRANSACTIONS.topic) -> DataFrame:
 class LandingWriter:
     """foreachBatch function writing one micro-batch of messages to the stage."""
 
-    def __init__(self, stage_dir: str, work_dir: str, max_records: int = MAX_RECORDS) -> None:
+    def __init__(
+        self,
+        stage_dir: str,
+        work_dir: str,
+        max_records: int = MAX_RECORDS,
+        flush_time_format: str = FLUSH_TIME_FORMAT,
+    ) -> None:
         self.stage_dir = stage_dir.rstrip("/")
         self.work_dir = work_dir.rstrip("/")
         self.max_records = max_records
+        self.flush_time_format = flush_time_format
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
@@ -90,7 +99,7 @@ class LandingWriter:
             lines = kept.filter(F.col("line").isNotNull()).select(F.col("line").alias("value"))
             if lines.limit(1).count() == 0:
                 return
-            flushed = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
+            flushed = datetime.now(timezone.utc).strftime(self.flush_time_format)
             fs.write_text(spark, f"{staged}/_flush_time", flushed)
             (
                 lines.write.mode("overwrite")
@@ -122,6 +131,7 @@ def land_stream(
     processing_time: str | None = FLUSH_INTERVAL,
     max_records: int = MAX_RECORDS,
     dedupe_identities: bool = True,
+    flush_time_format: str = FLUSH_TIME_FORMAT,
 ):
     """Start landing a streaming feed; returns the StreamingQuery.
 
@@ -139,7 +149,8 @@ def land_stream(
         F.count(F.lit(1)).alias("messages"),
         F.count_if((F.col("topic") == TRANSACTIONS.topic) & F.col("value").isNotNull()).alias("kept"),
     )
-    writer = feed.writeStream.foreachBatch(LandingWriter(stage_dir, work_dir, max_records)).option(
+    landing = LandingWriter(stage_dir, work_dir, max_records, flush_time_format)
+    writer = feed.writeStream.foreachBatch(landing).option(
         "checkpointLocation", f"{work_dir}/checkpoint"
     )
     if processing_time is None:
