@@ -15,6 +15,7 @@ from ledgerstream.operators.enrich import load_lag
 from ledgerstream.operators.enrich import orphan_fact_transactions as _orphans
 from ledgerstream.operators.fact import bronze_documents, build_fact, fact_state, transaction_changes
 from ledgerstream.operators.upsert import KeyedChangeTable
+from ledgerstream.plans import fact_reports
 from ledgerstream.session import new_run_dir
 from ledgerstream.sources.tables import read_table
 
@@ -183,3 +184,15 @@ SELECT topic, "partition", COUNT(*) AS messages, MIN("offset") AS min_offset,
        SUM(n - 1) AS repeated_rows, MAX(ts) AT TIME ZONE 'UTC' AS latest_timestamp
 FROM o GROUP BY ALL
 """
+
+UNWRAP_CHANGES_SQL = fact_reports.CHANGES_SQL + r"""
+SELECT transaction_id, op, lsn, source_at, account_id, transaction_type, amount,
+       transaction_at AS transaction_date, description, merchant_name
+FROM typed
+"""
+
+BRONZE_DUPLICATE_DOCUMENTS_SQL = fact_reports.CHANGES_SQL + r"""
+SELECT transaction_id, op, lsn, COUNT(*) AS copies,
+       MIN(inserted_at) AS first_inserted_at, MAX(inserted_at) AS last_inserted_at
+FROM typed GROUP BY transaction_id, op, lsn HAVING COUNT(*) > 1
+"""

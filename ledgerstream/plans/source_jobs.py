@@ -223,3 +223,14 @@ def publish_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 FLATTEN_ADDRESSES_SQL = r"""
 SELECT customer_id, replace(address, chr(10), ' ') AS address FROM customers
 """
+
+NORMALIZE_MONEY_SQL = r"""
+WITH d AS (SELECT DISTINCT amount FROM acc_transactions), v AS (
+  SELECT amount,
+    CASE WHEN regexp_full_match(amount, '\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*')
+         THEN TRY_CAST(regexp_extract(amount, '([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)', 1)
+                       AS DECIMAL(15, 2)) END AS value
+  FROM d
+)
+SELECT amount, value, value IS NOT NULL AS ok FROM v
+"""
