@@ -196,3 +196,93 @@ SELECT transaction_id, op, lsn, COUNT(*) AS copies,
        MIN(inserted_at) AS first_inserted_at, MAX(inserted_at) AS last_inserted_at
 FROM typed GROUP BY transaction_id, op, lsn HAVING COUNT(*) > 1
 """
+
+# MESSAGES_SQL classifies each message identity of change_feed as the CTE ``k``
+# (status, op, lsn, record_key, text) for the statements below.
+MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM change_feed
+), t AS (
+  SELECT *, try(decode(value)) AS text FROM m
+), s AS (
+  SELECT *,
+    CASE WHEN value IS NULL THEN 'tombstone'
+         WHEN text IS NULL THEN 'bad_utf8'
+         WHEN NOT json_valid(text) THEN 'bad_json'
+         WHEN json_extract_string(text, '$.payload.op') IN ('r', 'c', 'u', 'd')
+              AND json_type(text, '$.payload.source.lsn') IN ('BIGINT', 'UBIGINT')
+              AND TRY_CAST(json_extract(text, '$.payload.source.lsn') AS BIGINT) IS NOT NULL
+         THEN 'ok'
+         ELSE 'no_change' END AS status
+  FROM t
+), k AS (
+  SELECT topic, "partition", "offset", "timestamp", text, status,
+    CASE WHEN status = 'ok' THEN json_extract_string(text, '$.payload.op') END AS op,
+    CASE WHEN status = 'ok' THEN CAST(json_extract(text, '$.payload.source.lsn') AS BIGINT) END AS lsn,
+    CASE WHEN status = 'ok' THEN json_extract_string(
+      text,
+      '$.payload.' || CASE WHEN json_extract_string(text, '$.payload.op') = 'd' THEN 'before' ELSE 'after' END
+      || '.' || CASE string_split(topic, '.')[-1]
+                  WHEN 'customers' THEN 'customer_id'
+                  WHEN 'accounts' THEN 'account_id'
+                  WHEN 'acc_transactions' THEN 'transaction_id' END
+    ) END AS record_key
+  FROM s
+)
+"""
+
+PARSE_FEED_MESSAGES_SQL = MESSAGES_SQL + r"""
+SELECT topic, "partition", "offset", status, op, lsn, record_key FROM k
+"""
+
+CURRENT_CHANGE_INDEX_SQL = MESSAGES_SQL + r"""
+, ch AS (SELECT DISTINCT topic, record_key, op, lsn FROM k WHERE status = 'ok'),
+r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY topic, record_key ORDER BY lsn DESC, (op <> 'r') DESC, op DESC) AS rn,
+    COUNT(*) OVER (PARTITION BY topic, record_key) AS changes
+  FROM ch
+)
+SELECT topic, record_key, op, lsn, op <> 'd' AS live, changes FROM r WHERE rn = 1
+"""
+
+CHANGE_EVENT_COUNTS_SQL = MESSAGES_SQL + r"""
+, kinds AS (
+  SELECT topic, CASE WHEN status = 'ok' THEN op ELSE status END AS kind, record_key, op, lsn FROM k
+)
+SELECT topic, kind, COUNT(*) AS messages,
+       CASE WHEN kind IN ('r', 'c', 'u', 'd')
+            THEN COUNT(DISTINCT {'k': record_key, 'o': op, 'l': lsn}) ELSE COUNT(*) END AS distinct_changes
+FROM kinds GROUP BY topic, kind
+"""
+
+DEDUPE_CHANGE_EVENTS_SQL = MESSAGES_SQL + r"""
+SELECT topic, record_key, op, lsn, COUNT(*) AS copies,
+       MIN("timestamp") AT TIME ZONE 'UTC' AS first_seen, MIN(text) AS value_json
+FROM k WHERE status = 'ok' GROUP BY topic, record_key, op, lsn
+"""
+
+DECODE_FEED_DECIMALS_SQL = MESSAGES_SQL + r"""
+, e AS (
+  SELECT topic, "partition", "offset", record_key,
+    json_extract_string(text, CASE WHEN topic = 'banking_dev.public.accounts'
+                                   THEN '$.payload.after.balance' ELSE '$.payload.after.amount' END) AS encoded
+  FROM k
+  WHERE status = 'ok'
+    AND topic IN ('banking_dev.public.accounts', 'banking_dev.public.acc_transactions')
+    AND json_type(text, '$.payload.after') IS NOT NULL AND json_type(text, '$.payload.after') <> 'NULL'
+), b AS (
+  SELECT *, CASE WHEN regexp_full_match(encoded, '(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+                      AND length(encoded) > 0 THEN from_base64(encoded) END AS raw
+  FROM e
+)
+SELECT topic, "partition", "offset", record_key, encoded,
+  CASE WHEN octet_length(raw) BETWEEN 1 AND 8 THEN
+    TRY_CAST(
+      CAST(
+        CAST(('0x' || hex(raw))::UBIGINT AS HUGEINT)
+        - CASE WHEN substr(hex(raw), 1, 1) >= '8' THEN CAST(1 AS HUGEINT) << (8 * octet_length(raw)) ELSE 0 END
+      AS DECIMAL(20, 0)) * CAST(0.01 AS DECIMAL(3, 2))
+    AS DECIMAL(15, 2)) END AS value
+FROM b
+"""
