@@ -286,3 +286,121 @@ SELECT topic, "partition", "offset", record_key, encoded,
     AS DECIMAL(15, 2)) END AS value
 FROM b
 """
+
+
+def _money_sql(text: str) -> str:
+    """DuckDB: base64 two's-complement cents text -> DECIMAL(15,2), NULL if undecodable."""
+    raw = (
+        f"(CASE WHEN regexp_full_match({text}, "
+        "'(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?') "
+        f"AND length({text}) > 0 THEN from_base64({text}) END)"
+    )
+    return (
+        f"(CASE WHEN octet_length({raw}) BETWEEN 1 AND 8 THEN TRY_CAST(CAST("
+        f"CAST(('0x' || hex({raw}))::UBIGINT AS HUGEINT) - CASE WHEN substr(hex({raw}), 1, 1) >= '8' "
+        f"THEN CAST(1 AS HUGEINT) << (8 * octet_length({raw})) ELSE 0 END AS DECIMAL(20, 0)) "
+        "* CAST(0.01 AS DECIMAL(3, 2)) AS DECIMAL(15, 2)) END)"
+    )
+
+
+def _image_sql(contract) -> list[str]:
+    """DuckDB select items typing the after image of ``contract``'s changes in ``k``."""
+    from ledgerstream.contracts import INSTANT, MONEY
+
+    items = []
+    for c in contract.columns:
+        if c.name == contract.key:
+            continue
+        text = f"json_extract_string(text, '$.payload.after.{c.name}')"
+        if c.kind == MONEY:
+            value = _money_sql(text)
+        elif c.kind == INSTANT:
+            value = f"TRY_CAST({text} AS TIMESTAMPTZ) AT TIME ZONE 'UTC'"
+        else:
+            value = text
+        items.append(f"CASE WHEN op <> 'd' THEN {value} END AS {c.name}")
+    return items
+
+
+def _table_changes_sql(contract) -> str:
+    """MESSAGES_SQL plus the CTE ``tc``: typed change rows of one table with a key."""
+    image = ",\n    ".join(_image_sql(contract))
+    return MESSAGES_SQL + f"""
+, tc AS (
+  SELECT record_key AS {contract.key}, op, lsn,
+    make_timestamp(CASE WHEN json_type(text, '$.payload.source.ts_ms') IN ('BIGINT', 'UBIGINT')
+      THEN TRY_CAST(json_extract(text, '$.payload.source.ts_ms') AS BIGINT) END * 1000) AS source_at,
+    "partition", "offset",
+    {image}
+  FROM k WHERE status = 'ok' AND topic = '{contract.topic}' AND record_key IS NOT NULL
+)
+"""
+
+
+def _replica_sql(contract) -> str:
+    payload = [c for c in contract.column_names if c != contract.key]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in payload)
+    return _table_changes_sql(contract) + f"""
+, ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY {contract.key} ORDER BY lsn DESC, (op <> 'r') DESC, op DESC, {order}) AS rn
+  FROM tc
+)
+SELECT {", ".join(contract.column_names)} FROM ranked WHERE rn = 1 AND op <> 'd'
+"""
+
+
+REPLICATE_ACCOUNTS_SQL = _replica_sql(ACCOUNTS)
+
+REPLICATE_CUSTOMERS_SQL = _replica_sql(CUSTOMERS)
+
+CUSTOMER_HISTORY_SQL = _table_changes_sql(CUSTOMERS) + r"""
+, d AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, op, lsn ORDER BY "partition", "offset") AS rn FROM tc
+  ) WHERE rn = 1
+), v AS (
+  SELECT *, FIRST_VALUE(source_at) OVER (
+    PARTITION BY customer_id ORDER BY lsn RANGE BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to
+  FROM d
+)
+SELECT customer_id, lsn, source_at AS valid_from, valid_to, email, first_name, last_name, city, country,
+       valid_to IS NULL AS current
+FROM v WHERE op <> 'd'
+"""
+
+ACCOUNT_BALANCE_CHANGES_SQL = _table_changes_sql(ACCOUNTS) + r"""
+, d AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, op, lsn ORDER BY "partition", "offset") AS rn
+    FROM tc WHERE op IN ('r', 'c', 'u')
+  ) WHERE rn = 1
+)
+SELECT account_id, lsn, source_at AS changed_at, op, balance, status,
+       LAST_VALUE(balance) OVER (
+         PARTITION BY account_id ORDER BY lsn RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+       ) AS previous_balance
+FROM d
+"""
+
+OUT_OF_ORDER_CHANGES_SQL = MESSAGES_SQL + r"""
+, o AS (SELECT topic, record_key, "partition", "offset", op, lsn FROM k WHERE status = 'ok' AND record_key IS NOT NULL),
+f AS (
+  SELECT *, MAX(lsn) OVER (
+    PARTITION BY topic, record_key, "partition" ORDER BY "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_max
+  FROM o
+), bad AS (SELECT DISTINCT topic, record_key FROM f WHERE earlier_max > lsn),
+r AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY topic, record_key ORDER BY "partition" DESC, "offset" DESC) AS last_rn,
+    row_number() OVER (PARTITION BY topic, record_key ORDER BY lsn DESC, (op <> 'r') DESC, op DESC) AS win_rn,
+    COUNT(*) OVER (PARTITION BY topic, record_key) AS messages
+  FROM o
+)
+SELECT topic, record_key, MAX(messages) AS messages,
+       MAX(CASE WHEN last_rn = 1 THEN op END) AS last_arrival_op,
+       MAX(CASE WHEN win_rn = 1 THEN op END) AS winning_op
+FROM r SEMI JOIN bad USING (topic, record_key)
+GROUP BY topic, record_key
+"""
