@@ -404,3 +404,83 @@ SELECT topic, record_key, MAX(messages) AS messages,
 FROM r SEMI JOIN bad USING (topic, record_key)
 GROUP BY topic, record_key
 """
+
+
+def _then(sql: str) -> str:
+    """Continue a WITH list: the CTEs of ``sql`` without its leading WITH."""
+    head, rest = sql.split("WITH", 1)
+    assert not head.strip()
+    return ",\n" + rest
+
+
+_WINNERS_SQL = r"""
+, w AS (
+  SELECT topic, record_key, op, lsn FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY topic, record_key ORDER BY lsn DESC, (op <> 'r') DESC, op DESC) AS wn
+    FROM k WHERE status = 'ok' AND record_key IS NOT NULL
+  ) WHERE wn = 1
+)
+"""
+
+ORPHAN_FACT_TRANSACTIONS_SQL = fact_reports.FACT_SQL + _then(MESSAGES_SQL) + _WINNERS_SQL + r"""
+SELECT f.transaction_id, f.account_id, f.amount,
+       CASE WHEN w.op = 'd' THEN 'deleted' ELSE 'unknown' END AS reason
+FROM fact f LEFT JOIN w ON w.topic = 'banking_dev.public.accounts' AND w.record_key = f.account_id
+WHERE f.account_id IS NOT NULL AND (w.op IS NULL OR w.op = 'd')
+"""
+
+FACT_LOAD_LAG_SQL = fact_reports.CHANGES_SQL + _then(MESSAGES_SQL) + _WINNERS_SQL + r"""
+, b AS (
+  SELECT transaction_id, op, lsn FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY transaction_id ORDER BY lsn DESC, (op <> 'r') DESC, op DESC) AS bn
+    FROM typed WHERE transaction_id IS NOT NULL
+  ) WHERE bn = 1
+), fw AS (
+  SELECT record_key AS transaction_id, op, lsn FROM w WHERE topic = 'banking_dev.public.acc_transactions'
+)
+SELECT COALESCE(fw.transaction_id, b.transaction_id) AS transaction_id,
+       fw.lsn AS feed_lsn, fw.op AS feed_op, b.lsn AS bronze_lsn, b.op AS bronze_op,
+       CASE WHEN b.lsn IS NULL THEN 'not_loaded'
+            WHEN fw.lsn IS NULL THEN 'not_in_feed'
+            WHEN b.lsn < fw.lsn THEN 'behind'
+            ELSE 'differs' END AS state
+FROM fw FULL OUTER JOIN b ON fw.transaction_id = b.transaction_id
+WHERE fw.lsn IS DISTINCT FROM b.lsn OR fw.op IS DISTINCT FROM b.op
+"""
+
+
+def _live_sql(contract, name: str) -> str:
+    """A CTE ``name`` of the live rows of a replicated table (from ``k``)."""
+    image = ",\n      ".join(_image_sql(contract))
+    payload = [c for c in contract.column_names if c != contract.key]
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in payload)
+    return f"""
+, {name}_c AS (
+  SELECT record_key AS {contract.key}, op, lsn,
+      {image}
+  FROM k WHERE status = 'ok' AND topic = '{contract.topic}' AND record_key IS NOT NULL
+), {name} AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY {contract.key} ORDER BY lsn DESC, (op <> 'r') DESC, op DESC, {order}) AS rn
+    FROM {name}_c
+  ) WHERE rn = 1 AND op <> 'd'
+)
+"""
+
+
+ENRICHED_FACT_SQL = (
+    fact_reports.FACT_SQL
+    + _then(MESSAGES_SQL)
+    + _live_sql(ACCOUNTS, "acc")
+    + _live_sql(CUSTOMERS, "cust")
+    + r"""
+SELECT f.transaction_id, f.amount, f.transaction_at, acc.account_type, acc.currency, acc.customer_id,
+       cust.country
+FROM fact f
+LEFT JOIN acc ON acc.account_id = f.account_id
+LEFT JOIN cust ON cust.customer_id = acc.customer_id
+"""
+)
