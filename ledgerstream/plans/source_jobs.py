@@ -15,6 +15,7 @@ from ledgerstream.contracts import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerstream.functions.money import money_mean, money_sum
 from ledgerstream.operators import capture, integrity
 from ledgerstream.operators.feed import current_change_index
+from ledgerstream.plans import feed_jobs
 from ledgerstream.session import new_run_dir
 from ledgerstream.sources import fs
 from ledgerstream.sources.tables import read_table
@@ -234,3 +235,22 @@ WITH d AS (SELECT DISTINCT amount FROM acc_transactions), v AS (
 )
 SELECT amount, value, value IS NOT NULL AS ok FROM v
 """
+
+CASCADE_CUSTOMER_DELETES_SQL = feed_jobs.MESSAGES_SQL + r"""
+, deleted AS (
+  SELECT record_key AS customer_id FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY record_key ORDER BY lsn DESC, (op <> 'r') DESC, op DESC) AS wn
+    FROM k WHERE status = 'ok' AND topic = 'banking_dev.public.customers' AND record_key IS NOT NULL
+  ) WHERE wn = 1 AND op = 'd'
+), gone_accounts AS (
+  SELECT * FROM accounts WHERE customer_id IN (SELECT customer_id FROM deleted)
+)
+SELECT 'customers' AS table_name, customer_id AS row_key
+FROM customers WHERE customer_id IN (SELECT customer_id FROM deleted)
+UNION ALL
+SELECT 'accounts', account_id FROM gone_accounts
+UNION ALL
+SELECT 'acc_transactions', transaction_id FROM acc_transactions
+WHERE account_id IN (SELECT account_id FROM gone_accounts WHERE account_id IS NOT NULL)
+"""
