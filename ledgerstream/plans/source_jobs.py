@@ -254,3 +254,70 @@ UNION ALL
 SELECT 'acc_transactions', transaction_id FROM acc_transactions
 WHERE account_id IN (SELECT account_id FROM gone_accounts WHERE account_id IS NOT NULL)
 """
+
+
+# Number text and key layout as DuckDB regular expressions (the rules of validate()).
+_NUMBER_RE = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_UUID_RE = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+
+
+def _validate_sql(contract, parent_table: str | None = None, parent_key: str | None = None) -> str:
+    """DuckDB SQL tagging the rows of ``contract``'s table with the rules they break."""
+    from ledgerstream.contracts import INSTANT, MONEY
+
+    values, outputs, rules, windows = [], [], [], []
+    for c in contract.columns:
+        n = c.name
+        outputs.append(f"{n} AT TIME ZONE 'UTC' AS {n}" if c.kind == INSTANT else n)
+        if c.kind == MONEY:
+            values.append(
+                f"CASE WHEN regexp_full_match({n}, '\\s*{_NUMBER_RE}\\s*') "
+                f"THEN TRY_CAST(regexp_extract({n}, '({_NUMBER_RE})', 1) AS DECIMAL(15, 2)) END AS {n}_value"
+            )
+            outputs.append(f"{n}_value")
+            rules.append(f"CASE WHEN {n} IS NOT NULL AND {n}_value IS NULL THEN 'type:{n}' END")
+        if c.required:
+            rules.append(f"CASE WHEN {n} IS NULL THEN 'required:{n}' END")
+        if c.uuid:
+            rules.append(f"CASE WHEN {n} IS NOT NULL AND NOT regexp_full_match({n}, '{_UUID_RE}') THEN 'type:{n}' END")
+        if c.max_length is not None:
+            rules.append(f"CASE WHEN length({n}) > {c.max_length} THEN 'type:{n}' END")
+        if c.allowed is not None:
+            allowed = ", ".join(f"'{a}'" for a in c.allowed)
+            rules.append(f"CASE WHEN {n} IS NOT NULL AND {n} NOT IN ({allowed}) THEN 'domain:{n}' END")
+        if c.unique:
+            windows.append(f"COUNT({n}) OVER (PARTITION BY {n}) AS _n_{n}")
+            rules.append(f"CASE WHEN {n} IS NOT NULL AND _n_{n} > 1 THEN 'unique:{n}' END")
+    join = "j AS (SELECT t.*, CAST(NULL AS VARCHAR) AS _pk FROM t)"
+    if contract.parent is not None and parent_table:
+        fk = contract.parent[0]
+        join = (
+            f"j AS (SELECT t.*, p._pk FROM t LEFT JOIN (SELECT DISTINCT {parent_key} AS _pk FROM {parent_table} "
+            f"WHERE {parent_key} IS NOT NULL) p ON p._pk = t.{fk})"
+        )
+        rules.append(f"CASE WHEN {fk} IS NOT NULL AND _pk IS NULL THEN 'reference:{fk}' END")
+    rule_list = ",\n      ".join(rules)
+    extra = "".join(f", {e}" for e in [*values, *windows])
+    return f"""
+WITH t AS (SELECT *{extra} FROM {contract.name}),
+{join},
+v AS (
+  SELECT *, list_sort(list_distinct(list_filter([
+      {rule_list}
+    ], lambda x: x IS NOT NULL))) AS violations
+  FROM j
+)
+SELECT {", ".join(outputs)}, violations, len(violations) = 0 AS valid FROM v
+"""
+
+
+VALIDATE_CUSTOMERS_SQL = _validate_sql(CUSTOMERS)
+
+VALIDATE_ACCOUNTS_SQL = _validate_sql(ACCOUNTS, "customers", "customer_id")
+
+VALIDATE_TRANSACTIONS_SQL = _validate_sql(TRANSACTIONS, "accounts", "account_id")
+
+BASE_TABLE_KPIS_SQL = "SELECT CAST(COALESCE(SUM(amount_value), 0) AS DECIMAL(25, 2)) AS total_volume, " \
+    "COUNT(*) AS transaction_count, CAST(AVG(amount_value) AS DECIMAL(19, 6)) AS average_amount, " \
+    "COUNT(*) FILTER (WHERE amount_value > 500.00) AS over_500 " \
+    f"FROM ({VALIDATE_TRANSACTIONS_SQL}) WHERE valid"
