@@ -321,3 +321,80 @@ BASE_TABLE_KPIS_SQL = "SELECT CAST(COALESCE(SUM(amount_value), 0) AS DECIMAL(25,
     "COUNT(*) AS transaction_count, CAST(AVG(amount_value) AS DECIMAL(19, 6)) AS average_amount, " \
     "COUNT(*) FILTER (WHERE amount_value > 500.00) AS over_500 " \
     f"FROM ({VALIDATE_TRANSACTIONS_SQL}) WHERE valid"
+
+
+
+def _cents_base64_sql(column: str) -> str:
+    """DuckDB: decimal -> base64 of the cents as a minimal big-endian two's-complement integer."""
+    cents = f"CAST(ROUND({column} * 100) AS BIGINT)"
+    widths = []
+    for n_bytes in range(1, 8):
+        bound = 1 << (8 * n_bytes - 1)
+        widths.append(f"WHEN {cents} BETWEEN {-bound} AND {bound - 1} THEN {n_bytes}")
+    width = "CASE " + " ".join(widths) + " ELSE 8 END"
+    return (
+        f"CASE WHEN {column} IS NOT NULL THEN "
+        f"to_base64(unhex(right(lpad(hex({cents}), 16, '0'), 2 * ({width})))) END"
+    )
+
+
+def _image_json_sql(contract, money_source: dict[str, str] | None = None, zoned: bool = True) -> str:
+    """DuckDB: the row image as compact JSON text (money base64 cents, ISO UTC times)."""
+    from ledgerstream.contracts import INSTANT, MONEY
+
+    money_source = money_source or {}
+    parts = []
+    for c in contract.columns:
+        if c.kind == MONEY:
+            value = _cents_base64_sql(money_source.get(c.name, c.name))
+        elif c.kind == INSTANT:
+            at = f"{c.name} AT TIME ZONE 'UTC'" if zoned else c.name
+            value = f"strftime({at}, '%Y-%m-%dT%H:%M:%S.%fZ')"
+        else:
+            value = c.name
+        parts.append(f"'{c.name}', {value}")
+    return f"CAST(json_object({', '.join(parts)}) AS VARCHAR)"
+
+
+SNAPSHOT_ACCOUNTS_SQL = f"""
+WITH v AS (SELECT * FROM account_snapshots WHERE snapshot_at = (SELECT MIN(snapshot_at) FROM account_snapshots))
+SELECT '{ACCOUNTS.topic}' AS topic, 'r' AS op, account_id, CAST(0 AS BIGINT) AS lsn,
+       {_image_json_sql(ACCOUNTS)} AS after_json
+FROM v
+"""
+
+_ACCOUNT_FIELDS = [c for c in ACCOUNTS.column_names if c != ACCOUNTS.key]
+
+CAPTURE_ACCOUNT_CHANGES_SQL = f"""
+WITH o AS (SELECT * FROM account_snapshots WHERE snapshot_at = (SELECT MIN(snapshot_at) FROM account_snapshots)),
+n AS (SELECT * FROM account_snapshots WHERE snapshot_at = (SELECT MAX(snapshot_at) FROM account_snapshots)),
+e AS (
+  SELECT COALESCE(n.account_id, o.account_id) AS account_id,
+    CASE WHEN o.account_id IS NULL THEN 'c'
+         WHEN n.account_id IS NULL THEN 'd'
+         WHEN {" OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in _ACCOUNT_FIELDS)} THEN 'u' END AS op,
+    {", ".join(f"n.{c} AS {c}" for c in _ACCOUNT_FIELDS)}
+  FROM o FULL OUTER JOIN n ON o.account_id = n.account_id
+)
+SELECT account_id, op, CAST(1 AS BIGINT) AS lsn,
+       CASE WHEN op <> 'd' THEN {_image_json_sql(ACCOUNTS)} END AS after_json
+FROM e WHERE op IS NOT NULL
+"""
+
+
+def _publish_sql(contract, validate_sql: str) -> str:
+    money = {c.name: f"{c.name}_value" for c in contract.columns if c.name + "_value" in validate_sql}
+    image = _image_json_sql(contract, money, zoned=False)
+    return (
+        f"SELECT '{contract.topic}' AS topic, {contract.key} AS record_key, 'r' AS op, {image} AS after_json "
+        f"FROM ({validate_sql}) WHERE valid"
+    )
+
+
+PUBLISH_CHANGE_FEED_SQL = "\nUNION ALL\n".join(
+    [
+        _publish_sql(CUSTOMERS, VALIDATE_CUSTOMERS_SQL),
+        _publish_sql(ACCOUNTS, VALIDATE_ACCOUNTS_SQL),
+        _publish_sql(TRANSACTIONS, VALIDATE_TRANSACTIONS_SQL),
+    ]
+)
