@@ -8,8 +8,9 @@ Merge on read: a merge writes only its batch's winners as a delta, so its cost f
 the batch, not the table (random keys would otherwise touch every part of the table).
 Reading reduces the base and the deltas with the same winner aggregate, which is
 associative and ignores repeats, so a delta read twice changes nothing.  Every
-``compact_every`` merges the deltas are folded into a new base; a pointer file, written
-last, names the base and the deltas it already holds.
+``compact_every`` merges the deltas are folded into a new base and a new generation of
+deltas begins; a pointer file, written last, names the base and the generation, so a
+read lists at most ``compact_every`` deltas however long the table has lived.
 
 Each batch has an id.  A delta is overwritten when its batch is written again and a
 commit marker ends the batch, so a replayed batch (a restarted stream, a retried job)
@@ -54,27 +55,29 @@ class KeyedChangeTable:
                 *[f for f in row_schema.fields if f.name != key],
             ]
         )
-        self.delta_path = f"{self.path}/deltas"
         self.base_path = f"{self.path}/base"
-        self.commit_path = f"{self.path}/_commits"
         self.pointer_path = f"{self.path}/_pointer"
 
     # -- layout ---------------------------------------------------------------------
 
     def _pointer(self) -> dict:
         if not fs.exists(self.spark, self.pointer_path):
-            return {"base": None, "compacted": []}
+            return {"base": None, "generation": 0}
         return json.loads(fs.read_text(self.spark, self.pointer_path))
 
-    def _committed_batches(self) -> list[str]:
-        return sorted(p.rsplit("/", 1)[-1] for p, _ in fs.list_files(self.spark, self.commit_path))
+    def _generation_path(self, pointer: dict) -> str:
+        return f"{self.path}/generation={pointer['generation']}"
 
     def _open_deltas(self, pointer: dict) -> list[str]:
-        done = set(pointer["compacted"])
-        return [b for b in self._committed_batches() if b not in done]
+        """Committed batches of the current generation (at most ``compact_every``)."""
+        commits = f"{self._generation_path(pointer)}/_commits"
+        return sorted(p.rsplit("/", 1)[-1] for p, _ in fs.list_files(self.spark, commits))
 
     def committed(self, batch_id: str) -> bool:
-        return fs.exists(self.spark, f"{self.commit_path}/{batch_id}")
+        """True when the batch was merged in the current generation.  A batch merged
+        before the last compaction may be merged again: merging is idempotent."""
+        pointer = self._pointer()
+        return fs.exists(self.spark, f"{self._generation_path(pointer)}/_commits/{batch_id}")
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -86,7 +89,8 @@ class KeyedChangeTable:
     def state(self) -> DataFrame:
         """Every key's winning change, delete markers included (key, lsn, op, payload)."""
         pointer = self._pointer()
-        deltas = [f"{self.delta_path}/{b}" for b in self._open_deltas(pointer)]
+        generation = self._generation_path(pointer)
+        deltas = [f"{generation}/deltas/{b}" for b in self._open_deltas(pointer)]
         base = [pointer["base"]] if pointer["base"] else []
         if not deltas:
             return self._read(base)
@@ -100,25 +104,26 @@ class KeyedChangeTable:
     def merge(self, changes: DataFrame, batch_id: str | None = None) -> bool:
         """Apply a batch of change rows (key, op, lsn, payload); False when skipped."""
         batch_id = batch_id or uuid.uuid4().hex
-        if self.committed(batch_id):
+        pointer = self._pointer()
+        generation = self._generation_path(pointer)
+        if fs.exists(self.spark, f"{generation}/_commits/{batch_id}"):
             return False
         keyed = changes.filter(F.col(self.key).isNotNull())
         winners = latest_state(keyed, [self.key], self.payload)
         winners.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
             "overwrite"
-        ).parquet(f"{self.delta_path}/{batch_id}")
-        fs.write_text(self.spark, f"{self.commit_path}/{batch_id}", "committed")
-        if len(self._open_deltas(self._pointer())) >= self.compact_every:
+        ).parquet(f"{generation}/deltas/{batch_id}")
+        fs.write_text(self.spark, f"{generation}/_commits/{batch_id}", "committed")
+        if len(self._open_deltas(pointer)) >= self.compact_every:
             self.compact()
         return True
 
     def compact(self) -> None:
-        """Fold the open deltas into a new base; readers switch when the pointer moves."""
+        """Fold the open deltas into a new base and start a new generation of deltas."""
         pointer = self._pointer()
-        open_deltas = self._open_deltas(pointer)
-        if not open_deltas:
+        if not self._open_deltas(pointer):
             return
         target = f"{self.base_path}/{uuid.uuid4().hex}"
         self.state().write.mode("overwrite").parquet(target)
-        new_pointer = {"base": target, "compacted": pointer["compacted"] + open_deltas}
+        new_pointer = {"base": target, "generation": pointer["generation"] + 1}
         fs.write_text(self.spark, self.pointer_path, json.dumps(new_pointer))

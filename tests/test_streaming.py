@@ -177,3 +177,17 @@ def test_merge_into_fact_equals_rebuild(spark, request, folder):
     for cutoff in (None, datetime(2026, 1, 10), datetime(1970, 1, 1), datetime(2100, 1, 1)):
         got = sorted(map(tuple, stream_jobs.merge_bronze_into_fact(spark, d, cutoff).collect()))
         assert got == want, cutoff
+
+
+def test_keyed_table_reads_stay_bounded(spark, scratch_dir):
+    from test_fact import _doc
+
+    table = fact_stream.fact_table(spark, f"{scratch_dir}/fact", compact_every=3)
+    for i in range(10):
+        # Batch i updates key k<i % 4> at lsn 100 + i (made-up keys for the test).
+        df = spark.createDataFrame([(_doc(f"k{i % 4}", "u", 100 + i),)], "raw_json string")
+        table.merge(fact_stream.bronze_changes(df), batch_id=f"b{i}")
+    pointer = table._pointer()
+    assert pointer["generation"] == 3 and len(table._open_deltas(pointer)) == 1
+    live = {r.transaction_id: r.description for r in fact_stream.live_fact(table).collect()}
+    assert live == {"k0": "u@108", "k1": "u@109", "k2": "u@106", "k3": "u@107"}
