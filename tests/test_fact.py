@@ -169,3 +169,12 @@ def test_hourly_volumes_add_up_to_timed_total(spark, odd):
     hourly_total = sum(r.volume for r in analytics.hourly_volume(fact).collect())
     timed = [r.amount for r in fact.collect() if r.transaction_at is not None and r.amount is not None]
     assert hourly_total == sum(timed, Decimal("0"))
+
+
+def test_reports_on_the_written_fact_equal_the_rebuild(spark, odd, scratch_dir):
+    path = f"{scratch_dir}/gold"
+    fact_reports.bronze_to_fact(spark, odd, fact_path=path)
+    for job in (fact_reports.dashboard_kpis, fact_reports.hourly_volume, fact_reports.top_merchants, fact_reports.daily_kpis):
+        rebuilt = sorted(map(tuple, job(spark, odd).collect()))
+        scanned = sorted(map(tuple, job(spark, odd, fact_path=path).collect()))
+        assert rebuilt == scanned, job.__name__
