@@ -7,7 +7,7 @@ allowed values, defaults and foreign keys.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 TOPIC_PREFIX = "banking_dev.public."
 
@@ -35,8 +35,6 @@ class TableContract:
     key: str
     columns: tuple[Column, ...]
     parent: tuple[str, str] | None = None  # (foreign key column, parent table)
-    money_column: str | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def topic(self) -> str:
@@ -85,7 +83,6 @@ ACCOUNTS = TableContract(
         Column("created_at", kind=INSTANT, default="now"),
     ),
     parent=("customer_id", "customers"),
-    money_column="balance",
 )
 
 TRANSACTIONS = TableContract(
@@ -106,7 +103,6 @@ TRANSACTIONS = TableContract(
         Column("merchant_name", max_length=100),
     ),
     parent=("account_id", "accounts"),
-    money_column="amount",
 )
 
 TABLES = {t.name: t for t in (CUSTOMERS, ACCOUNTS, TRANSACTIONS)}

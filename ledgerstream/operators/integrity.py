@@ -17,7 +17,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.contracts import ACCOUNTS, MONEY, TableContract
+from ledgerstream.contracts import ACCOUNTS, MONEY, TableContract, spark_type
 from ledgerstream.functions.money import MONEY_TYPE, parse_money_text
 from ledgerstream.functions.timefmt import instant_literal
 from ledgerstream.functions.text import flatten_lines, is_uuid_text, longer_than, random_uuid
@@ -127,24 +127,37 @@ def colliding_keys(assigned: DataFrame, key: str, flag: str, existing: DataFrame
     return clash
 
 
-def apply_account_defaults(inserts: DataFrame, now, flag: str | None = None) -> DataFrame:
-    """Fill the columns an account insert omits with the table's defaults.
+def apply_defaults(inserts: DataFrame, contract: TableContract, now, flag: str | None = None) -> DataFrame:
+    """Fill the columns an insert omits with the table's declared defaults.
 
-    Only absent columns take defaults; a column present with NULL stays NULL.  A NULL
-    account_id takes a new random UUID (the key's default); with ``flag`` the output
-    also says which rows got one.
+    Only absent columns take defaults; a column present with NULL stays NULL, and an
+    absent column without a default is NULL.  A NULL key whose default is a new UUID
+    gets one; with ``flag`` the output also says which rows got one.
     """
-    out = assign_keys(inserts, ACCOUNTS.key, flag=flag)
-    defaults: dict[str, Column] = {
-        "balance": F.lit(Decimal("0.00")).cast(MONEY_TYPE),
-        "currency": F.lit("USD"),
-        "status": F.lit("active"),
-        "created_at": instant_literal(now),
-    }
-    for name, value in defaults.items():
-        if name not in out.columns:
-            out = out.withColumn(name, value)
-    return out.select(*ACCOUNTS.column_names, *([flag] if flag else []))
+    out = inserts
+    if contract.column(contract.key).default == "uuid" and contract.key in out.columns:
+        out = assign_keys(out, contract.key, flag=flag)
+    for c in contract.columns:
+        if c.name in out.columns:
+            continue
+        if c.default == "now":
+            value = instant_literal(now)
+        elif c.default == "uuid":
+            value = random_uuid()
+        elif c.default is not None and c.kind == MONEY:
+            value = F.lit(Decimal(c.default)).cast(MONEY_TYPE)
+        elif c.default is not None:
+            value = F.lit(c.default)
+        else:
+            value = F.lit(None).cast(spark_type(c.kind))
+        out = out.withColumn(c.name, value)
+    return out.select(*contract.column_names, *([flag] if flag else []))
+
+
+def apply_account_defaults(inserts: DataFrame, now, flag: str | None = None) -> DataFrame:
+    """Defaults of the accounts table: new UUID key, balance 0.00, currency 'USD',
+    status 'active', created_at the load clock."""
+    return apply_defaults(inserts, ACCOUNTS, now, flag)
 
 
 def normalize_money(df: DataFrame, column: str = "amount") -> DataFrame:

@@ -164,3 +164,15 @@ def test_published_events_carry_valid_rows(spark, odd):
         assert bf.decode_cents(after["amount"]) == bf.money_text(row["amount"])
         assert bf.parse_instant(after["transaction_date"]) == _iso(row["transaction_date"])
         assert after["description"] == row["description"]
+
+
+def test_defaults_follow_each_table_contract(spark):
+    from ledgerstream.contracts import CUSTOMERS
+
+    now = datetime(2024, 1, 1)
+    # A made-up insert naming only two columns, one of them the key left NULL.
+    inserts = spark.createDataFrame([(None, "Ada")], "customer_id string, first_name string")
+    row = integrity.apply_defaults(inserts, CUSTOMERS, now, flag="assigned").collect()[0]
+    assert row.assigned and bf.UUID.match(row.customer_id) and row.first_name == "Ada"
+    assert row.created_at == now and row.updated_at == now
+    assert row.email is None and row.address is None
