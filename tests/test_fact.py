@@ -91,6 +91,7 @@ def test_change_order_cases(spark):
 
 
 def _hand_fact(spark):
+    # Made-up fact rows for the test, around the 500.00 threshold and hour edges.
     base = datetime(2026, 2, 7)
     rows = [
         ("t1", base + timedelta(hours=9, minutes=15), "10.00"),

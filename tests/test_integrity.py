@@ -61,6 +61,7 @@ def test_money_values_match_model(spark, odd):
 
 def test_defaults_only_fill_omitted_columns(spark):
     now = datetime(2024, 1, 1)
+    # A made-up account insert for the test.
     omitted = spark.createDataFrame([(None, "c1", "N1", "loan")], "account_id string, customer_id string, account_number string, account_type string")
     row = integrity.apply_account_defaults(omitted, now).collect()[0]
     assert row.currency == "USD" and row.status == "active" and row.balance == Decimal("0.00")
