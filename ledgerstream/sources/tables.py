@@ -27,3 +27,28 @@ def reset_tables(spark: SparkSession, root: str) -> dict[str, str]:
         spark.createDataFrame([], row_schema(contract)).write.mode("overwrite").parquet(path)
         paths[contract.name] = path
     return paths
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str,
+    lower_bound: int,
+    upper_bound: int,
+    num_partitions: int,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a source table over JDBC in ``num_partitions`` parallel range queries on a
+    numeric ``partition_column`` (the driver jar must be on the classpath).  Used to
+    take a snapshot of a source table that is not exported to Parquet."""
+    use_utc(spark)
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lower_bound,
+        upperBound=upper_bound,
+        numPartitions=num_partitions,
+        properties=properties or {},
+    )
