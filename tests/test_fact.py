@@ -179,3 +179,21 @@ def test_reports_on_the_written_fact_equal_the_rebuild(spark, odd, scratch_dir):
         rebuilt = sorted(map(tuple, job(spark, odd).collect()))
         scanned = sorted(map(tuple, job(spark, odd, fact_path=path).collect()))
         assert rebuilt == scanned, job.__name__
+
+
+def test_latest_change_combines_before_the_shuffle(spark, sf0001):
+    plan = fact_reports.load_fact(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    partial = plan.index("partial_max(struct(lsn")
+    shuffle = plan.index("Exchange hashpartitioning(transaction_id")
+    # The printed tree lists the exchange first and the map-side partial aggregate under it.
+    assert shuffle < partial
+
+
+def test_validation_uses_no_window_per_value(spark, sf0001):
+    from ledgerstream.contracts import ACCOUNTS
+    from ledgerstream.operators import integrity
+
+    rows = spark.read.parquet(f"{sf0001}/accounts.parquet")
+    parents = spark.read.parquet(f"{sf0001}/customers.parquet").select("customer_id")
+    plan = integrity.validate(rows, ACCOUNTS, parents)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan
