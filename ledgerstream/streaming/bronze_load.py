@@ -87,7 +87,9 @@ class BronzeBatchLoader:
             ),
             "bronze",
         )
-        put(tagged.filter(~F.col("ok")).select("file_path", "line_no", "value"), "quarantine")
+        rejected = tagged.filter(~F.col("ok"))
+        if rejected.limit(1).count():
+            put(rejected.select("file_path", "line_no", "value"), "quarantine")
         put(load_report(tagged), "reports")
         put(tagged.select("file_path").distinct().withColumn("loaded_at", ntz_literal(now)), "load_history")
 

@@ -93,9 +93,11 @@ class LandingWriter:
         # Cached for its three uses; a lost block is recomputed from the source batch.
         kept = landable(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            kept.filter(F.col("line").isNull()).select(
-                "topic", "partition", "offset", "value", F.lit(epoch_id).alias("epoch")
-            ).write.mode("overwrite").parquet(f"{self.work_dir}/quarantine/epoch={epoch_id}")
+            rejected = kept.filter(F.col("line").isNull())
+            if rejected.limit(1).count():
+                rejected.select(
+                    "topic", "partition", "offset", "value", F.lit(epoch_id).alias("epoch")
+                ).write.mode("overwrite").parquet(f"{self.work_dir}/quarantine/epoch={epoch_id}")
             lines = kept.filter(F.col("line").isNotNull()).select(F.col("line").alias("value"))
             if lines.limit(1).count() == 0:
                 return
