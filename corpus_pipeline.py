@@ -8,11 +8,17 @@ All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerstream.llm import exact_dedup, near_dedup, packing
+from ledgerstream.llm import exact_dedup, language_id, mixing, near_dedup, packing
 from ledgerstream.llm.workspace import Workspace, read_documents
 
 
+def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents whose language can't be told, learning from the labelled ones."""
+    return language_id.drop_unidentified(docs, language_id.learn_dictionaries(docs))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of equal texts."""
     return exact_dedup.drop_exact_duplicates(docs)
@@ -23,15 +29,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return near_dedup.drop_near_duplicates(docs)
 
 
+def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Bring the sources to their target weights, repeating or leaving out text."""
+    mixed = mixing.mixed_texts(docs, mixing.mix_sources(docs))
+    return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Place every document in a training sequence."""
     return packing.pack_documents(docs, packing.default_tokenizer())
 
 
 STAGES = [
-    ("exact dedup", drop_copies),
-    ("near dedup", drop_near_copies),
-    ("packing", pack),
+    ("language identification", drop_unidentified),
+    ("exact deduplication", drop_copies),
+    ("near deduplication", drop_near_copies),
+    ("source mixing", mix),
+    ("sequence packing", pack),
 ]
 
 

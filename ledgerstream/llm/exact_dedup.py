@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .workspace import SPACE_PATTERN, Workspace, read_documents
+from .workspace import SPACE_PATTERN, Workspace, read_documents, row_keys, rows_named
 
 BLOCK_CHARS = 4096
 
@@ -97,8 +97,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the text compared.
     An empty table gives no rows; other columns of ``docs`` are not read.
     """
+    return _judged(docs, id_col, text_col, block_chars).drop("_key", "_hash").withColumnRenamed("_id", id_col)
+
+
+def _judged(docs: DataFrame, id_col: str, text_col: str, block_chars: int) -> DataFrame:
     work = Workspace(docs.sparkSession, "exact-dedup")
-    docs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    docs = docs.select(F.col(id_col).alias("_id"), *row_keys(id_col, text_col), F.col(text_col).alias("_text"))
     rows, identities = name_documents(docs, "_text", block_chars, work)
     named = work.store(rows.join(identities, "_row"), "named")
     best = F.min(F.struct(-F.col("_chars"), F.col("_id").isNull(), F.col("_id"), F.col("_row")))
@@ -106,21 +110,19 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         named.groupBy("rounds", "name").agg(best.alias("best"), F.count("*").alias("group_size")), "classes"
     )
     return named.join(classes, ["rounds", "name"]).select(
-        F.col("_id").alias(id_col),
+        "_id",
         F.col("best._id").alias("keep_id"),
         "group_size",
         (F.col("best._row") == F.col("_row")).alias("kept"),
         F.col("_sha256").alias("text_sha256"),
+        "_key",
+        "_hash",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The documents that stay when each class of equal texts keeps one, whole rows.
-
-    Expects ids that name one row each; rows that repeat an id stay or go together.
-    """
-    keep = exact_duplicates(docs, id_col, text_col, block_chars).where("kept").select(F.col(id_col).alias("_kept_id"))
-    return docs.join(keep, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    """The documents that stay when each class of equal texts keeps one, with all columns."""
+    return rows_named(docs, _judged(docs, id_col, text_col, block_chars).where("kept"), id_col, text_col)
 
 
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

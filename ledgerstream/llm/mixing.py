@@ -9,6 +9,7 @@ equally often, give or take one.  Slots and blocks meet in a join by block index
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .workspace import WORD_PATTERN, Workspace, read_documents, running_start
+from .workspace import WORD_PATTERN, Workspace, read_documents, row_keys, running_start
 
 MOST_REPEATS = 3
 SLOTS_PER_SHARD = 1 << 16
@@ -51,7 +52,7 @@ def capped_targets(sizes: dict, weights: dict, most_repeats: float = MOST_REPEAT
 def block_size(sizes: dict) -> int:
     """Words to a block: small enough that whole blocks come within half a percent of any target."""
     smallest = min((s for s in sizes.values() if s), default=1)
-    return int(2 ** np.clip(np.floor(np.log2(max(1, smallest / 256))), 0, 10))
+    return int(2 ** np.clip(np.floor(np.log2(max(1, smallest / 128))), 0, 10))
 
 
 def permuted(index: np.ndarray, n: int, seed: int) -> np.ndarray:
@@ -78,7 +79,7 @@ def permuted(index: np.ndarray, n: int, seed: int) -> np.ndarray:
 
 
 def draw_slots(spark: SparkSession, sources: list[tuple], shards: int, seed: int) -> DataFrame:
-    """(source_no, shard, block) for every slot of the mix.
+    """(source_no, shard, turn, block) for every slot of the mix.
 
     ``sources`` has (source_no, blocks, slots).  Each source's slots are dealt over the
     shards by one multinomial draw, and filled in passes over its permuted blocks.
@@ -105,17 +106,16 @@ def draw_slots(spark: SparkSession, sources: list[tuple], shards: int, seed: int
         for batch in batches:
             for no, shard, first, slots, blocks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 slot = np.arange(first, first + slots)
-                block = np.empty(slots, np.int64)
-                for turn in np.unique(slot // blocks):
-                    now = slot // blocks == turn
-                    block[now] = permuted(slot[now] % blocks, blocks, seed + 1000 * int(turn) + no)
+                turn, block = slot // blocks, np.empty(slots, np.int64)
+                for t in np.unique(turn):
+                    block[turn == t] = permuted(slot[turn == t] % blocks, blocks, seed + 1000 * int(t) + no)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(slots, no, np.int32)), pa.array(np.full(slots, shard, np.int32)), pa.array(block)],
-                    names=["source_no", "shard", "block"],
+                    [pa.array(np.full(slots, no, np.int32)), pa.array(np.full(slots, shard, np.int32)), pa.array(turn), pa.array(block)],
+                    names=["source_no", "shard", "turn", "block"],
                 )
 
     dealt = spark.createDataFrame(sources, "source_no int, blocks long, slots long").mapInArrow(deal, schema)
-    return dealt.repartition("source_no", "shard").mapInArrow(fill, "source_no int, shard int, block long")
+    return dealt.repartition("source_no", "shard").mapInArrow(fill, "source_no int, shard int, turn long, block long")
 
 
 class Mix:
@@ -123,7 +123,8 @@ class Mix:
 
     ``docs``: the documents' ids, sizes, sources and targets, with a ``_row`` number.
     ``parts``: (_row, block, from_word, words), how documents lie in their source's blocks.
-    ``slots``: (source_no, shard, block), the blocks the mix takes.
+    ``slots``: (source_no, shard, turn, block), the blocks the mix takes; a source whose
+    target exceeds its size begins another turn through its blocks.
     """
 
     def __init__(self, docs: DataFrame, parts: DataFrame, slots: DataFrame):
@@ -155,6 +156,7 @@ def mix_sources(
         docs.select(
             F.monotonically_increasing_id().alias("_row"),
             F.col(id_col).alias("_id"),
+            *row_keys(id_col, text_col),
             F.col(source_col).alias("_source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
         ),
@@ -204,6 +206,55 @@ def taken_words(mix: Mix, id_col: str = "doc_id") -> DataFrame:
     )
 
 
+_WORD = re.compile(WORD_PATTERN)
+
+
+def _stretches(text: str, parts: list[tuple[int, int]]) -> Iterator[str]:
+    """The stretches of text that (first word, words) parts cover, adjoining parts as one."""
+    starts = [m.start() for m in _WORD.finditer(text)]
+    starts[0] = 0
+    starts.append(len(text))
+    first = end = None
+    for word, words in [*sorted(parts), (-1, 0)]:
+        if word != end:
+            if end is not None:
+                yield text[starts[first] : starts[end]]
+            first = word
+        end = word + words
+
+
+def mixed_texts(docs: DataFrame, mix: Mix, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The mix as documents, with all columns of ``docs``.
+
+    A source with a target above its size repeats its documents whole; the rest of a
+    target is made of the stretches that lie in the blocks drawn.  Documents without
+    words are never drawn.
+    """
+    parts = F.collect_list(F.struct("from_word", "words"))
+    taken = mix.taken_parts().groupBy("_row", "turn").agg(parts.alias("parts"))
+    taken = taken.groupBy("_row").agg(F.collect_list("parts").alias("turns"))
+    taken = mix.docs.select("_row", "_key", "_hash").join(taken, "_row").dropDuplicates(["_key", "_hash"])
+    whole = docs.select(F.struct("*").alias("row"), *row_keys(id_col, text_col))
+    names = docs.columns
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = dict(zip(names, batch.column("row").flatten(), strict=True))
+            rows, found = [], []
+            for i, (text, turns) in enumerate(zip(columns[text_col], batch.column("turns").to_pylist(), strict=True)):
+                for turn in turns:
+                    for stretch in _stretches(text.as_py(), [(p["from_word"], p["words"]) for p in turn]):
+                        rows.append(i)
+                        found.append(stretch)
+                if len(rows) > 1000 or i == len(batch) - 1:
+                    taken = {name: column.take(pa.array(rows, pa.int32())) for name, column in columns.items()}
+                    taken[text_col] = pa.array(found, columns[text_col].type)
+                    yield pa.RecordBatch.from_pydict(taken)
+                    rows, found = [], []
+
+    return whole.join(taken, ["_key", "_hash"]).select("row", "turns").mapInArrow(cut, docs.schema)
+
+
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents so that their sources weigh 1, 2, 3 in turn."""
     return taken_words(mix_sources(read_documents(spark, data_dir)))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .workspace import Workspace, read_documents, text_slices, utf8_texts
+from .workspace import Workspace, read_documents, rows_named, text_slices, utf8_texts
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -194,6 +194,10 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     only the same words.  An empty table gives no rows.  Pairs at the threshold share a
     band with probability over 0.9999, and surer the more alike they are.
     """
+    return _classed(docs, id_col, text_col, threshold).drop("_key", "_hash").withColumnRenamed("_id", id_col)
+
+
+def _classed(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
     work = Workspace(docs.sparkSession, "near-dedup")
     docs = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("_text"))
     id_type = docs.schema["_id"].dataType.simpleString()
@@ -247,7 +251,7 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     named = prints.select("_id", "_hash", "digest").join(texts.select("digest", "node"), "digest")
     named = named.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    named = work.store(named.select(F.monotonically_increasing_id().alias("_row"), "_id", "node", "root"), "named")
+    named = work.store(named.select(F.monotonically_increasing_id().alias("_row"), "_id", "_hash", "node", "root"), "named")
     first = F.min(F.struct(F.col("_id").isNull(), F.col("_id"), F.col("_row"))).alias("first")
     per_text = named.groupBy("root", "node").agg(first, F.count("*").alias("copies"))
     summary = work.store(
@@ -257,21 +261,19 @@ def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "summary",
     )
     return named.join(summary, "root").select(
-        F.col("_id").alias(id_col),
+        "_id",
         F.col("first._id").alias("class_id"),
         "class_size",
         "class_texts",
         (F.col("first._row") == F.col("_row")).alias("kept"),
+        F.coalesce(F.col("_id").cast("string"), F.lit("")).alias("_key"),
+        "_hash",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that stay when each class of near duplicates keeps one, whole rows.
-
-    Expects ids that name one row each; rows that repeat an id stay or go together.
-    """
-    keep = near_classes(docs, id_col, text_col, threshold).where("kept").select(F.col(id_col).alias("_kept_id"))
-    return docs.join(keep, F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
+    """The documents that stay when each class of near duplicates keeps one, with all columns."""
+    return rows_named(docs, _classed(docs, id_col, text_col, threshold).where("kept"), id_col, text_col)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

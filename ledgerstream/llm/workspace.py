@@ -73,6 +73,17 @@ def utf8_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def row_keys(id_col: str, text_col: str) -> list:
+    """Columns _key and _hash that name a row by its id and text; null ids compare equal."""
+    return [F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_key"), F.xxhash64(text_col).alias("_hash")]
+
+
+def rows_named(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` that ``keys`` (_key, _hash) names, once each, with all columns."""
+    named = docs.select(F.struct("*").alias("row"), *row_keys(id_col, text_col))
+    return named.join(keys, ["_key", "_hash"], "left_semi").dropDuplicates(["_key", "_hash"]).select("row.*")
+
+
 def running_start(df: DataFrame, keys: list[str], size: str, order: list[str], into: str, rows_per_group: int = 50_000) -> DataFrame:
     """Add where each row starts when the rows of a key lie end to end, ``size`` long each.
 
