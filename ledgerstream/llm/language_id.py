@@ -24,9 +24,7 @@ EXCERPT_CHARS = 2000
 PIECE_CHARS = 4096
 #: Bytes that the next language must need more for a text not to be rejected.
 LEAST_MARGIN = 1
-FAST_LEVEL, THOROUGH_LEVEL = 3, 19
-#: Texts that the fast level leaves this close, in bytes, are compressed thoroughly.
-CLOSE = 8
+LEVEL = 3
 UNKNOWN = "und"
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -71,10 +69,10 @@ def learn_dictionaries(
     return {lang: " ".join(dict.fromkeys(e)).encode() for lang, e in sorted(chosen.items())}
 
 
-def _compressor(dictionary: bytes, level: int) -> zstandard.ZstdCompressor:
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     content = zstandard.ZstdCompressionDict(dictionary or b" ", dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    content.precompute_compress(level=level)
-    return zstandard.ZstdCompressor(level=level, dict_data=content, write_content_size=False, write_dict_id=False)
+    content.precompute_compress(level=LEVEL)
+    return zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_content_size=False, write_dict_id=False)
 
 
 class LanguageModel:
@@ -82,9 +80,7 @@ class LanguageModel:
 
     def __init__(self, dictionaries: dict[str, bytes], least_margin: int = LEAST_MARGIN):
         self.names = sorted(dictionaries)
-        self.packers = [
-            [_compressor(dictionaries[name], level) for name in self.names] for level in (FAST_LEVEL, THOROUGH_LEVEL)
-        ]
+        self.packers = [_compressor(dictionaries[name]) for name in self.names]
         self.least_margin = least_margin
 
     def predict(self, text: str) -> tuple[str, float, bool]:
@@ -93,13 +89,10 @@ class LanguageModel:
         if not text or not self.names:
             return UNKNOWN, 0.0, True
         pieces = [text[i : i + PIECE_CHARS].encode() for i in range(0, len(text), PIECE_CHARS)]
-        for packers in self.packers:
-            sizes = [sum(len(p.compress(piece)) for piece in pieces) for p in packers]
-            best = min(sizes)
-            following = sorted(sizes)[1] if len(sizes) > 1 else 2 * best
-            more = following - best
-            if more >= CLOSE:
-                break
+        sizes = [sum(len(p.compress(piece)) for piece in pieces) for p in self.packers]
+        best = min(sizes)
+        following = sorted(sizes)[1] if len(sizes) > 1 else 2 * best
+        more = following - best
         return self.names[sizes.index(best)], 1 / (1 + 2.0 ** -min(more, 60)), more < self.least_margin
 
 
