@@ -26,9 +26,9 @@ from .byte_contexts import ContextTrie, word_windows
 from .workspace import Workspace, held_out, read_documents, text_slices, utf8_texts
 
 #: Text that shares one numbering of words.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 32 << 20
 #: One word in so many ends a passage.
-PASSAGE_WORDS = 16
+PASSAGE_WORDS = 32
 #: The trie holds the most frequent byte windows, this many at most.
 MOST_WINDOWS = 1 << 20
 #: The part of a word's probability that comes from its own count; the trie gives the rest.
@@ -49,6 +49,7 @@ class _Chunk:
         self.passages: dict[int, int] = {}
         self.hashes = np.zeros(1, np.uint64)
         self.trained_words, self.trained_passages = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.used_passages = np.zeros(0, np.int64)
         self.bytes = 0
 
     def encode(self, texts: list[bytes], out: np.ndarray) -> tuple[list[bytes], list[bytes]]:
@@ -76,16 +77,30 @@ class _Chunk:
         owner = np.searchsorted(ends, starts, side="right")
         self.trained_words = _added(self.trained_words, ids[np.repeat(~out, sizes)], len(number))
         self.trained_passages = _added(self.trained_passages, runs[~out[owner], 0], len(passages))
+        self.used_passages = _added(self.used_passages, runs[:, 0], len(passages))
         self.bytes += sum(map(len, texts))
         cut = np.searchsorted(owner, np.arange(len(texts) + 1))
-        word_parts = [ids[e - s : e].tobytes() for s, e in zip(sizes, ends, strict=True)]
+        word_parts = [_packed(ids[e - s : e]) for s, e in zip(sizes, ends, strict=True)]
         return word_parts, [runs[a:b].tobytes() for a, b in zip(cut, cut[1:], strict=False)]
 
-    def keys(self) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Words, then passages as a blank and a hash: (key, number, times in training)."""
+    def keys(self) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """Words, then passages as a blank and a hash: key, number, times in training, recurs.
+
+        Passages have odd numbers, words even ones.
+        """
         keys = [*self.words, *(b" " + k.to_bytes(8, "big") for k in self.passages)]
-        number = np.concatenate([np.arange(len(self.words)), np.arange(len(self.passages))]).astype(np.int32)
-        return keys, number, np.concatenate([self.trained_words, self.trained_passages])
+        number = np.concatenate([2 * np.arange(len(self.words)), 2 * np.arange(len(self.passages)) + 1]).astype(np.int32)
+        used = np.concatenate([np.ones(len(self.words), np.int64), self.used_passages])
+        return keys, number, np.concatenate([self.trained_words, self.trained_passages]), used
+
+
+def _packed(ids: np.ndarray) -> bytes:
+    """32-bit numbers with all low bytes first, then the next, which compresses well."""
+    return np.ascontiguousarray(ids.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
 
 
 def _added(counts: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
@@ -99,7 +114,8 @@ def _encoder(id_type: pa.DataType):
     fields = [
         ("chunk", pa.int64()), ("_id", id_type), ("out", pa.bool_()), ("words", pa.binary()), ("runs", pa.binary()),
         ("key", pa.binary()), ("number", pa.int32()), ("trained", pa.int64()),
-    ]
+        ("used", pa.int64()),
+    ]
     schema = pa.schema(fields)
 
     def rows(size: int, **columns) -> pa.RecordBatch:
@@ -113,7 +129,7 @@ def _encoder(id_type: pa.DataType):
         chunk, number = _Chunk(), TaskContext.get().partitionId() << 32
 
         def asked() -> Iterator[pa.RecordBatch]:
-            keys, ids, trained = chunk.keys()
+            keys, ids, trained, used = chunk.keys()
             for at in range(0, len(keys), 100_000):
                 part = slice(at, at + 100_000)
                 size = len(keys[part])
@@ -123,6 +139,7 @@ def _encoder(id_type: pa.DataType):
                     key=pa.array(keys[part], pa.binary()),
                     number=pa.array(ids[part]),
                     trained=pa.array(trained[part]),
+                    used=pa.array(used[part]),
                 )
 
         for batch in text_slices(batches, "_text"):
@@ -187,12 +204,12 @@ def score_texts(docs: DataFrame, out: Column, id_col: str = "doc_id", text_col:
     encoded = work.store(
         docs.mapInArrow(
             _encoder(arrow_type),
-            f"chunk long, _id {id_type}, out boolean, words binary, runs binary, key binary, number int, trained long",
+            f"chunk long, _id {id_type}, out boolean, words binary, runs binary, key binary, number int, trained long, used long",
         ),
         "encoded",
     )
     asked = encoded.where("key is not null")
-    counts = work.store(asked.groupBy("key").agg(F.sum("trained").alias("count")), "counts")
+    counts = work.store(asked.groupBy("key").agg(F.sum("trained").alias("count"), F.sum("used").alias("used")), "counts")
     is_passage = F.coalesce(F.substring("key", 1, 1) == F.lit(b" "), F.lit(False))
     total = {
         r[0]: (r[1] or 0, r[2])
@@ -215,27 +232,29 @@ def score_texts(docs: DataFrame, out: Column, id_col: str = "doc_id", text_col:
             scores[words] = np.logaddexp(as_whole, by_bytes) / np.log(10)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=["key", "count", "score"])
 
-    scored = work.store(counts.mapInArrow(word_scores, "key binary, count long, score double"), "scored")
-    passage = F.coalesce(F.substring("key", 1, 1) == F.lit(b" "), F.lit(False)).alias("passage")
-    answers = asked.join(scored, "key").select("chunk", passage, "number", "count", "score")
+    # A passage that occurs once in all documents tells none of them anything.
+    needed = counts.where(~is_passage | ((F.col("used") > 1) & (F.col("count") > 0))).select("key", "count")
+    scored = work.store(needed.mapInArrow(word_scores, "key binary, count long, score double"), "scored")
+    answers = asked.select("chunk", "key", "number").join(scored, "key").select("chunk", "number", "count", "score")
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
         number, count, score = (found.column(c).to_numpy() for c in ("number", "count", "score"))
-        kind = found.column("passage").to_numpy()
+        texts_runs = [np.frombuffer(r, np.int32).reshape(-1, 2) for r in texts.column("runs").to_pylist()]
+        kind, number = number % 2 == 1, number // 2
         word_count, word_score = np.zeros(int((~kind).sum()), np.int64), np.zeros(int((~kind).sum()))
         word_count[number[~kind]], word_score[number[~kind]] = count[~kind], score[~kind]
-        passage_count = np.zeros(int(kind.sum()), np.int64)
+        passage_count = np.zeros(1 + max((int(r[:, 0].max()) for r in texts_runs), default=0), np.int64)
         passage_count[number[kind]] = count[kind]
         all_passages = max(1, passages + different_passages)
         rows = []
-        for words, runs, out in zip(*(texts.column(c).to_pylist() for c in ("words", "runs", "out")), strict=True):
-            ids = np.frombuffer(words, np.int32)
-            which, lengths = np.frombuffer(runs, np.int32).reshape(-1, 2).T
+        for words, runs, out in zip(texts.column("words").to_pylist(), texts_runs, texts.column("out").to_pylist(), strict=True):
+            ids = _unpacked(words)
+            which, lengths = runs.T
             times = passage_count[which].astype(float)
             if not out:
                 _, at, own = np.unique(which, return_inverse=True, return_counts=True)
-                times -= own[at]
+                times = np.maximum(times - own[at], 0)
             by_words = np.add.reduceat(word_score[ids], np.cumsum(lengths) - lengths) * np.log(10)
             with np.errstate(divide="ignore"):
                 whole = np.log(times / all_passages)
