@@ -6,9 +6,9 @@ a signature slot and a count; a slot keeps the earliest point within the text's
 Two texts agree in a slot with exactly their weighted Jaccard similarity.  Since all slots
 fill early, only points up to a short time are drawn, far fewer than slots times words.
 
-Bands of slots lead to candidates, grouped around one leader to a bucket, never into all
-pairs.  The bags of each candidate group are then compared exactly, and texts joined by
-links of at least the threshold form a class.
+Bands of slots lead to candidates: the texts of a bucket gather around one leader, another
+in every band, and never form all pairs.  The bags around each leader are then compared
+exactly, and texts joined by links of at least the threshold form a class.
 """
 
 from __future__ import annotations
@@ -220,33 +220,37 @@ def _classed(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> D
     ties = banded.join(leaders, ["band", "key"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
     marks = texts.select(F.col("node"), F.col("signature"))
     ties = ties.join(marks.toDF("a", "sa"), "a").join(marks.toDF("b", "sb"), "b")
-    groups = connected_components(ties.mapInArrow(_estimates, "a long, b long"), work, "candidates")
+    ties = work.store(ties.mapInArrow(_estimates, "a long, b long"), "ties")
+    leading = ties.select(F.col("b").alias("a"), "b").distinct()
+    members = ties.unionByName(leading).select(F.col("a").alias("node"), F.col("b").alias("leader"))
 
     # Only candidates' texts are read again, one document for each text.
-    candidates = work.store(
-        groups.join(texts, "node").select("node", "root", F.col("source._id").alias("_from"), F.col("source._hash").alias("_as")),
-        "members",
-    )
-    chosen = docs.join(candidates, F.col("_id").eqNullSafe(F.col("_from")) & (F.col("_hash") == F.col("_as")))
+    wanted = members.select("node").distinct().join(texts, "node")
+    wanted = work.store(wanted.select("node", F.col("source._id").alias("_from"), F.col("source._hash").alias("_as")), "wanted")
+    chosen = docs.join(wanted, F.col("_id").eqNullSafe(F.col("_from")) & (F.col("_hash") == F.col("_as")))
     bags = work.store(chosen.select("node", "_text").mapInArrow(_bags, "node long, bag binary").dropDuplicates(["node"]), "bags")
-    held = candidates.select("node", "root").join(bags, "node")
+    sizes = members.join(bags.select("node", F.length("bag").alias("bytes")), "node")
     tiles = work.store(
-        held.groupBy("root").agg(F.ceil(F.sum(F.length("bag")) / TILE_BYTES).cast("int").alias("tiles")), "tiles"
+        sizes.groupBy("leader").agg(F.ceil(F.sum("bytes") / TILE_BYTES).cast("int").alias("tiles")), "tiles"
     )
     tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
     dealt = (
-        held.join(tiles, "root")
+        members.join(tiles, "leader")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .select("root", F.least(tile, "other").alias("i"), F.greatest(tile, "other").alias("j"), "node", "bag")
+        .select("leader", F.least(tile, "other").alias("i"), F.greatest(tile, "other").alias("j"), "node")
+        .join(bags, "node")
     )
 
     def link(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
         found = linked_texts([np.frombuffer(b, np.uint32) for b in table.column("bag").to_pylist()], threshold)
-        ends = np.array(found, np.int64).reshape(-1, 2)
-        return pa.table({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
+        first = np.arange(len(nodes))  # each class as a star around the text it was walked from
+        for text, other in found:
+            first[other] = first[text]
+        joined = first != np.arange(len(nodes))
+        return pa.table({"a": nodes[joined], "b": nodes[first[joined]]})
 
-    links = dealt.groupBy("root", "i", "j").applyInArrow(link, "a long, b long")
+    links = dealt.groupBy("leader", "i", "j").applyInArrow(link, "a long, b long")
     classes = connected_components(links, work, "classes")
 
     named = prints.select("_id", "_hash", "digest").join(texts.select("digest", "node"), "digest")
