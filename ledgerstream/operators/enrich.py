@@ -1,9 +1,9 @@
 """Joins of the fact with the replicated accounts and customers.
 
 The fact is large and may hold one hot account in a large share of its rows; the
-replicas hold one row per key.  These are plain equi-joins: adaptive execution
-broadcasts a replica only when its measured size is below the broadcast threshold and
-otherwise splits the hot account's partition across tasks (skew join).
+replicas hold one row per key.  The replicas are stored first, and then these are plain
+equi-joins: adaptive execution broadcasts a replica only when its measured size is below
+the broadcast threshold and otherwise splits the hot account's partition across tasks.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerstream.session import stored
+
 
 def orphan_fact_transactions(fact: DataFrame, accounts_state: DataFrame) -> DataFrame:
     """Fact rows whose non-null account is unknown ('unknown') or deleted ('deleted').
 
     ``accounts_state`` is the winning change per account_id, deletes included.
     """
-    winners = accounts_state.select("account_id", F.col("op").alias("_account_op"))
+    winners = stored(accounts_state.select("account_id", F.col("op").alias("_account_op")), "account-states")
     keyed = fact.filter(F.col("account_id").isNotNull())
     joined = keyed.join(winners, "account_id", "left")
     orphans = joined.filter(F.col("_account_op").isNull() | (F.col("_account_op") == "d"))
@@ -31,8 +33,8 @@ def orphan_fact_transactions(fact: DataFrame, accounts_state: DataFrame) -> Data
 
 def enriched_fact(fact: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Every fact row with its live account's type, currency, customer and country."""
-    acc = accounts.select("account_id", "account_type", "currency", "customer_id")
-    cust = customers.select("customer_id", F.col("country"))
+    acc = stored(accounts.select("account_id", "account_type", "currency", "customer_id"), "accounts")
+    cust = stored(customers.select("customer_id", "country"), "customers")
     with_account = fact.select("transaction_id", "amount", "transaction_at", "account_id").join(
         acc, "account_id", "left"
     )

@@ -86,6 +86,7 @@ def write_fact(fact: DataFrame, path: str) -> None:
     (
         fact.select(*FACT_COLUMNS)
         .withColumn("transaction_day", utc_day("transaction_at"))
+        .hint("rebalance", "transaction_day")  # few files a day, and several tasks for a large day
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("transaction_day")

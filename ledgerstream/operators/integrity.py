@@ -6,8 +6,9 @@ the rest.  Rule names are ``required:<col>``, ``type:<col>``, ``domain:<col>``,
 ``unique:<col>`` and ``reference:<col>``.
 
 Uniqueness and references are checked with aggregates joined back on the value (no
-window per value), so a value shared by a large share of the rows is reduced map-side
-and its join partition can be split by adaptive execution.
+window per value), so a value shared by a large share of the rows is reduced map-side.
+The aggregates are stored before the join, so that adaptive execution can split the value's
+join partition.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from ledgerstream.contracts import ACCOUNTS, MONEY, TableContract, spark_type
 from ledgerstream.functions.money import MONEY_TYPE, parse_money_text
 from ledgerstream.functions.timefmt import instant_literal
 from ledgerstream.functions.text import flatten_lines, is_uuid_text, longer_than, random_uuid
+from ledgerstream.session import stored
 
 
 def _row_rules(contract: TableContract, money_value: dict[str, Column]) -> list[Column]:
@@ -51,7 +53,7 @@ def _flag_repeated(df: DataFrame, column: str, flag: str) -> DataFrame:
         .filter(F.col("_n") > 1)
         .select(column, F.lit(True).alias(flag))
     )
-    return df.join(repeated, column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return df.join(stored(repeated, "repeated-values"), column, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def _flag_missing_parent(df: DataFrame, fk: str, parent_keys: DataFrame, flag: str) -> DataFrame:
@@ -59,6 +61,7 @@ def _flag_missing_parent(df: DataFrame, fk: str, parent_keys: DataFrame, flag: s
     present = parent_keys.select(F.col(parent_keys.columns[0]).alias(fk)).filter(
         F.col(fk).isNotNull()
     ).distinct().withColumn("_present", F.lit(True))
+    present = stored(present, "parent-keys")
     joined = df.join(present, fk, "left")
     return joined.withColumn(
         flag, F.col(fk).isNotNull() & F.col("_present").isNull()
@@ -179,14 +182,14 @@ def cascade_removals(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rows removed by deleting customers: theirs, their accounts, those accounts'
     transactions.  Rows with a NULL foreign key are never removed."""
-    ids = deleted_customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    ids = deleted_customers.select("customer_id").filter(F.col("customer_id").isNotNull())
     gone_customers = customers.join(ids, "customer_id", "left_semi")
     gone_accounts = accounts.join(ids, "customer_id", "left_semi")
-    gone_account_ids = gone_accounts.select("account_id").filter(F.col("account_id").isNotNull()).distinct()
+    gone_account_ids = gone_accounts.select("account_id").filter(F.col("account_id").isNotNull())
     gone_transactions = transactions.join(gone_account_ids, "account_id", "left_semi")
     return gone_customers, gone_accounts, gone_transactions
 
 
 def without(rows: DataFrame, removed_keys: DataFrame, key: str) -> DataFrame:
     """Rows whose ``key`` is not among ``removed_keys`` (NULL keys always stay)."""
-    return rows.join(removed_keys.select(key).distinct(), key, "left_anti")
+    return rows.join(removed_keys.select(key), key, "left_anti")

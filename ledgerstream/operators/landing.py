@@ -15,7 +15,7 @@ from ledgerstream.functions.jsondoc import is_json_document
 
 MAX_RECORDS_PER_FILE = 20
 # Landed file names: folder, prefix, flush date and time, unique digits, extension.
-LANDED_NAME_PATTERN = r"^transactions/batch_([0-9]{8})_([0-9]{6})_[0-9]+\.json\.gz$"
+LANDED_NAME_PATTERN = r"^transactions/batch_([0-9]{8})_([0-9]{6})_[0-9]+\.json\.gz\z"
 
 
 def tag_lines(lines: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +60,8 @@ def use_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``; when the session has none, create a local folder
-    and register it, which is only suitable for a single machine.
+    Read from ``spark.checkpoint.dir``.  When the session has none, a local master gets a
+    local folder, and a cluster an error: its executors would each write to their own disk.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     registered = spark.sparkContext.getCheckpointDir()
@@ -70,6 +71,8 @@ def work_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if registered:
         return registered.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     # spark.checkpoint.dir is fixed when the context starts; without it, register a
     # local folder for reliable checkpoints (suitable for a single machine only).
     local = tempfile.mkdtemp(prefix="ledgerstream-")
@@ -78,6 +81,17 @@ def work_dir(spark: SparkSession) -> str:
     return local
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table under the work folder and read it back.
+
+    Joined to a stored table, a key with very many rows can be split over tasks, which
+    Spark doesn't do when the other side is an aggregate on the join key.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared work folder."""
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex}"

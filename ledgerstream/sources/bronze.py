@@ -6,7 +6,8 @@ came from.  It keeps duplicates (redelivered changes, reloaded files); the reduc
 the fact absorbs them.
 
 A batch load appends the new files' valid lines, quarantines the rest, and records the
-files in the load history last, so a rerun after success adds nothing.
+files in the load history last.  Files in that history, or with rows in bronze already, are
+not appended again, so a rerun adds nothing, whether the load before it ended or broke off.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def load_new_files(
     target: str,
     now,
 ) -> tuple[DataFrame, DataFrame]:
-    """Load lines of files not in ``history`` into ``<target>/bronze``.
+    """Load lines of files in neither ``history`` nor the target's own history into ``<target>/bronze``.
 
     Writes ``<target>/quarantine`` (rejected lines), ``<target>/load_history`` (files
     loaded now) and ``<target>/reports`` (per-file counts).  Returns (loaded rows with
@@ -79,12 +80,17 @@ def load_new_files(
     """
     bronze_path = f"{target}/bronze"
     ensure_bronze(spark, bronze_path)
+    ensure_table(spark, f"{target}/load_history", HISTORY_SCHEMA)
+    own = spark.read.schema(HISTORY_SCHEMA).parquet(f"{target}/load_history")
+    known = history.select("file_path").unionByName(own.select("file_path"))
     staged_path = f"{target}/_staged_lines"
-    tag_lines(new_files_lines(lines, history)).select(
+    tag_lines(new_files_lines(lines, known)).select(
         "file_path", F.col("line_no").cast("int").alias("line_no"), "value", "ok"
     ).write.mode("overwrite").parquet(staged_path)
     tagged = spark.read.parquet(staged_path)
-    bronze_rows(tagged, now).write.mode("append").parquet(bronze_path)
+    # A load that broke off may have appended rows without recording their files.
+    appended = read_bronze(spark, bronze_path).select("file_path")
+    bronze_rows(tagged.join(appended, "file_path", "left_anti"), now).write.mode("append").parquet(bronze_path)
     tagged.filter(~F.col("ok")).select("file_path", "line_no", "value").write.mode("append").parquet(
         f"{target}/quarantine"
     )

@@ -197,3 +197,18 @@ def test_validation_uses_no_window_per_value(spark, sf0001):
     parents = spark.read.parquet(f"{sf0001}/customers.parquet").select("customer_id")
     plan = integrity.validate(rows, ACCOUNTS, parents)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_fact_files_follow_days_not_tasks(spark, scratch_dir):
+    import glob
+    from decimal import Decimal
+
+    from ledgerstream.operators.fact import FACT_COLUMNS, read_fact, write_fact
+
+    fact = spark.range(0, 2000, 1, 16).selectExpr(
+        "cast(id as string) transaction_id", "'a' account_id", "'deposit' transaction_type", "cast(1 as decimal(15,2)) amount",
+        "timestamp_seconds(1767225600 + 86400 * (id % 5)) transaction_at", "'' description", "'' merchant_name",
+    )
+    write_fact(fact.select(*FACT_COLUMNS), f"{scratch_dir}/fact")
+    assert len(glob.glob(f"{scratch_dir}/fact/*/part-*")) <= 10
+    assert read_fact(spark, f"{scratch_dir}/fact").agg({"amount": "sum"}).first()[0] == Decimal(2000)

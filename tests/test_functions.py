@@ -147,3 +147,22 @@ def test_work_dir_without_configured_checkpoint_folder(spark, monkeypatch):
     monkeypatch.setattr(sc, "setCheckpointDir", lambda d: registered.append(d))
     folder = session_module.work_dir(spark)
     assert registered == [folder]
+
+
+def test_uuid_text_admits_no_final_newline(spark):
+    from ledgerstream.functions.text import is_uuid_text
+
+    key = "00000000-1111-2222-3333-444444444444"
+    rows = spark.createDataFrame([(key,), (key + "\n",)], "k string").select(is_uuid_text("k").alias("ok")).collect()
+    assert [r.ok for r in rows] == [True, False]
+
+
+def test_neighbours_of_one_large_key_take_linear_time(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerstream.operators.sequence import next_value
+
+    changes = spark.range(40_000).select(F.lit("one").alias("k"), F.col("id").alias("lsn"), F.col("id").alias("v"))
+    found = next_value(changes, "k", "lsn", "v", "following", partitions=2)
+    wrong = found.where("following <> lsn + 1 or (following is null and lsn < 39999)")
+    assert wrong.count() == 0

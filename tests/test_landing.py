@@ -100,13 +100,31 @@ def test_bronze_load_rerun_adds_nothing(spark, folder, scratch_dir):
     bronze = read_bronze(spark, f"{target}/bronze")
     assert bronze.count() == n
     assert bronze.filter(F.col("inserted_at") != F.lit("2026-02-01 12:00:00").cast("timestamp_ntz")).count() == 0
-    new_history = history.unionByName(
-        spark.read.parquet(f"{target}/load_history").select("file_path", F.col("loaded_at").cast("timestamp"))
-    )
-    again, _ = load_new_files(spark, lines, new_history, target, now)
+    again, _ = load_new_files(spark, lines, history, target, now)
     assert again.count() == 0 and read_bronze(spark, f"{target}/bronze").count() == n
 
 
+def test_bronze_load_that_broke_off_is_not_repeated(spark, folder, scratch_dir, monkeypatch):
+    from ledgerstream.sources import bronze
+
+    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+    history = spark.read.parquet(f"{folder}/load_history.parquet")
+    now = datetime(2026, 2, 1, 12, 0, 0)
+    target = f"{scratch_dir}/broken"
+
+    def fail(_):
+        raise RuntimeError("lost after the append to bronze")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(bronze, "load_report", fail)
+        with pytest.raises(RuntimeError):
+            load_new_files(spark, lines, history, target, now)
+    n = read_bronze(spark, f"{target}/bronze").count()
+    load_new_files(spark, lines, history, target, now)
+    assert n > 0 and read_bronze(spark, f"{target}/bronze").count() == n
+    assert spark.read.parquet(f"{target}/load_history").count() > 0
+
+
 def test_reset_tables_creates_empty_typed_tables(spark, scratch_dir):
     from ledgerstream.contracts import TABLES, row_schema
     from ledgerstream.sources.tables import reset_tables
