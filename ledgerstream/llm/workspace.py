@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -84,15 +85,14 @@ def rows_named(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) ->
     return named.join(keys, ["_key", "_hash"], "left_semi").dropDuplicates(["_key", "_hash"]).select("row.*")
 
 
-def running_start(df: DataFrame, keys: list[str], size: str, order: list[str], into: str, rows_per_group: int = 50_000) -> DataFrame:
+def running_start(df: DataFrame, keys: list[str], size: str, order: list[str], into: str) -> DataFrame:
     """Add where each row starts when the rows of a key lie end to end, ``size`` long each.
 
-    Rows of a key are dealt into hash groups of about ``rows_per_group`` of all rows; a
-    sum over the few group totals places the groups, a window places the rows within
-    one.  So a key that holds most rows is still worked on by many tasks.  ``order``
+    Rows are dealt into as many hash groups as the square root of their number; a sum
+    over a key's group totals places the groups, a window places the rows within one.  So a key that holds most rows is still worked on by many tasks.  ``order``
     makes the order within a group definite; ``df`` should be a stored table.
     """
-    groups = max(1, df.count() // rows_per_group)
+    groups = 1 + math.isqrt(df.count())
     dealt = df.withColumn("_group", F.pmod(F.xxhash64(*order), F.lit(groups)))
     totals = dealt.groupBy(*keys, "_group").agg(F.sum(size).alias("_total"))
     before = Window.partitionBy(*keys).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
