@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -33,6 +33,8 @@ SLOTS = BANDS * BAND_ROWS
 LOOSE_ESTIMATE = 0.5
 #: Bytes of bags compared in one task; larger groups are compared tile against tile.
 TILE_BYTES = 8 << 20
+#: Bits of the filter that spares most other texts the way to the candidates: 16 MB at most.
+FILTER_BITS = 1 << 27
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -184,6 +186,27 @@ def _estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(alike)
 
 
+def _perhaps_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose (_id, _hash) may be among ``wanted``: all that are, few others.
+
+    A bitmap of fixed size is sent to all tasks.  With very many wanted rows it fills up and
+    lets more others pass, which the join that follows drops.
+    """
+
+    def place(*columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS)) + 1
+
+    marked = place("_from", "_as")
+    bitmaps = wanted.groupBy(F.bitmap_bucket_number(marked).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(marked)).alias("_bits")
+    )
+    own = place("_id", "_hash")
+    bit = F.bitmap_bit_position(own).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    near = docs.join(F.broadcast(bitmaps), F.bitmap_bucket_number(own) == F.col("_bucket"))
+    return near.where(F.getbit(byte, bit % 8) == 1).select(*docs.columns)
+
+
 def near_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row per document with the class of near duplicates that it belongs to.
 
@@ -227,7 +250,7 @@ def _classed(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> D
     # Only candidates' texts are read again, one document for each text.
     wanted = members.select("node").distinct().join(texts, "node")
     wanted = work.store(wanted.select("node", F.col("source._id").alias("_from"), F.col("source._hash").alias("_as")), "wanted")
-    chosen = docs.join(wanted, F.col("_id").eqNullSafe(F.col("_from")) & (F.col("_hash") == F.col("_as")))
+    chosen = _perhaps_among(docs, wanted).join(wanted, F.col("_id").eqNullSafe(F.col("_from")) & (F.col("_hash") == F.col("_as")))
     bags = work.store(chosen.select("node", "_text").mapInArrow(_bags, "node long, bag binary").dropDuplicates(["node"]), "bags")
     sizes = members.join(bags.select("node", F.length("bag").alias("bytes")), "node")
     tiles = work.store(
