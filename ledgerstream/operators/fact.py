@@ -7,6 +7,8 @@ leaves no row.  ``transaction_date`` of the source table becomes ``transaction_a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -15,6 +17,7 @@ from ledgerstream.contracts import FACT_COLUMNS, TRANSACTIONS
 from ledgerstream.operators.changes import decode_changes, latest_state
 from ledgerstream.functions.jsondoc import parse_document
 from ledgerstream.functions.timefmt import instant_literal
+from ledgerstream.sources import fs
 
 # Payload of a transaction change, in fact column order (transaction_date is renamed).
 FACT_PAYLOAD = [
@@ -80,20 +83,25 @@ def fact_as_of(bronze: DataFrame, instant) -> DataFrame:
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
-    """Write the fact as typed Parquet, partitioned by UTC day; a rebuild replaces it."""
+    """Write the fact as typed Parquet, partitioned by UTC day.
+
+    Each rebuild is a version of its own that readers turn to once it is whole; one that
+    fails leaves the version before it in use.  Older versions stay until they are removed.
+    """
     from ledgerstream.functions.timefmt import utc_day
 
+    version = f"version-{uuid.uuid4().hex}"
     (
         fact.select(*FACT_COLUMNS)
         .withColumn("transaction_day", utc_day("transaction_at"))
         .hint("rebalance", "transaction_day")  # few files a day, and several tasks for a large day
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("transaction_day")
-        .parquet(path)
+        .write.partitionBy("transaction_day")
+        .parquet(f"{path}/{version}")
     )
+    fs.replace_text(fact.sparkSession, f"{path}/_current", version)
 
 
 def read_fact(spark, path: str) -> DataFrame:
-    """Scan a fact written by ``write_fact`` in fact columns."""
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    """Scan the current version of a fact written by ``write_fact``, in fact columns."""
+    version = fs.read_text(spark, f"{path}/_current")
+    return spark.read.parquet(f"{path}/{version}").select(*FACT_COLUMNS)

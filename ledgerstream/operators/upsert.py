@@ -126,4 +126,4 @@ class KeyedChangeTable:
         target = f"{self.base_path}/{uuid.uuid4().hex}"
         self.state().write.mode("overwrite").parquet(target)
         new_pointer = {"base": target, "generation": pointer["generation"] + 1}
-        fs.write_text(self.spark, self.pointer_path, json.dumps(new_pointer))
+        fs.replace_text(self.spark, self.pointer_path, json.dumps(new_pointer))

@@ -162,10 +162,8 @@ def cascade_customer_deletes(spark: SparkSession, data_dir: str, out_dir: str |
     """Remove deleted customers (per the feed), their accounts and those accounts'
     transactions; rewrite the three tables and list the removed rows."""
     out = out_dir or new_run_dir(spark, "cascade")
-    index = current_change_index(read_table(spark, data_dir, "change_feed"))
-    deleted = index.filter(
-        (F.col("topic") == CUSTOMERS.topic) & (F.col("op") == "d")
-    ).select(F.col("record_key").alias("customer_id"))
+    feed = read_table(spark, data_dir, "change_feed").filter(F.col("topic") == CUSTOMERS.topic)
+    deleted = current_change_index(feed).filter(F.col("op") == "d").select(F.col("record_key").alias("customer_id"))
     deleted = _materialise(spark, deleted, f"{out}/deleted_customers")
     customers = read_table(spark, data_dir, CUSTOMERS.name)
     accounts = read_table(spark, data_dir, ACCOUNTS.name)

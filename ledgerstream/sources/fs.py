@@ -4,6 +4,8 @@ through the driver; data always moves through Spark."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -45,6 +47,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file aside and move it over ``path`` in one step, so that readers and
+    a crash meet either the old text or the new one."""
+    aside = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, aside, text)
+    fs, target, jvm = _fs(spark, path)
+    _, path_class, conf = _jvm_handles(spark)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(path_class(aside), target, options)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p, jvm = _fs(spark, path)
     stream = fs.open(p)

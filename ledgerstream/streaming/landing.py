@@ -38,23 +38,17 @@ LANDING_FOLDER = "transactions"
 _PART_NAME = re.compile(r"^part-(\d+)-.*-c(\d+)\.")
 
 
-def landable(batch: DataFrame, topic: str = TRANSACTIONS.topic) -> DataFrame:
-    """Kept messages of a batch with ``line`` (NULL when the value cannot be landed).
+def with_lines(messages: DataFrame) -> DataFrame:
+    """Add ``line``, the value as it lands (NULL when it cannot be landed).
 
-    One row per message identity of the topic; tombstones are dropped.  A value spread
-    over several lines is re-serialised compactly so each record stays one line.
+    A value spread over several lines is re-serialised compactly so each record stays one line.
     """
-    msgs = (
-        batch.filter((F.col("topic") == topic) & F.col("value").isNotNull())
-        .select("topic", "partition", "offset", "value")
-        .dropDuplicates(["topic", "partition", "offset"])
-    )
     text = F.col("value").cast("string")
     ok = is_valid_utf8_bytes("value") & is_json_document(text)
     one_line = F.when(
         text.contains("\n") | text.contains("\r"), F.to_json(F.parse_json(text))
     ).otherwise(text)
-    return msgs.withColumn("line", F.when(ok, one_line))
+    return messages.withColumn("line", F.when(ok, one_line))
 
 
 class LandingWriter:
@@ -91,7 +85,7 @@ class LandingWriter:
 
     def _stage(self, spark: SparkSession, batch: DataFrame, staged: str, epoch_id: int) -> None:
         # Cached for its three uses; a lost block is recomputed from the source batch.
-        kept = landable(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        kept = with_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected = kept.filter(F.col("line").isNull())
             if rejected.limit(1).count():
@@ -121,7 +115,7 @@ class LandingWriter:
             if not m:
                 continue
             # Suffix digits: epoch, task partition and file counter; stable on replay.
-            suffix = f"{epoch_id}{int(m.group(1)):05d}{int(m.group(2)):03d}"
+            suffix = f"{epoch_id}{int(m.group(1)):08d}{int(m.group(2)):08d}"
             pairs.append((src, f"{target_dir}/batch_{flushed}_{suffix}.json.gz"))
         fs.rename_many(spark, pairs)
 
@@ -143,14 +137,17 @@ def land_stream(
     (exact, kept in the state store); a Kafka source never repeats an offset within one
     checkpoint, so it may turn this off to keep no state.
     """
-    if dedupe_identities:
-        feed = feed.dropDuplicates(["topic", "partition", "offset"])
+    wanted = (F.col("topic") == TRANSACTIONS.topic) & F.col("value").isNotNull()
     # Live batch metrics, reported in each trigger's progress (observedMetrics).
     feed = feed.observe(
         "landing",
         F.count(F.lit(1)).alias("messages"),
-        F.count_if((F.col("topic") == TRANSACTIONS.topic) & F.col("value").isNotNull()).alias("kept"),
+        F.count_if(wanted).alias("kept"),
     )
+    # Selected first, so that only landed messages are shuffled and remembered.
+    feed = feed.filter(wanted).select("topic", "partition", "offset", "value")
+    if dedupe_identities:
+        feed = feed.dropDuplicates(["topic", "partition", "offset"])
     landing = LandingWriter(stage_dir, work_dir, max_records, flush_time_format)
     writer = feed.writeStream.foreachBatch(landing).option(
         "checkpointLocation", f"{work_dir}/checkpoint"

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -210,5 +211,10 @@ def test_fact_files_follow_days_not_tasks(spark, scratch_dir):
         "timestamp_seconds(1767225600 + 86400 * (id % 5)) transaction_at", "'' description", "'' merchant_name",
     )
     write_fact(fact.select(*FACT_COLUMNS), f"{scratch_dir}/fact")
-    assert len(glob.glob(f"{scratch_dir}/fact/*/part-*")) <= 10
+    assert 5 <= len(glob.glob(f"{scratch_dir}/fact/*/*/part-*")) <= 10
     assert read_fact(spark, f"{scratch_dir}/fact").agg({"amount": "sum"}).first()[0] == Decimal(2000)
+    # A rebuild that fails leaves the fact as it was.
+    broken = fact.withColumn("description", F.raise_error(F.lit("made to fail")).cast("string"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_fact(broken.select(*FACT_COLUMNS), f"{scratch_dir}/fact")
+    assert read_fact(spark, f"{scratch_dir}/fact").count() == 2000

@@ -15,7 +15,7 @@ import pytest
 import brute_force as bf
 from ledgerstream.contracts import TRANSACTIONS
 from ledgerstream.operators import analytics
-from ledgerstream.plans import fact_reports
+from ledgerstream.plans import fact_reports, stream_jobs
 from ledgerstream.streaming import fact_stream
 from ledgerstream.streaming.bronze_load import load_stage_stream, read_loaded
 from ledgerstream.streaming.landing import land_stream, read_landed
@@ -170,8 +170,6 @@ def test_alerts_once_per_change_across_restarts(spark, odd, scratch_dir):
 def test_merge_into_fact_equals_rebuild(spark, request, folder):
     from datetime import datetime
 
-    from ledgerstream.plans import stream_jobs
-
     d = request.getfixturevalue(folder)
     want = sorted(map(tuple, fact_reports.load_fact(spark, d).collect()))
     for cutoff in (None, datetime(2026, 1, 10), datetime(1970, 1, 1), datetime(2100, 1, 1)):
@@ -191,3 +189,48 @@ def test_keyed_table_reads_stay_bounded(spark, scratch_dir):
     assert pointer["generation"] == 3 and len(table._open_deltas(pointer)) == 1
     live = {r.transaction_id: r.description for r in fact_stream.live_fact(table).collect()}
     assert live == {"k0": "u@108", "k1": "u@109", "k2": "u@106", "k3": "u@107"}
+
+
+def test_timed_trigger_lands_a_partial_batch(spark, sf0001, scratch_dir):
+    query = land_stream(
+        stream_jobs.read_table_stream(spark, sf0001, "change_feed").filter("offset < 7"),
+        f"{scratch_dir}/stage",
+        f"{scratch_dir}/work",
+        processing_time="1 second",
+    )
+    try:
+        query.processAllAvailable()
+        per_file = Counter(r.file_path for r in read_landed(spark, f"{scratch_dir}/stage").collect())
+        assert query.isActive and per_file and min(per_file.values()) < 20
+    finally:
+        query.stop()
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_landed_lines_load_once(spark, request, scratch_dir, folder):
+    d = request.getfixturevalue(folder)
+    want = {}
+    for r in pq.read_table(f"{d}/landing_lines.parquet").to_pylist():
+        parsed = bf.parse_json(r["value"])
+        if parsed is not None:
+            want[(r["file_path"], r["line_no"])] = parsed[1]
+    for _ in range(2):
+        rows = stream_jobs.streaming_bronze_load(spark, d, f"{scratch_dir}/load").collect()
+        assert len(rows) == len(want)
+        assert {(r.file_path, r.line_no): json.loads(r.raw_json) for r in rows} == want
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_jobs.stream_feed_to_fact,
+        stream_jobs.streaming_fact_upsert,
+        stream_jobs.streaming_hourly_volume,
+        stream_jobs.streaming_kpis,
+        stream_jobs.high_value_alerts,
+        stream_jobs.feed_to_hourly_volume,
+    ],
+)
+def test_jobs_resume_where_they_stopped(spark, odd, scratch_dir, job):
+    first = Counter(map(tuple, job(spark, odd, f"{scratch_dir}/run").collect()))
+    assert first and Counter(map(tuple, job(spark, odd, f"{scratch_dir}/run").collect())) == first
