@@ -16,7 +16,7 @@ from ledgerstream.functions.money import money_mean, money_sum
 from ledgerstream.operators import capture, integrity
 from ledgerstream.operators.feed import current_change_index
 from ledgerstream.plans import feed_jobs
-from ledgerstream.session import new_run_dir
+from ledgerstream.session import new_run_dir, stored
 from ledgerstream.sources import fs
 from ledgerstream.sources.tables import read_table
 
@@ -34,8 +34,8 @@ def store_validated(spark: SparkSession, tagged: DataFrame, contract, out_dir: s
     """Write valid rows to the table and invalid rows to quarantine; return all rows."""
     tagged = _materialise(spark, tagged, f"{out_dir}/validated")
     money = {c.name: f"{c.name}_value" for c in contract.columns if c.name + "_value" in tagged.columns}
-    stored = [F.col(money[c]).alias(c) if c in money else F.col(c) for c in contract.column_names]
-    tagged.filter("valid").select(*stored).write.mode("append").parquet(f"{out_dir}/tables/{contract.name}")
+    columns = [F.col(money[c]).alias(c) if c in money else F.col(c) for c in contract.column_names]
+    tagged.filter("valid").select(*columns).write.mode("append").parquet(f"{out_dir}/tables/{contract.name}")
     tagged.filter(~F.col("valid")).write.mode("append").parquet(f"{out_dir}/quarantine/{contract.name}")
     return tagged
 
@@ -47,23 +47,33 @@ def _validated(spark: SparkSession, data_dir: str, contract, out_dir: str | None
         fk, parent_table = contract.parent
         parent_key = {"customers": "customer_id", "accounts": "account_id"}[parent_table]
         parent = read_table(spark, data_dir, parent_table).select(parent_key)
-    tagged = integrity.validate(rows, contract, parent)
-    return store_validated(spark, tagged, contract, out_dir or new_run_dir(spark, f"validate-{contract.name}"))
+    out = out_dir or new_run_dir(spark, f"validate-{contract.name}")
+    tagged = _unlike_stored(spark, integrity.validate(rows, contract, parent), contract, f"{out}/tables/{contract.name}")
+    return store_validated(spark, tagged, contract, out)
 
 
-def validate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming customer rows tagged with the rules they break; valid rows stored, others quarantined."""
-    return _validated(spark, data_dir, CUSTOMERS)
+def validate_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Incoming customer rows tagged with the rules they break; valid rows stored, others quarantined.
 
+    With ``out_dir``, rows must also be unique among those that earlier calls stored there.
+    """
+    return _validated(spark, data_dir, CUSTOMERS, out_dir)
 
-def validate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming account rows tagged with the rules they break; valid rows stored, others quarantined."""
-    return _validated(spark, data_dir, ACCOUNTS)
 
+def validate_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Incoming account rows tagged with the rules they break; valid rows stored, others quarantined.
 
-def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming transaction rows tagged with the rules they break; valid rows stored, others quarantined."""
-    return _validated(spark, data_dir, TRANSACTIONS)
+    With ``out_dir``, rows must also be unique among those that earlier calls stored there.
+    """
+    return _validated(spark, data_dir, ACCOUNTS, out_dir)
+
+
+def validate_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Incoming transaction rows tagged with the rules they break; valid rows stored, others quarantined.
+
+    With ``out_dir``, rows must also be unique among those that earlier calls stored there.
+    """
+    return _validated(spark, data_dir, TRANSACTIONS, out_dir)
 
 
 def base_table_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,10 +125,7 @@ def append_returning_keys(
         spark, integrity.assign_keys(rows, "customer_id", flag=None), f"{out}/keyed"
     )
     table_path = f"{out}/tables/customers"
-    tagged = integrity.validate(keyed, CUSTOMERS)
-    if fs.exists(spark, table_path):
-        stored = spark.read.parquet(table_path).select("customer_id", "email")
-        tagged = _also_unique_against(tagged, stored)
+    tagged = _unlike_stored(spark, integrity.validate(keyed, CUSTOMERS), CUSTOMERS, table_path)
     tagged = _materialise(spark, tagged, f"{out}/validated")
     tagged.filter(~F.col("valid")).write.mode("append").parquet(f"{out}/quarantine/customers")
     appended = tagged.filter("valid").select(*CUSTOMERS.column_names)
@@ -126,12 +133,15 @@ def append_returning_keys(
     return appended.select("customer_id", "email")
 
 
-def _also_unique_against(tagged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Flag new rows whose key or email is already stored."""
+def _unlike_stored(spark: SparkSession, tagged: DataFrame, contract, table_path: str) -> DataFrame:
+    """Flag new rows that repeat a unique value of the rows already in the table."""
+    if not fs.exists(spark, table_path):
+        return tagged
+    existing = spark.read.parquet(table_path)
     out = tagged
-    for col in ("customer_id", "email"):
-        hit = stored.select(col).filter(F.col(col).isNotNull()).distinct().withColumn(f"_in_{col}", F.lit(True))
-        out = out.join(hit, col, "left")
+    for col in (c.name for c in contract.columns if c.unique):
+        hit = existing.select(col).filter(F.col(col).isNotNull()).distinct().withColumn(f"_in_{col}", F.lit(True))
+        out = out.join(stored(hit, "stored-values"), col, "left")
         out = out.withColumn(
             "violations",
             F.array_sort(

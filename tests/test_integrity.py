@@ -50,6 +50,22 @@ def test_validations_match_model(spark, request, folder):
         assert _multiset(got) == _multiset(want_rows), job.__name__
 
 
+@pytest.mark.parametrize(
+    "job, table, key",
+    [
+        (source_jobs.validate_customers, "customers", "customer_id"),
+        (source_jobs.validate_accounts, "accounts", "account_id"),
+        (source_jobs.validate_transactions, "acc_transactions", "transaction_id"),
+    ],
+)
+def test_stored_rows_are_not_stored_again(spark, odd, scratch_dir, job, table, key):
+    first = job(spark, odd, out_dir=scratch_dir).filter("valid").count()
+    again = job(spark, odd, out_dir=scratch_dir)
+    assert first and again.filter("valid").count() == 0
+    assert spark.read.parquet(f"{scratch_dir}/tables/{table}").count() == first
+    assert again.filter(F.array_contains("violations", f"unique:{key}")).count() >= first
+
+
 def test_money_values_match_model(spark, odd):
     got = {r.amount: (r.value, r.ok) for r in source_jobs.normalize_money(spark, odd).collect()}
     texts = {r["amount"] for r in bf.table_rows(odd, "acc_transactions")}
