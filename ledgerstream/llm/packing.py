@@ -12,8 +12,11 @@ length, so neither documents nor ids pass through one task.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +27,16 @@ from .workspace import Workspace, read_documents, running_start, text_slices, ut
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-CACHED_WORDS = 400_000
+#: Words a worker remembers, about 150 bytes each.
+CACHED_WORDS = 1_000_000
+PUNCTUATION = string.punctuation.encode()
 
 
 class WordTokenizer:
-    """Token ids of texts under a tokenizer that never joins words across white space.
+    """Token ids of texts under a tokenizer that splits at white space and before punctuation.
 
-    Each word is encoded once and its ids kept as little-endian 32-bit integers, so a
-    text's ids are the joined ids of its words.
+    Each word is encoded once, without its closing punctuation, and its ids kept as
+    little-endian 32-bit integers, so a text's ids are the joined ids of its words.
     """
 
     def __init__(self, path: str):
@@ -47,13 +52,32 @@ class WordTokenizer:
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for start in range(0, len(new), 10_000):
-            words = new[start : start + 10_000]
-            found = self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-            for word, e in zip(words, found, strict=True):
-                self.known[word] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        known = self.known
+        whole, closed = set(), []
+        for word in set().union(*split).difference(known):
+            stem = word.rstrip(PUNCTUATION)
+            if len(stem) < len(word) and stem[-1:].isalnum() and b"<|" not in word:
+                closed.append((word, stem, word[len(stem) :]))
+            else:
+                whole.add(word)
+        self._learn(list(whole.union(*(parts[1:] for parts in closed)).difference(known)))
+        for word, stem, end in closed:
+            known[word] = known[stem] + known[end]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+    def _learn(self, words: list[bytes]) -> None:
+        for start in range(0, len(words), 10_000):
+            part = words[start : start + 10_000]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)]
+            joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+            ends = [4 * n for n in accumulate(map(len, ids), initial=0)]
+            self.known.update(zip(part, (joined[a:b] for a, b in pairwise(ends)), strict=True))
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps the words it knows from task to task."""
+    return WordTokenizer(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, id_col: str, text_col: str, sequence_tokens: int) -> DataFrame:
@@ -62,7 +86,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, id_col: str, text_col
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         for batch in text_slices(batches, text_col):
             rows, cut = [], []
             for i, ids in enumerate(tokenizer.encode(utf8_texts(batch, text_col))):
