@@ -176,8 +176,12 @@ def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
                 [batch.column("label"), pa.array(found, pa.list_(pa.string()))], names=["label", "words"]
             )
 
-    examples = sample.mapInArrow(telling_words, "label int, words array<string>").collect()
-    return fit_toxicity(sorted((list(r["words"]), r["label"]) for r in examples), chosen)
+    # The driver holds each different word once, however many texts have it.
+    shared: dict[str, str] = {}
+    found = sample.mapInArrow(telling_words, "label int, words array<string>").toLocalIterator()
+    examples = [([shared.setdefault(w, w) for w in r["words"]], r["label"]) for r in found]
+    examples.sort()
+    return fit_toxicity(examples, chosen)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
