@@ -106,7 +106,6 @@ TRANSACTIONS = TableContract(
 )
 
 TABLES = {t.name: t for t in (CUSTOMERS, ACCOUNTS, TRANSACTIONS)}
-TABLES_BY_TOPIC = {t.topic: t for t in TABLES.values()}
 
 # Columns of the gold transactions fact, in order.
 FACT_COLUMNS = [

@@ -31,16 +31,3 @@ def flatten_lines(c: Column | str) -> Column:
 def random_uuid() -> Column:
     """A new random lower-case version 4 UUID per row (non-deterministic)."""
     return F.lower(F.uuid())
-
-
-def uuid_from_text(c: Column | str) -> Column:
-    """A stable UUID-shaped key from the MD5 of a natural key, for reruns that must agree."""
-    h = F.md5(_col(c))
-    return F.concat_ws(
-        "-",
-        F.substring(h, 1, 8),
-        F.substring(h, 9, 4),
-        F.substring(h, 13, 4),
-        F.substring(h, 17, 4),
-        F.substring(h, 21, 12),
-    )

@@ -45,11 +45,6 @@ def source_millis_of(doc: Column) -> Column:
     return variant_integer(doc, "$.payload.source.ts_ms")
 
 
-def is_change(doc: Column) -> Column:
-    """A document is a change when op is r, c, u or d and source.lsn is an integer."""
-    return F.coalesce(op_of(doc).isin(*CHANGE_OPS) & lsn_of(doc).isNotNull(), F.lit(False))
-
-
 def image_value(doc: Column, side: str, name: str, kind: str) -> Column:
     """One column of the before/after row image, typed by its kind."""
     text = variant_text(doc, f"$.payload.{side}.{name}")
@@ -106,11 +101,6 @@ def decode_changes(
     return staged.select(*cols)
 
 
-def parse_text_documents(df: DataFrame, text_col: str, doc_col: str = "doc") -> DataFrame:
-    """Add a VARIANT column parsed from JSON text (NULL unless one whole document)."""
-    return df.withColumn(doc_col, parse_document(F.col(text_col)))
-
-
 def classify_messages(feed: DataFrame) -> DataFrame:
     """Broker messages -> one row per message with status, op, lsn and record_key.
 
@@ -190,9 +180,3 @@ def latest_state(changes: DataFrame, keys: list[str], payload: list[str]) -> Dat
         F.col("_w.op").alias("op"),
         *[F.col(f"_w.{p}").alias(p) for p in payload],
     )
-
-
-def live_rows(changes: DataFrame, key: str, payload: list[str]) -> DataFrame:
-    """Current rows: the latest change per non-null key, deletes removed."""
-    state = latest_state(changes.filter(F.col(key).isNotNull()), [key], payload)
-    return state.filter(F.col("op") != "d").select(key, *payload)

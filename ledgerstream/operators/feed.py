@@ -33,12 +33,6 @@ def parse_feed_messages(feed: DataFrame) -> DataFrame:
     return distinct_messages(classified, ["status", "op", "lsn", "record_key"])
 
 
-def quarantined_messages(feed: DataFrame) -> DataFrame:
-    """Messages that are not usable changes, with their raw key and value bytes."""
-    classified = classify_messages(feed).filter(F.col("status") != OK)
-    return distinct_messages(classified, ["status", "timestamp", "key", "value"])
-
-
 def ok_changes(feed: DataFrame, extra: list[str] | None = None, topics: list[str] | None = None) -> DataFrame:
     """Distinct 'ok' messages with topic, partition, offset, record_key, op, lsn (+ extra)."""
     source = feed if not topics else feed.filter(F.col("topic").isin(*topics))

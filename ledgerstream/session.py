@@ -8,7 +8,6 @@ Only when it is unset (a laptop or a test) does ``work_dir`` create a local one.
 from __future__ import annotations
 
 import logging
-import os
 import re
 import tempfile
 import uuid
@@ -95,17 +94,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared work folder."""
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme so a path can be used with the local file system."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

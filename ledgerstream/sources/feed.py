@@ -9,7 +9,6 @@ stand-in, as a batch or as a stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerstream.contracts import TRANSACTIONS
 
@@ -33,13 +32,3 @@ def read_kafka_feed(
         .load()
     )
     return frame.select(*FEED_COLUMNS)
-
-
-def select_topics(feed: DataFrame, topics: list[str]) -> DataFrame:
-    """Keep the messages of some topics only."""
-    return feed.filter(F.col("topic").isin(*topics))
-
-
-def drop_tombstones(feed: DataFrame) -> DataFrame:
-    """Drop messages that carry no record (the tombstone after a delete)."""
-    return feed.filter(F.col("value").isNotNull())
