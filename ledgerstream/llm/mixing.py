@@ -5,6 +5,9 @@ cut into blocks of a fixed number of words.  A source's target says how many blo
 it gets; a multinomial draw deals these slots over the output shards.  A pseudorandom
 permutation of the block indices then fills the slots, so each block of a source is used
 equally often, give or take one.  Slots and blocks meet in a join by block index.
+
+A source too small to meet its target in such blocks is cut finer.  Its slots take
+neighbouring blocks from a drawn one on, so that its documents still come out whole.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from .workspace import WORD_PATTERN, Workspace, read_documents, row_keys, runnin
 
 MOST_REPEATS = 3
 SLOTS_PER_SHARD = 1 << 16
+BLOCK_WORDS = 1024
+#: A source of fewer blocks than this is cut finer, to come within half a percent of its target.
+LEAST_BLOCKS = 128
 
 
 def cyclic_weights(names: list[str | None]) -> dict[str | None, float]:
@@ -49,10 +55,9 @@ def capped_targets(sizes: dict, weights: dict, most_repeats: float = MOST_REPEAT
     return targets
 
 
-def block_size(sizes: dict) -> int:
-    """Words to a block: small enough that whole blocks come within half a percent of any target."""
-    smallest = min((s for s in sizes.values() if s), default=1)
-    return int(2 ** np.clip(np.floor(np.log2(max(1, smallest / 128))), 0, 10))
+def block_size(size: int, block_words: int = BLOCK_WORDS) -> int:
+    """Words to a block of a source of ``size`` words: ``block_words``, fewer only if it is too small."""
+    return min(block_words, max(1, size // LEAST_BLOCKS))
 
 
 def permuted(index: np.ndarray, n: int, seed: int) -> np.ndarray:
@@ -81,14 +86,15 @@ def permuted(index: np.ndarray, n: int, seed: int) -> np.ndarray:
 def draw_slots(spark: SparkSession, sources: list[tuple], shards: int, seed: int) -> DataFrame:
     """(source_no, shard, turn, block) for every slot of the mix.
 
-    ``sources`` has (source_no, blocks, slots).  Each source's slots are dealt over the
-    shards by one multinomial draw, and filled in passes over its permuted blocks.
+    ``sources`` has (source_no, blocks, slots, in_a_row).  Each source's slots are dealt
+    over the shards by one multinomial draw, and filled in passes over its blocks:
+    permuted, or in a row from a drawn block on.
     """
-    schema = "source_no int, shard int, first long, slots long, blocks long"
+    schema = "source_no int, shard int, first long, slots long, blocks long, in_a_row boolean"
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for no, blocks, slots in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for no, blocks, slots, in_a_row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 counts = np.random.default_rng([seed, no]).multinomial(slots, np.full(shards, 1 / shards))
                 used = np.flatnonzero(counts)
                 yield pa.RecordBatch.from_arrays(
@@ -98,23 +104,28 @@ def draw_slots(spark: SparkSession, sources: list[tuple], shards: int, seed: int
                         pa.array((np.cumsum(counts) - counts)[used]),
                         pa.array(counts[used]),
                         pa.array(np.full(len(used), blocks)),
+                        pa.array(np.full(len(used), in_a_row)),
                     ],
-                    names=["source_no", "shard", "first", "slots", "blocks"],
+                    names=["source_no", "shard", "first", "slots", "blocks", "in_a_row"],
                 )
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for no, shard, first, slots, blocks in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for no, shard, first, slots, blocks, in_a_row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 slot = np.arange(first, first + slots)
-                turn, block = slot // blocks, np.empty(slots, np.int64)
-                for t in np.unique(turn):
-                    block[turn == t] = permuted(slot[turn == t] % blocks, blocks, seed + 1000 * int(t) + no)
+                turn = slot // blocks
+                if in_a_row:
+                    block = (slot + np.random.default_rng([seed, no, 1]).integers(blocks)) % blocks
+                else:
+                    block = np.empty(slots, np.int64)
+                    for t in np.unique(turn):
+                        block[turn == t] = permuted(slot[turn == t] % blocks, blocks, seed + 1000 * int(t) + no)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(slots, no, np.int32)), pa.array(np.full(slots, shard, np.int32)), pa.array(turn), pa.array(block)],
                     names=["source_no", "shard", "turn", "block"],
                 )
 
-    dealt = spark.createDataFrame(sources, "source_no int, blocks long, slots long").mapInArrow(deal, schema)
+    dealt = spark.createDataFrame(sources, "source_no int, blocks long, slots long, in_a_row boolean").mapInArrow(deal, schema)
     return dealt.repartition("source_no", "shard").mapInArrow(fill, "source_no int, shard int, turn long, block long")
 
 
@@ -141,7 +152,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
-    block_words: int | None = None,
+    block_words: int = BLOCK_WORDS,
     seed: int = 17,
 ) -> Mix:
     """Draw a mix as large as all documents whose sources come near their targets.
@@ -164,14 +175,14 @@ def mix_sources(
     )
     sizes = {r[0]: r[1] for r in sized.groupBy("_source").agg(F.sum("size")).collect()}
     targets = capped_targets(sizes, weights(list(sizes)))
-    block_words = block_words or block_size(sizes)
     table, plan = [], []
     for no, name in enumerate(sorted(sizes, key=lambda s: (s is None, s or ""))):
-        blocks = -(-sizes[name] // block_words)
+        own_words = block_size(sizes[name], block_words)
+        blocks = -(-sizes[name] // own_words)
         slots = round(blocks * targets[name] / sizes[name]) if blocks else 0
-        table.append((name, no, sizes[name], targets[name]))
+        table.append((name, no, sizes[name], targets[name], own_words))
         if slots:
-            plan.append((no, blocks, slots))
+            plan.append((no, blocks, slots, own_words < block_words))
     source_type = sized.schema["_source"].dataType
     columns = T.StructType(
         [
@@ -179,18 +190,20 @@ def mix_sources(
             T.StructField("source_no", T.IntegerType()),
             T.StructField("source_size", T.LongType()),
             T.StructField("target", T.DoubleType()),
+            T.StructField("block_words", T.LongType()),
         ]
     )
     sources = F.broadcast(spark.createDataFrame(table, columns))
     known = sized.join(sources, F.col("_source").eqNullSafe(F.col("_name")), "left").drop("_name")
     placed = running_start(known, ["source_no"], "size", ["_id", "size", "_row"], "first_word").where("size > 0")
-    last = F.floor((F.col("first_word") + F.col("size") - 1) / block_words).cast("long")
-    begin = F.greatest(F.col("block") * block_words, F.col("first_word"))
-    end = F.least((F.col("block") + 1) * block_words, F.col("first_word") + F.col("size"))
+    own_words = F.col("block_words")
+    last = F.floor((F.col("first_word") + F.col("size") - 1) / own_words).cast("long")
+    begin = F.greatest(F.col("block") * own_words, F.col("first_word"))
+    end = F.least((F.col("block") + 1) * own_words, F.col("first_word") + F.col("size"))
     parts = placed.withColumn(
-        "block", F.explode(F.sequence(F.floor(F.col("first_word") / block_words).cast("long"), last))
+        "block", F.explode(F.sequence(F.floor(F.col("first_word") / own_words).cast("long"), last))
     ).select("_row", "source_no", "block", (begin - F.col("first_word")).alias("from_word"), (end - begin).alias("words"))
-    shards = max(1, sum(s for _, _, s in plan) // SLOTS_PER_SHARD)
+    shards = max(1, sum(slots for _, _, slots, _ in plan) // SLOTS_PER_SHARD)
     return Mix(known, parts, draw_slots(spark, plan, shards, seed))
 
 

@@ -78,3 +78,20 @@ def test_mix_comes_near_its_targets_and_repeats_itself(docs):
     texts = mixing.mixed_texts(docs, mix)
     assert texts.columns == docs.columns
     assert abs(sum(len(r["text"].split()) for r in texts.collect()) - found.taken.sum()) <= 10
+
+
+def test_a_small_source_leaves_documents_whole(spark):
+    # Made-up documents of 20 numbered words; one source has only three of them.
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(20)), "small" if i < 3 else f"big{i % 2}") for i in range(1003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mixing.mix_sources(docs, lambda names: {name: 1.0 + (name == "big1") for name in names})
+    pieces = [r["text"] for r in mixing.mixed_texts(docs, mix).collect()]
+    whole = {text for _, text, _ in rows}
+    assert sum(piece not in whole for piece in pieces) <= 6  # at most where a source's draw begins and ends
+    found = mixing.taken_words(mix).toPandas()
+    for target, own in found.groupby("target"):
+        assert abs(own.taken.sum() - target) <= 0.01 * target + 1
+
+
+def test_blocks_keep_their_size_whatever_the_input():
+    assert [mixing.block_size(n) for n in (0, 100, 5_241, 131_072, 10**12)] == [1, 1, 40, 1024, 1024]
