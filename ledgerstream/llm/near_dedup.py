@@ -7,8 +7,10 @@ Two texts agree in a slot with exactly their weighted Jaccard similarity.  Since
 fill early, only points up to a short time are drawn, far fewer than slots times words.
 
 Bands of slots lead to candidates: the texts of a bucket gather around one leader, another
-in every band, and never form all pairs.  The bags around each leader are then compared
-exactly, and texts joined by links of at least the threshold form a class.
+in every band.  Those that the leader turns away, and those that it holds only loosely,
+gather among themselves by their signatures.  So each pair that shares a bucket and whose
+signatures are near comes into one group.  The bags of each group are then compared exactly,
+and texts joined by links of at least the threshold form a class.
 """
 
 from __future__ import annotations
@@ -31,6 +33,13 @@ BANDS, BAND_ROWS = 25, 5
 SLOTS = BANDS * BAND_ROWS
 #: Leaders below this estimate don't tie a bucket's texts together.
 LOOSE_ESTIMATE = 0.5
+#: Signatures of texts at the threshold agree at least this much, but for one pair in millions.
+NEAR_ESTIMATE = 0.6
+#: Whatever is near a text with this estimate or more is tied to the same leader, as
+#: signatures that differ in shares a and b of their slots differ from each other in a + b at most.
+CLOSE_ESTIMATE = LOOSE_ESTIMATE + 1 - NEAR_ESTIMATE
+#: Signatures of one bucket compared in one task; larger buckets are compared tile against tile.
+TILE_TEXTS = 4096
 #: Bytes of bags compared in one task; larger groups are compared tile against tile.
 TILE_BYTES = 8 << 20
 #: Bits of the filter that spares most other texts the way to the candidates: 16 MB at most.
@@ -182,8 +191,51 @@ def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SLOTS) for c in ("sa", "sb"))
-        alike = pa.array((a == b).mean(axis=1) >= LOOSE_ESTIMATE)
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(alike)
+        alike = pa.array((a == b).mean(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("a"), batch.column("b"), alike, batch.column("keys")], names=["a", "b", "alike", "keys"]
+        )
+
+
+def near_signatures(signatures: np.ndarray) -> np.ndarray:
+    """For each signature the first one of its group; near ones share a group, directly or through others."""
+    first = np.arange(len(signatures))
+    free = first.copy()
+    while len(free):
+        head, queue, free = free[0], [free[0]], free[1:]
+        while queue and len(free):
+            same = (signatures[free] == signatures[queue.pop()]).sum(axis=1, dtype=np.uint8)
+            near = same >= NEAR_ESTIMATE * SLOTS
+            first[free[near]] = head
+            queue += free[near].tolist()
+            free = free[~near]
+    return first
+
+
+def _gathered(table: pa.Table) -> pa.Table:
+    nodes = table.column("node").to_numpy()
+    signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, SLOTS)
+    first = near_signatures(signatures)
+    joined = first != np.arange(len(nodes))
+    return pa.table({"a": nodes[joined], "b": nodes[first[joined]]})
+
+
+def _ties_without_leader(judged: DataFrame, marks: DataFrame, work: Workspace) -> DataFrame:
+    """Ties (a, b) among the texts of a bucket that its leader turned away or holds loosely."""
+    left = judged.where(F.col("alike") < CLOSE_ESTIMATE).select(
+        F.col("a").alias("node"), F.explode("keys").alias("key"), (F.col("alike") < LOOSE_ESTIMATE).alias("away")
+    )
+    buckets = left.groupBy("key").agg(F.count("*").alias("texts"), F.max("away").alias("away"))
+    buckets = buckets.where("texts > 1 AND away").select("key", F.ceil(F.col("texts") / TILE_TEXTS).cast("int").alias("tiles"))
+    buckets = work.store(buckets, "left-buckets")
+    tile = F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")
+    dealt = (
+        left.join(buckets, "key")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select("key", F.least(tile, "other").alias("i"), F.greatest(tile, "other").alias("j"), "node")
+        .join(marks, "node")
+    )
+    return dealt.groupBy("key", "i", "j").applyInArrow(_gathered, "a long, b long")
 
 
 def _perhaps_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -240,10 +292,13 @@ def _classed(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> D
         F.min(F.struct(F.xxhash64("node", "band").alias("order"), "node")).alias("leader"), F.count("*").alias("texts")
     )
     leaders = work.store(leaders.where("texts > 1").select("band", "key", F.col("leader.node").alias("b")), "leaders")
-    ties = banded.join(leaders, ["band", "key"]).where("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    marks = texts.select(F.col("node"), F.col("signature"))
-    ties = ties.join(marks.toDF("a", "sa"), "a").join(marks.toDF("b", "sb"), "b")
-    ties = work.store(ties.mapInArrow(_estimates, "a long, b long"), "ties")
+    ties = banded.join(leaders, ["band", "key"]).where("node <> b")
+    ties = ties.groupBy(F.col("node").alias("a"), "b").agg(F.collect_list("key").alias("keys"))
+    marks = texts.select("node", "signature")
+    judged = ties.join(marks.toDF("a", "sa"), "a").join(marks.toDF("b", "sb"), "b")
+    judged = work.store(judged.mapInArrow(_estimates, "a long, b long, alike double, keys array<long>"), "judged")
+    held = judged.where(F.col("alike") >= LOOSE_ESTIMATE).select("a", "b")
+    ties = work.store(held.unionByName(_ties_without_leader(judged, marks, work)).distinct(), "ties")
     leading = ties.select(F.col("b").alias("a"), "b").distinct()
     members = ties.unionByName(leading).select(F.col("a").alias("node"), F.col("b").alias("leader"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import duckdb
@@ -43,6 +44,19 @@ def test_near_classes_join_what_is_alike(docs, rows):
     assert {(i, i) for i in others} <= found
 
 
+def test_near_copies_are_found_among_texts_of_the_same_passages(spark):
+    # Made-up texts, each of 14 out of 24 passages; the last ones have a near copy.
+    draw = random.Random(5)
+    passages = [words(1000 + i, 12, ENGLISH) for i in range(24)]
+    texts = [" ".join(passages[p] for p in sorted(draw.sample(range(24), 14))) for _ in range(6000)]
+    pairs = range(4500, 6000)
+    copies = [texts[i].rsplit(" ", 28)[0] + " with another end" for i in pairs]
+    assert min(_similarity(texts[i], copy) for i, copy in zip(pairs, copies, strict=True)) >= 0.8
+    docs = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in near_dedup.near_classes(docs).collect()}
+    assert [i for i in pairs if classes[i] != classes[i + 1500]] == []
+
+
 def test_signatures_estimate_weighted_similarity():
     texts = []
     for seed in range(200):
