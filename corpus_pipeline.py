@@ -16,7 +16,8 @@ from ledgerstream.llm.workspace import Workspace, read_documents
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language can't be told, learning from the labelled ones."""
-    return language_id.drop_unidentified(docs, language_id.learn_dictionaries(docs))
+    dictionaries, least_margin = language_id.learn_languages(docs)
+    return language_id.drop_unidentified(docs, dictionaries, least_margin=least_margin)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 For each language a zstandard raw-content dictionary holds excerpts of labelled texts.  A
 text is compressed with each dictionary in turn, and the one that makes it smallest names
-its language.  When two languages come out nearly equal, the text is rejected.
+its language.  When two languages come out nearly equal, the text is rejected.  How near
+that is, the labelled texts tell: each is compressed without its own part of the dictionary.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +24,8 @@ SAMPLE_TEXTS = 128
 EXCERPT_CHARS = 2000
 #: Texts are compressed in pieces, so that the dictionary counts all along a long text.
 PIECE_CHARS = 4096
-#: Bytes that the next language must need more for a text not to be rejected.
-LEAST_MARGIN = 1
+#: Texts of each language that the margin is learned from.
+MARGIN_TEXTS = 64
 LEVEL = 3
 UNKNOWN = "und"
 
@@ -35,15 +37,15 @@ def letters_only(text: str) -> str:
     return _NOT_LETTERS.sub(" ", text.lower()).strip()
 
 
-def learn_dictionaries(
+def sample_excerpts(
     labelled: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
     sample_texts: int = SAMPLE_TEXTS,
     excerpt_chars: int = EXCERPT_CHARS,
-) -> dict[str, bytes]:
-    """A dictionary for each language, from a hash sample of its labelled texts.
+) -> dict[str, list[bytes]]:
+    """Different excerpts for each language, from a hash sample of its labelled texts.
 
     At most ``sample_texts`` excerpts of ``excerpt_chars`` reach the driver for each
     language.  Rows without a text or language teach nothing.
@@ -66,7 +68,36 @@ def learn_dictionaries(
         excerpts = chosen[row["lang"]]
         if len(excerpts) < sample_texts:
             excerpts.append(letters_only(row["excerpt"]))
-    return {lang: " ".join(dict.fromkeys(e)).encode() for lang, e in sorted(chosen.items())}
+    return {lang: [e.encode() for e in dict.fromkeys(excerpts)] for lang, excerpts in sorted(chosen.items())}
+
+
+def learn_dictionaries(labelled: DataFrame, **options) -> dict[str, bytes]:
+    """A dictionary for each language; ``options`` are those of ``sample_excerpts``."""
+    return {lang: b" ".join(excerpts) for lang, excerpts in sample_excerpts(labelled, **options).items()}
+
+
+def learn_languages(labelled: DataFrame, **options) -> tuple[dict[str, bytes], float]:
+    """The dictionaries, and the margin below which a text is rejected."""
+    excerpts = sample_excerpts(labelled, **options)
+    return {lang: b" ".join(e) for lang, e in excerpts.items()}, learn_margin(excerpts)
+
+
+def learn_margin(excerpts: dict[str, list[bytes]]) -> float:
+    """Half the margin that 99 in 100 labelled texts reach in their own language.
+
+    The margin is a share of the compressed size.  Each text is left out of its language's
+    dictionary while it is compressed.  Texts taken for another language don't count.
+    """
+    packers = {lang: _compressor(b" ".join(e)) for lang, e in excerpts.items()}
+    margins = []
+    for lang, own in excerpts.items():
+        for i, text in enumerate(own[:MARGIN_TEXTS]):
+            others = [len(packer.compress(text)) for name, packer in packers.items() if name != lang]
+            if text and others and len(own) > 1:
+                size = len(_compressor(b" ".join(own[:i] + own[i + 1 :])).compress(text))
+                margins.append(min(others) / size - 1)
+    margins = [m for m in margins if m > 0]
+    return float(np.quantile(margins, 0.01)) / 2 if margins else 0.0
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -78,7 +109,7 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 class LanguageModel:
     """Tells languages apart by their dictionaries."""
 
-    def __init__(self, dictionaries: dict[str, bytes], least_margin: int = LEAST_MARGIN):
+    def __init__(self, dictionaries: dict[str, bytes], least_margin: float = 0.0):
         self.names = sorted(dictionaries)
         self.packers = [_compressor(dictionaries[name]) for name in self.names]
         self.least_margin = least_margin
@@ -93,7 +124,7 @@ class LanguageModel:
         best = min(sizes)
         following = sorted(sizes)[1] if len(sizes) > 1 else 2 * best
         more = following - best
-        return self.names[sizes.index(best)], 1 / (1 + 2.0 ** -min(more, 60)), more < self.least_margin
+        return self.names[sizes.index(best)], 1 / (1 + 2.0 ** -min(more, 60)), more <= self.least_margin * best
 
 
 def identify_language(
@@ -101,13 +132,14 @@ def identify_language(
     dictionaries: dict[str, bytes],
     id_col: str = "doc_id",
     text_col: str = "text",
-    least_margin: int = LEAST_MARGIN,
+    least_margin: float = 0.0,
 ) -> DataFrame:
     """One row per document: its language, a score from 0 to 1, and whether it is rejected.
 
     ``score`` rises from 0.5, when the two best languages tie (the first by name wins),
     towards 1.  A null text, or one without a letter, is ``und`` with score 0 and
-    rejected.  With one language learned, every text with a letter is of that language.
+    rejected, as is one whose next language needs at most the share ``least_margin`` more
+    bytes than the best.  With one language learned, every text with a letter is of that language.
     Columns besides the id and text are not read.
     """
 
@@ -127,7 +159,7 @@ def identify_language(
 
 
 def drop_unidentified(
-    docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text", least_margin: int = LEAST_MARGIN
+    docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "text", least_margin: float = 0.0
 ) -> DataFrame:
     """The documents whose language can be told, with all columns."""
 
@@ -143,5 +175,6 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = read_documents(spark, data_dir)
     out = held_out("doc_id", 5, 0)
-    found = identify_language(docs, learn_dictionaries(docs.where(~out)))
+    dictionaries, least_margin = learn_languages(docs.where(~out))
+    found = identify_language(docs, dictionaries, least_margin=least_margin)
     return found.select("doc_id", out.alias("held_out"), "lang_pred", "score", "rejected")

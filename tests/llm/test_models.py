@@ -53,6 +53,18 @@ def test_languages_are_told_apart():
     assert model.predict("123 ---") == ("und", 0.0, True)
 
 
+def test_texts_of_no_learned_language_are_rejected():
+    # Made-up languages, the third of which is not learned.
+    excerpts = {
+        lang: [language_id.letters_only(words(i, 20 + 5 * i, stems)).encode() for i in range(40)]
+        for lang, stems in (("en", ENGLISH), ("de", GERMAN))
+    }
+    model = language_id.LanguageModel({k: b" ".join(e) for k, e in excerpts.items()}, language_id.learn_margin(excerpts))
+    other = [model.predict(words(seed, 60, "quo vam lix zep wub joy fak"))[2] for seed in range(100, 140)]
+    known = [model.predict(words(seed, 10 + seed % 60, (ENGLISH, GERMAN)[seed % 2]))[2] for seed in range(100, 200)]
+    assert sum(other) >= 36 and sum(known) <= 1
+
+
 def test_language_rows(docs, no_docs):
     dictionaries = language_id.learn_dictionaries(docs)
     found = {r["doc_id"]: r for r in language_id.identify_language(docs, dictionaries).collect()}
