@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import codecs
 import hashlib
 import lzma
 import re
@@ -38,11 +39,13 @@ _ESCAPED = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)"
     r"|(?P<unicode>(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+)"
     r"|(?P<entity>(?:&#(?:[0-9]{1,7}|[xX][0-9A-Fa-f]{1,6});)+)"
-    r"|(?P<base64>[A-Za-z0-9+/_-]{16,}={0,2})"
+    r"|(?P<base64>[A-Za-z0-9+/_-]{16,}+(?:\r?\n[A-Za-z0-9+/_-]++(?=[=\s]|\Z))*+={0,2})"
 )
 _UNICODE_UNIT = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 _ENTITY_UNIT = re.compile(r"&#(?:([0-9]+)|[xX]([0-9A-Fa-f]+));")
 _BINARY = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f�]")
+LEAST_RUN = 16
+_PACKED = (b"\x1f\x8b", b"\x78", b"BZh", b"\xfd7zXZ\x00", b"\x28\xb5\x2f\xfd")
 #: Compressed data that would unpack to more bytes than this is left packed.
 MOST_UNPACKED = 64 << 20
 
@@ -90,23 +93,90 @@ def _printable(data: bytes) -> str | None:
     return None if not text or _BINARY.search(text) else text
 
 
+def _from_base64(run: str) -> str | None:
+    """The text that a run of base64 stands for, unpacked if compressed; None if it isn't text."""
+    plain = run.rstrip("=").translate({ord("-"): "+", ord("_"): "/", ord("\r"): None, ord("\n"): None})
+    if len(plain) % 4 == 1:
+        return None
+    data = base64.b64decode(plain + "=" * (-len(plain) % 4))
+    inner = unpacked(data)
+    return _printable(data if inner is None else inner)
+
+
+def _may_be_text(run: str) -> bool:
+    """Whether the first bytes of a base64 run begin a text or compressed data."""
+    head = run[:24].translate({ord("-"): "+", ord("_"): "/", ord("\r"): None, ord("\n"): None})
+    head = base64.b64decode(head.rstrip("=")[: len(head.rstrip("=")) // 4 * 4])
+    if head.startswith(_PACKED):
+        return True
+    try:
+        return not _BINARY.search(codecs.getincrementaldecoder("utf-8")().decode(head))
+    except UnicodeDecodeError:
+        return False
+
+
+def _line_parts(line: str, at: int) -> Iterator[tuple[int, int, str]]:
+    """What a line of base64 characters holds: all of it, or what follows one of its slashes."""
+    if (inner := _from_base64(line)) is not None:
+        yield at, at + len(line), inner
+        return
+    begin = 0
+    while (begin := line.find("/", begin) + 1) and len(line) - begin >= LEAST_RUN:
+        if not _may_be_text(line[begin:]):
+            continue
+        stop = line.find("/", begin)
+        for end in (len(line), stop):
+            if end - begin >= LEAST_RUN and (inner := _from_base64(line[begin:end])) is not None:
+                yield at + begin, at + end, inner
+                begin = end
+                break
+
+
+def _base64_parts(stretch: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, text) of what decodes in lines of base64 characters that follow each other.
+
+    Wrapped data has lines of one length after its first, and a last one that may be shorter.
+    """
+    lines = [m.span() for m in re.finditer(r"[^\r\n]+", stretch)]
+    sizes = [b - a for a, b in lines]
+    alike = list(range(len(lines)))  # the last line of the same length in a row with each
+    for k in range(len(lines) - 2, -1, -1):
+        if sizes[k] == sizes[k + 1]:
+            alike[k] = alike[k + 1]
+    i = 0
+    while i < len(lines):
+        last = alike[min(i + 1, len(lines) - 1)]
+        shorter = last + 1 < len(lines) and sizes[last + 1] < sizes[last]
+        start = lines[i][0]
+        ends = (last + 1, last) if shorter else (last, last - 1)
+        for end in ends if _may_be_text(stretch[start : start + 24]) else ():
+            if end > i and (inner := _from_base64(stretch[start : lines[end][1]])) is not None:
+                yield start, lines[end][1], inner
+                i = end + 1
+                break
+        else:
+            yield from _line_parts(stretch[start : lines[i][1]], start)
+            i += 1
+
+
+def _decodings(match: re.Match) -> list[tuple[int, int, str]]:
+    """(start, end, text) of the parts of an escaped stretch that stand for text."""
+    if match["base64"]:
+        return [(match.start() + a, match.start() + b, inner) for a, b, inner in _base64_parts(match[0])]
+    inner = _decoded(match)
+    return [] if inner is None else [(*match.span(), inner)]
+
+
 def _decoded(match: re.Match) -> str | None:
-    """What an escaped stretch stands for; None if it isn't text."""
+    """What escapes stand for; None if it isn't text."""
     stretch = match[0]
     if match["url"]:
         return _printable(bytes.fromhex(stretch.replace("%", "")))
     if match["unicode"]:
         units = b"".join(int(a or b, 16).to_bytes(2, "big") for a, b in _UNICODE_UNIT.findall(stretch))
         return units.decode("utf-16-be", "replace")
-    if match["entity"]:
-        codes = [int(a) if a else int(b, 16) for a, b in _ENTITY_UNIT.findall(stretch)]
-        return "".join(chr(c) for c in codes) if all(0 < c < 0xD800 or 0xDFFF < c < 0x110000 for c in codes) else None
-    plain = stretch.rstrip("=").translate({ord("-"): "+", ord("_"): "/"})
-    if len(plain) % 4 == 1:
-        return None
-    data = base64.b64decode(plain + "=" * (-len(plain) % 4))
-    inner = unpacked(data)
-    return _printable(data if inner is None else inner)
+    codes = [int(a) if a else int(b, 16) for a, b in _ENTITY_UNIT.findall(stretch)]
+    return "".join(chr(c) for c in codes) if all(0 < c < 0xD800 or 0xDFFF < c < 0x110000 for c in codes) else None
 
 
 class Layer:
@@ -123,13 +193,10 @@ class Layer:
     def unwrapped(self) -> Layer | None:
         """The layer with all its escaped stretches decoded once; None if there are none."""
         pieces, done = [], 0
-        for match in _ESCAPED.finditer(self.text):
-            inner = _decoded(match)
-            if inner is None:
-                continue
-            a, b = match.span()
+        found = ((*part, match["base64"]) for match in _ESCAPED.finditer(self.text) for part in _decodings(match))
+        for a, b, inner, in_base64 in found:
             pieces.append((self.text[done:a], self.start[done:a], self.end[done:a], self.decoded[done:a]))
-            if (b - a) % len(inner) == 0 and not match["base64"]:  # escapes of equal length, one a character
+            if (b - a) % len(inner) == 0 and not in_base64:  # escapes of equal length, one a character
                 each = (b - a) // len(inner)
                 start, end = self.start[a:b:each], self.end[a + each - 1 : b : each]
             else:
@@ -145,7 +212,7 @@ class Layer:
 
 def wrapped_secrets(text: str) -> list[Span]:
     """Secrets that show only when encoded stretches are decoded, at their place in the text."""
-    if not any(_decoded(m) is not None for m in _ESCAPED.finditer(text)):
+    if not any(_decodings(m) for m in _ESCAPED.finditer(text)):
         return []
     found, seen = set(), set()
     layer: Layer | None = Layer.of(text)
