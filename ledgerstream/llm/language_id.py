@@ -60,8 +60,11 @@ def sample_excerpts(
     wanted = F.lit(False)
     for lang, count in counts.items():
         wanted = wanted | ((F.col(lang_col) == lang) & (draw < 2 * sample_texts / count))
+    # A drawn place keeps headers that many texts share from filling the dictionary.
+    places = F.greatest(F.char_length(text_col) - excerpt_chars, F.lit(0)) + 1
+    place = (F.pmod(F.xxhash64(F.lit("place"), id_col, text_col), places) + 1).cast("int")
     ranked = labelled.where(wanted).select(
-        F.col(lang_col).alias("lang"), draw.alias("draw"), F.substring(text_col, 1, excerpt_chars).alias("excerpt")
+        F.col(lang_col).alias("lang"), draw.alias("draw"), F.substring(text_col, place, F.lit(excerpt_chars)).alias("excerpt")
     )
     chosen: dict[str, list[str]] = {lang: [] for lang in counts}
     for row in ranked.orderBy("draw", "excerpt").toLocalIterator():

@@ -65,6 +65,15 @@ def test_texts_of_no_learned_language_are_rejected():
     assert sum(other) >= 36 and sum(known) <= 1
 
 
+def test_excerpts_come_from_the_whole_text(spark):
+    # Made-up texts that all begin with the same long header.
+    header = "header " * 50
+    rows = [(i, header + words(i, 500, GERMAN), "de") for i in range(20)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    excerpts = language_id.sample_excerpts(labelled, excerpt_chars=300)["de"]
+    assert sum(b"header" not in e for e in excerpts) >= 12
+
+
 def test_language_rows(docs, no_docs):
     dictionaries = language_id.learn_dictionaries(docs)
     found = {r["doc_id"]: r for r in language_id.identify_language(docs, dictionaries).collect()}
