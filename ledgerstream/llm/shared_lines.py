@@ -75,7 +75,9 @@ def drop_shared_lines(
     )
 
     row = docs.select(F.struct("*").alias("_row"), *row_keys(id_col, text_col))
-    joined = row.join(drops, ["_key", "_hash"], "left")
+    # Sorted and merged at every size: the places grow with the documents, so a broadcast
+    # would suit small corpora only and give way to another plan without notice.
+    joined = row.join(drops.hint("merge"), ["_key", "_hash"], "left")
     text = F.coalesce(F.col(f"_row.{text_col}"), F.lit(""))
     n_lines = F.char_length(text) - F.char_length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     kept = F.when(F.col("_places").isNull(), text).otherwise(_without(text, F.col("_places")))
