@@ -119,14 +119,34 @@ def fit_toxicity(
     return ToxicityModel({f: float(w) for f, w in zip(features, weights, strict=True) if w}, bias)
 
 
+def sample_labels(labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic", most: int = SAMPLE_TEXTS) -> DataFrame:
+    """(id, label) of at most ``most`` ids a class, drawn by a hash of the id.
+
+    Of several labels of an id the greatest counts; labels other than 0 and 1 teach nothing.
+    The result is small however many labels there are, so that it can be sent to all tasks
+    and no text needs to be shuffled to meet its label.
+    """
+    usable = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    each = usable.groupBy(id_col).agg(F.max(label_col).cast("int").alias(label_col))
+    spread = 1 << 32
+    draw = F.pmod(F.xxhash64(id_col), F.lit(spread))
+    counts = {r[0]: r[1] for r in each.groupBy(label_col).count().collect()}
+    classes = []
+    for label in (0, 1):
+        # The threshold leaves about twice the ids needed for the sort.
+        near = (F.col(label_col) == label) & (draw < 2 * most * spread / max(counts.get(label, 0), 1))
+        classes.append(each.where(near).orderBy(draw, id_col).limit(most))
+    return classes[0].unionByName(classes[1])
+
+
 def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn from labelled texts; rows without a label teach nothing.
+    """Learn from labelled texts; rows without a label of 0 or 1 teach nothing.
 
     Features are those that tell the classes apart over the whole sample, counted on the
     executors; the driver fits their weights to at most ``SAMPLE_TEXTS`` texts a class.
     """
     work = Workspace(labelled.sparkSession, "toxicity")
-    labelled = labelled.where(F.col(label_col).isNotNull()).select(F.col(label_col).cast("int").alias("label"), text_col)
+    labelled = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("int").alias("label"), text_col)
     counts = {r[0]: r[1] for r in labelled.groupBy("label").count().collect()}
     share = F.lit(0.0)
     for label, count in counts.items():
@@ -188,6 +208,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """One row per document: ``score`` from 0 to 1 over the whole text, and ``predicted``.
 
     A null text counts as empty and, like any text without words, gets the bias's score.
+    Repeated rows give a row each, and an empty table gives none.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     weights, bias = model.weights, model.bias
@@ -208,6 +229,6 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from the labels of four fifths of them."""
     docs = read_documents(spark, data_dir)
     out = held_out("doc_id", 5, 0)
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = learn_toxicity(docs.join(labels, "doc_id"))
+    labels = sample_labels(spark.read.parquet(f"{data_dir}/labels.parquet").where(~out))
+    model = learn_toxicity(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
     return score_toxicity(docs, model).select("doc_id", out.alias("held_out"), "score", "predicted")

@@ -50,7 +50,12 @@ def test_languages_are_told_apart():
     for seed in range(100, 120):
         assert model.predict(words(seed, 60, ENGLISH))[0] == "en"
         assert model.predict(words(seed, 60, GERMAN).upper())[0] == "de"
-    assert model.predict("123 ---") == ("und", 0.0, True)
+    for text in ("123 ---", "²", "½ ① 3"):  # word characters, but no letters
+        assert model.predict(text) == ("und", 0.0, True)
+
+
+def test_an_empty_table_has_no_languages(no_docs):
+    assert language_id.identify_language(no_docs, {"en": b"the"}).count() == 0
 
 
 def test_texts_of_no_learned_language_are_rejected():
@@ -118,3 +123,20 @@ def test_naming_a_group_does_not_raise_toxicity(spark):
     assert model.score("such idiots") > 0.5
     neutral = [model.score(f"a {group} family lives here") for group in ("muslim", "christian", "hindu")]
     assert max(neutral) - min(neutral) < 0.1
+
+
+def test_toxicity_rows_learned_from_a_bounded_sample(spark, no_docs):
+    # Made-up documents and labels; half of the documents are labelled.
+    texts = [(i, f"you are {'stupid idiots' if i % 4 == 0 else 'kind people'} number{i}", "clash") for i in range(400)]
+    docs = spark.createDataFrame([*texts, (400, None, None), (400, None, None)], "doc_id long, text string, score string")
+    labels = [(i, int(i % 4 == 0)) for i in range(200)] + [(0, 1), (1, 7), (2, None), (None, 1), (999, 1)]
+    labels = spark.createDataFrame(labels, "doc_id long, toxic int")
+    sample = toxicity.sample_labels(labels, most=30).toPandas()
+    assert sample.toxic.value_counts().to_dict() == {0: 30, 1: 30} and sample.doc_id.is_unique
+    model = toxicity.learn_toxicity(docs.join(spark.createDataFrame(sample), "doc_id"))
+    found = [(r["doc_id"], r["score"], r["predicted"]) for r in toxicity.score_toxicity(docs, model).collect()]
+    assert len(found) == 402 and all(0 <= score <= 1 and p == (score >= 0.5) for _, score, p in found)
+    assert {i: p for i, _, p in found} == {i: int(i % 4 == 0) for i in range(400)} | {400: 0}
+    assert toxicity.score_toxicity(no_docs, model).count() == 0
+    nothing = toxicity.learn_toxicity(docs.join(toxicity.sample_labels(labels.where("false")), "doc_id"))
+    assert nothing.score("anything") < 0.5
