@@ -120,7 +120,8 @@ class LanguageModel:
     def predict(self, text: str) -> tuple[str, float, bool]:
         """The language, the score, and whether the text is rejected."""
         text = letters_only(text)
-        if not text or not self.names:
+        # Superscripts, fractions and circled numbers count as word characters, but not as letters.
+        if not self.names or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         pieces = [text[i : i + PIECE_CHARS].encode() for i in range(0, len(text), PIECE_CHARS)]
         sizes = [sum(len(p.compress(piece)) for piece in pieces) for p in self.packers]

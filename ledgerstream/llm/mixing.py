@@ -159,7 +159,8 @@ def mix_sources(
 
     ``weights`` maps the list of source names to a weight for each.  A null source is a
     source of its own; a null text has size 0; repeated rows count as often as they
-    occur.  The driver holds one row per source.  The same rows give the same mix.
+    occur.  The driver holds one row per source.  The same rows give the same mix, however
+    they are split into files; an empty table gives an empty one.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "mixing")
@@ -195,7 +196,7 @@ def mix_sources(
     )
     sources = F.broadcast(spark.createDataFrame(table, columns))
     known = sized.join(sources, F.col("_source").eqNullSafe(F.col("_name")), "left").drop("_name")
-    placed = running_start(known, ["source_no"], "size", ["_id", "size", "_row"], "first_word").where("size > 0")
+    placed = running_start(known, ["source_no"], "size", ["_id", "size", "_hash"], "first_word").where("size > 0")
     own_words = F.col("block_words")
     last = F.floor((F.col("first_word") + F.col("size") - 1) / own_words).cast("long")
     begin = F.greatest(F.col("block") * own_words, F.col("first_word"))

@@ -95,3 +95,12 @@ def test_a_small_source_leaves_documents_whole(spark):
 
 def test_blocks_keep_their_size_whatever_the_input():
     assert [mixing.block_size(n) for n in (0, 100, 5_241, 131_072, 10**12)] == [1, 1, 40, 1024, 1024]
+
+
+def test_a_mix_does_not_depend_on_how_the_rows_are_split(docs, no_docs):
+    mixes = [
+        mixing.taken_words(mixing.mix_sources(docs.repartition(parts, "n_chars"), block_words=16)) for parts in (1, 7)
+    ]
+    first, second = ([(r["doc_id"] or -1, r["size"], r["taken"]) for r in mix.collect()] for mix in mixes)
+    assert sorted(first) == sorted(second)
+    assert mixing.taken_words(mixing.mix_sources(no_docs)).count() == 0
