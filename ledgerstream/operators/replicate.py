@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstream.contracts import ACCOUNTS, CUSTOMERS, TableContract
-from ledgerstream.operators.changes import OK, classify_messages, decode_changes, latest_state
+from ledgerstream.operators.changes import CHANGE_OPS, OK, classify_messages, decode_changes, latest_state
 from ledgerstream.operators.sequence import next_value, previous_value
 
 
@@ -48,23 +48,17 @@ def replicate_customers(feed: DataFrame) -> DataFrame:
 
 
 def customer_history(feed: DataFrame) -> DataFrame:
-    """One row per distinct r/c/u change of a customer with its validity interval.
+    """One row per r/c/u change of a customer with its validity interval.
 
+    Of changes at one log position the delete counts, else the update, else the insert.
     valid_to is the commit time of the customer's next change by lsn (a delete
     included), found without gathering a customer's whole history in one task.
     """
     changes = table_changes(feed, CUSTOMERS).filter(F.col("customer_id").isNotNull())
-    distinct = changes.select(
-        "customer_id",
-        "op",
-        "lsn",
-        F.col("source_at").alias("valid_from"),
-        "email",
-        "first_name",
-        "last_name",
-        "city",
-        "country",
-    ).dropDuplicates(["customer_id", "op", "lsn"])
+    details = [F.col("source_at").alias("valid_from"), "email", "first_name", "last_name", "city", "country"]
+    rank = F.array_position(F.array(*[F.lit(op) for op in CHANGE_OPS]), F.col("op"))
+    counted = changes.groupBy("customer_id", "lsn").agg(F.max(F.struct(rank.alias("_rank"), "op", *details)).alias("_c"))
+    distinct = counted.select("customer_id", "lsn", "_c.*").drop("_rank")
     timed = next_value(distinct, "customer_id", "lsn", "valid_from", "valid_to")
     return timed.filter(F.col("op") != "d").select(
         "customer_id",

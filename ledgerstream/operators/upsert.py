@@ -1,129 +1,46 @@
-"""Keeping a keyed table current by merging batches of changes (upsert and delete).
+"""Keeping a table current: the latest change of every row, merged with each new batch.
 
-The table holds, per key, the winning change so far: its lsn, op and row image.  A
-delete stays as a marker, so an older change that arrives later cannot bring the row
-back, and a newer change can.  Live rows are the non-delete rows.
-
-Merge on read: a merge writes only its batch's winners as a delta, so its cost follows
-the batch, not the table (random keys would otherwise touch every part of the table).
-Reading reduces the base and the deltas with the same winner aggregate, which is
-associative and ignores repeats, so a delta read twice changes nothing.  Every
-``compact_every`` merges the deltas are folded into a new base and a new generation of
-deltas begins; a pointer file, written last, names the base and the generation, so a
-read lists at most ``compact_every`` deltas however long the table has lived.
-
-Each batch has an id.  A delta is overwritten when its batch is written again and a
-commit marker ends the batch, so a replayed batch (a restarted stream, a retried job)
-changes nothing.
+A merge unites the stored changes with the batch, keeps the latest of each key, and writes
+the result as a new table.  A delete stays as a row of its own, so that an older change that
+arrives later cannot bring its row back.  Merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ledgerstream.contracts import TableContract, row_schema
 from ledgerstream.operators.changes import latest_state
-from ledgerstream.sources import fs
-
-DEFAULT_COMPACT_EVERY = 32
-
-
-class KeyedChangeTable:
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        row_schema: StructType,
-        key: str,
-        compact_every: int = DEFAULT_COMPACT_EVERY,
-    ) -> None:
-        """``row_schema`` holds the key and payload columns of a live row."""
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.key = key
-        self.payload = [f.name for f in row_schema.fields if f.name != key]
-        self.compact_every = compact_every
-        self.schema = StructType(
-            [
-                row_schema[key],
-                StructField("lsn", LongType()),
-                StructField("op", StringType()),
-                *[f for f in row_schema.fields if f.name != key],
-            ]
-        )
-        self.base_path = f"{self.path}/base"
-        self.pointer_path = f"{self.path}/_pointer"
-
-    # -- layout ---------------------------------------------------------------------
-
-    def _pointer(self) -> dict:
-        if not fs.exists(self.spark, self.pointer_path):
-            return {"base": None, "generation": 0}
-        return json.loads(fs.read_text(self.spark, self.pointer_path))
-
-    def _generation_path(self, pointer: dict) -> str:
-        return f"{self.path}/generation={pointer['generation']}"
-
-    def _open_deltas(self, pointer: dict) -> list[str]:
-        """Committed batches of the current generation (at most ``compact_every``)."""
-        commits = f"{self._generation_path(pointer)}/_commits"
-        return sorted(p.rsplit("/", 1)[-1] for p, _ in fs.list_files(self.spark, commits))
+from ledgerstream.sources.versions import current_version, publish_version
 
-    def committed(self, batch_id: str) -> bool:
-        """True when the batch was merged in the current generation.  A batch merged
-        before the last compaction may be merged again: merging is idempotent."""
-        pointer = self._pointer()
-        return fs.exists(self.spark, f"{self._generation_path(pointer)}/_commits/{batch_id}")
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+def state_schema(contract: TableContract) -> StructType:
+    """The key, lsn and op of a change, and the row as it left it."""
+    key, *details = row_schema(contract).fields
+    return StructType([key, StructField("lsn", LongType()), StructField("op", StringType()), *details])
 
-    # -- reading --------------------------------------------------------------------
 
-    def state(self) -> DataFrame:
-        """Every key's winning change, delete markers included (key, lsn, op, payload)."""
-        pointer = self._pointer()
-        generation = self._generation_path(pointer)
-        deltas = [f"{generation}/deltas/{b}" for b in self._open_deltas(pointer)]
-        base = [pointer["base"]] if pointer["base"] else []
-        if not deltas:
-            return self._read(base)
-        return latest_state(self._read(base + deltas), [self.key], self.payload)
+def read_state(spark: SparkSession, path: str, contract: TableContract) -> DataFrame:
+    """The latest change of every key merged so far, deletes included."""
+    version = current_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], state_schema(contract))
+    return spark.read.schema(state_schema(contract)).parquet(f"{path}/{version}")
 
-    def live(self) -> DataFrame:
-        return self.state().filter(F.col("op") != "d").select(self.key, *self.payload)
 
-    # -- writing --------------------------------------------------------------------
+def live_rows(state: DataFrame, contract: TableContract) -> DataFrame:
+    return state.filter(F.col("op") != "d").select(*contract.column_names)
 
-    def merge(self, changes: DataFrame, batch_id: str | None = None) -> bool:
-        """Apply a batch of change rows (key, op, lsn, payload); False when skipped."""
-        batch_id = batch_id or uuid.uuid4().hex
-        pointer = self._pointer()
-        generation = self._generation_path(pointer)
-        if fs.exists(self.spark, f"{generation}/_commits/{batch_id}"):
-            return False
-        keyed = changes.filter(F.col(self.key).isNotNull())
-        winners = latest_state(keyed, [self.key], self.payload)
-        winners.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode(
-            "overwrite"
-        ).parquet(f"{generation}/deltas/{batch_id}")
-        fs.write_text(self.spark, f"{generation}/_commits/{batch_id}", "committed")
-        if len(self._open_deltas(pointer)) >= self.compact_every:
-            self.compact()
-        return True
 
-    def compact(self) -> None:
-        """Fold the open deltas into a new base and start a new generation of deltas."""
-        pointer = self._pointer()
-        if not self._open_deltas(pointer):
-            return
-        target = f"{self.base_path}/{uuid.uuid4().hex}"
-        self.state().write.mode("overwrite").parquet(target)
-        new_pointer = {"base": target, "generation": pointer["generation"] + 1}
-        fs.replace_text(self.spark, self.pointer_path, json.dumps(new_pointer))
+def merge_changes(changes: DataFrame, path: str, contract: TableContract, version: str | None = None) -> DataFrame:
+    """Merge a batch of changes into the table under ``path``; returns its new state."""
+    spark = changes.sparkSession
+    names = state_schema(contract).fieldNames()
+    both = read_state(spark, path, contract).unionByName(changes.filter(F.col(contract.key).isNotNull()).select(*names))
+    latest = latest_state(both, [contract.key], [n for n in names if n not in (contract.key, "lsn", "op")])
+    publish_version(latest.select(*names), path, version or f"version-{uuid.uuid4().hex}")
+    return read_state(spark, path, contract)

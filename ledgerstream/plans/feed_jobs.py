@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstream.contracts import ACCOUNTS, CUSTOMERS, TRANSACTIONS, row_schema
+from ledgerstream.contracts import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from ledgerstream.functions.timefmt import ntz_as_utc
 from ledgerstream.operators import feed as feed_ops
 from ledgerstream.operators import replicate as rep
@@ -14,7 +14,7 @@ from ledgerstream.operators.enrich import enriched_fact as _enriched_fact
 from ledgerstream.operators.enrich import load_lag
 from ledgerstream.operators.enrich import orphan_fact_transactions as _orphans
 from ledgerstream.operators.fact import bronze_documents, build_fact, fact_state, transaction_changes
-from ledgerstream.operators.upsert import KeyedChangeTable
+from ledgerstream.operators.upsert import live_rows, merge_changes
 from ledgerstream.plans import fact_reports
 from ledgerstream.session import new_run_dir
 from ledgerstream.sources.tables import read_table
@@ -85,9 +85,7 @@ def feed_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replicate(spark: SparkSession, data_dir: str, contract, replica_path: str | None) -> DataFrame:
     path = replica_path or f"{new_run_dir(spark, 'replica')}/{contract.name}"
-    store = KeyedChangeTable(spark, path, row_schema(contract), contract.key)
-    store.merge(rep.table_changes(_feed(spark, data_dir), contract))
-    return store.live().select(*contract.column_names)
+    return live_rows(merge_changes(rep.table_changes(_feed(spark, data_dir), contract), path, contract), contract)
 
 
 def replicate_accounts(spark: SparkSession, data_dir: str, replica_path: str | None = None) -> DataFrame:
@@ -322,7 +320,7 @@ def _image_sql(contract) -> list[str]:
     return items
 
 
-def _table_changes_sql(contract) -> str:
+def table_changes_sql(contract) -> str:
     """MESSAGES_SQL plus the CTE ``tc``: typed change rows of one table with a key."""
     image = ",\n    ".join(_image_sql(contract))
     return MESSAGES_SQL + f"""
@@ -340,7 +338,7 @@ def _table_changes_sql(contract) -> str:
 def _replica_sql(contract) -> str:
     payload = [c for c in contract.column_names if c != contract.key]
     order = ", ".join(f"{c} DESC NULLS LAST" for c in payload)
-    return _table_changes_sql(contract) + f"""
+    return table_changes_sql(contract) + f"""
 , ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY {contract.key} ORDER BY lsn DESC, (op <> 'r') DESC, op DESC, {order}) AS rn
@@ -354,10 +352,11 @@ REPLICATE_ACCOUNTS_SQL = _replica_sql(ACCOUNTS)
 
 REPLICATE_CUSTOMERS_SQL = _replica_sql(CUSTOMERS)
 
-CUSTOMER_HISTORY_SQL = _table_changes_sql(CUSTOMERS) + r"""
+CUSTOMER_HISTORY_SQL = table_changes_sql(CUSTOMERS) + r"""
 , d AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id, op, lsn ORDER BY "partition", "offset") AS rn FROM tc
+    SELECT *, row_number() OVER (
+      PARTITION BY customer_id, lsn ORDER BY array_position(['d', 'u', 'c', 'r'], op), "partition", "offset") AS rn FROM tc
   ) WHERE rn = 1
 ), v AS (
   SELECT *, FIRST_VALUE(source_at) OVER (
@@ -369,7 +368,7 @@ SELECT customer_id, lsn, source_at AS valid_from, valid_to, email, first_name, l
 FROM v WHERE op <> 'd'
 """
 
-ACCOUNT_BALANCE_CHANGES_SQL = _table_changes_sql(ACCOUNTS) + r"""
+ACCOUNT_BALANCE_CHANGES_SQL = table_changes_sql(ACCOUNTS) + r"""
 , d AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY account_id, op, lsn ORDER BY "partition", "offset") AS rn
@@ -406,7 +405,7 @@ GROUP BY topic, record_key
 """
 
 
-def _then(sql: str) -> str:
+def then(sql: str) -> str:
     """Continue a WITH list: the CTEs of ``sql`` without its leading WITH."""
     head, rest = sql.split("WITH", 1)
     assert not head.strip()
@@ -423,14 +422,14 @@ _WINNERS_SQL = r"""
 )
 """
 
-ORPHAN_FACT_TRANSACTIONS_SQL = fact_reports.FACT_SQL + _then(MESSAGES_SQL) + _WINNERS_SQL + r"""
+ORPHAN_FACT_TRANSACTIONS_SQL = fact_reports.FACT_SQL + then(MESSAGES_SQL) + _WINNERS_SQL + r"""
 SELECT f.transaction_id, f.account_id, f.amount,
        CASE WHEN w.op = 'd' THEN 'deleted' ELSE 'unknown' END AS reason
 FROM fact f LEFT JOIN w ON w.topic = 'banking_dev.public.accounts' AND w.record_key = f.account_id
 WHERE f.account_id IS NOT NULL AND (w.op IS NULL OR w.op = 'd')
 """
 
-FACT_LOAD_LAG_SQL = fact_reports.CHANGES_SQL + _then(MESSAGES_SQL) + _WINNERS_SQL + r"""
+FACT_LOAD_LAG_SQL = fact_reports.CHANGES_SQL + then(MESSAGES_SQL) + _WINNERS_SQL + r"""
 , b AS (
   SELECT transaction_id, op, lsn FROM (
     SELECT *, row_number() OVER (
@@ -473,7 +472,7 @@ def _live_sql(contract, name: str) -> str:
 
 ENRICHED_FACT_SQL = (
     fact_reports.FACT_SQL
-    + _then(MESSAGES_SQL)
+    + then(MESSAGES_SQL)
     + _live_sql(ACCOUNTS, "acc")
     + _live_sql(CUSTOMERS, "cust")
     + r"""

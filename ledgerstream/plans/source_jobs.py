@@ -25,14 +25,14 @@ def _now() -> datetime:
     return datetime.now(timezone.utc).replace(microsecond=0)
 
 
-def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def store_validated(spark: SparkSession, tagged: DataFrame, contract, out_dir: str) -> DataFrame:
     """Write valid rows to the table and invalid rows to quarantine; return all rows."""
-    tagged = _materialise(spark, tagged, f"{out_dir}/validated")
+    tagged = materialise(spark, tagged, f"{out_dir}/validated")
     money = {c.name: f"{c.name}_value" for c in contract.columns if c.name + "_value" in tagged.columns}
     columns = [F.col(money[c]).alias(c) if c in money else F.col(c) for c in contract.column_names]
     tagged.filter("valid").select(*columns).write.mode("append").parquet(f"{out_dir}/tables/{contract.name}")
@@ -48,7 +48,7 @@ def _validated(spark: SparkSession, data_dir: str, contract, out_dir: str | None
         parent_key = {"customers": "customer_id", "accounts": "account_id"}[parent_table]
         parent = read_table(spark, data_dir, parent_table).select(parent_key)
     out = out_dir or new_run_dir(spark, f"validate-{contract.name}")
-    tagged = _unlike_stored(spark, integrity.validate(rows, contract, parent), contract, f"{out}/tables/{contract.name}")
+    tagged = unlike_stored(spark, integrity.validate(rows, contract, parent), contract, f"{out}/tables/{contract.name}")
     return store_validated(spark, tagged, contract, out)
 
 
@@ -98,7 +98,7 @@ def apply_account_defaults(spark: SparkSession, data_dir: str, now: datetime | N
         "account_id", "customer_id", "account_number", "account_type"
     )
     filled = integrity.apply_account_defaults(inserts, now or _now(), flag="_assigned")
-    keyed = _materialise(spark, filled, f"{new_run_dir(spark, 'account-defaults')}/rows")
+    keyed = materialise(spark, filled, f"{new_run_dir(spark, 'account-defaults')}/rows")
     if integrity.colliding_keys(keyed, "account_id", "_assigned").limit(1).count():
         raise RuntimeError("random key collision; rerun the assignment")
     return keyed.drop("_assigned")
@@ -108,7 +108,7 @@ def assign_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """New UUIDs for customer rows without a key, materialised once and checked unique."""
     rows = read_table(spark, data_dir, CUSTOMERS.name)
     out = new_run_dir(spark, "assign-keys")
-    keyed = _materialise(spark, integrity.assign_keys(rows, "customer_id"), f"{out}/rows")
+    keyed = materialise(spark, integrity.assign_keys(rows, "customer_id"), f"{out}/rows")
     clashes = integrity.colliding_keys(keyed, "customer_id", "assigned")
     if clashes.limit(1).count():
         raise RuntimeError("random key collision; rerun the assignment")
@@ -121,19 +121,19 @@ def append_returning_keys(
     """Key, validate and append new customers; return (customer_id, email) as stored."""
     out = table_dir or new_run_dir(spark, "append-customers")
     rows = read_table(spark, data_dir, CUSTOMERS.name)
-    keyed = _materialise(
+    keyed = materialise(
         spark, integrity.assign_keys(rows, "customer_id", flag=None), f"{out}/keyed"
     )
     table_path = f"{out}/tables/customers"
-    tagged = _unlike_stored(spark, integrity.validate(keyed, CUSTOMERS), CUSTOMERS, table_path)
-    tagged = _materialise(spark, tagged, f"{out}/validated")
+    tagged = unlike_stored(spark, integrity.validate(keyed, CUSTOMERS), CUSTOMERS, table_path)
+    tagged = materialise(spark, tagged, f"{out}/validated")
     tagged.filter(~F.col("valid")).write.mode("append").parquet(f"{out}/quarantine/customers")
     appended = tagged.filter("valid").select(*CUSTOMERS.column_names)
     appended.write.mode("append").parquet(table_path)
     return appended.select("customer_id", "email")
 
 
-def _unlike_stored(spark: SparkSession, tagged: DataFrame, contract, table_path: str) -> DataFrame:
+def unlike_stored(spark: SparkSession, tagged: DataFrame, contract, table_path: str) -> DataFrame:
     """Flag new rows that repeat a unique value of the rows already in the table."""
     if not fs.exists(spark, table_path):
         return tagged
@@ -168,13 +168,18 @@ def flatten_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.flatten_addresses(read_table(spark, data_dir, CUSTOMERS.name))
 
 
+def deleted_customers(feed: DataFrame) -> DataFrame:
+    """The customers whose latest change in the feed is a delete."""
+    latest = current_change_index(feed.filter(F.col("topic") == CUSTOMERS.topic))
+    return latest.filter(F.col("op") == "d").select(F.col("record_key").alias("customer_id"))
+
+
 def cascade_customer_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove deleted customers (per the feed), their accounts and those accounts'
     transactions; rewrite the three tables and list the removed rows."""
     out = out_dir or new_run_dir(spark, "cascade")
-    feed = read_table(spark, data_dir, "change_feed").filter(F.col("topic") == CUSTOMERS.topic)
-    deleted = current_change_index(feed).filter(F.col("op") == "d").select(F.col("record_key").alias("customer_id"))
-    deleted = _materialise(spark, deleted, f"{out}/deleted_customers")
+    deleted = deleted_customers(read_table(spark, data_dir, "change_feed"))
+    deleted = materialise(spark, deleted, f"{out}/deleted_customers")
     customers = read_table(spark, data_dir, CUSTOMERS.name)
     accounts = read_table(spark, data_dir, ACCOUNTS.name)
     transactions = read_table(spark, data_dir, TRANSACTIONS.name)
@@ -186,7 +191,7 @@ def cascade_customer_deletes(spark: SparkSession, data_dir: str, out_dir: str |
             gone_t.select(F.lit("acc_transactions").alias("table_name"), F.col("transaction_id").alias("row_key"))
         )
     )
-    removed = _materialise(spark, removed, f"{out}/removed")
+    removed = materialise(spark, removed, f"{out}/removed")
     gone_account_ids = gone_a.select("account_id").filter(F.col("account_id").isNotNull())
     integrity.without(customers, deleted, "customer_id").write.mode("overwrite").parquet(
         f"{out}/tables/customers"

@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs(spark, path)
     fs.mkdirs(p)
@@ -88,28 +93,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, _jvm_handles(spark)[1](dst)))
 
 
-def rename_many(spark: SparkSession, pairs: list[tuple[str, str]], threads: int = 16) -> None:
-    """Rename several files on one file system, resolving it once.
-
-    Renames are independent, I/O-bound calls (slow on object stores), so a few run at
-    a time; a rename that fails raises.
-    """
-    if not pairs:
-        return
-    from concurrent.futures import ThreadPoolExecutor
-
-    fs, _, _ = _fs(spark, pairs[0][0])
-    path_class = _jvm_handles(spark)[1]
-
-    def move(pair: tuple[str, str]) -> None:
-        src, dst = pair
-        if not fs.rename(path_class(src), path_class(dst)):
-            raise OSError(f"could not rename {src} to {dst}")
-
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(pairs)))) as pool:
-        list(pool.map(move, pairs))
-
-
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a path this library created in the same run."""
     fs, p, _ = _fs(spark, path)

@@ -18,15 +18,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def reset_tables(spark: SparkSession, root: str) -> dict[str, str]:
-    """Recreate the three source tables empty under ``root``, parents first, with the
-    contracts' stored schemas; returns the table paths by name."""
-    paths = {}
+def recreate_tables(spark: SparkSession, database: str) -> None:
+    """Drop the three source tables of a database with their rows, and create them typed
+    and empty, parents first."""
+    for contract in (TRANSACTIONS, ACCOUNTS, CUSTOMERS):
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{contract.name}`")
     for contract in (CUSTOMERS, ACCOUNTS, TRANSACTIONS):
-        path = f"{root.rstrip('/')}/{contract.name}"
-        spark.createDataFrame([], row_schema(contract)).write.mode("overwrite").parquet(path)
-        paths[contract.name] = path
-    return paths
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in row_schema(contract))
+        spark.sql(f"CREATE TABLE `{database}`.`{contract.name}` ({columns}) USING parquet")
 
 
 def read_jdbc_table(

@@ -6,10 +6,11 @@ identities, quarantines values that are not valid UTF-8 or not one whole JSON do
 ``max_records`` lines per file.  Files are then named
 ``transactions/batch_<UTC flush time yyyyMMdd_HHmmss>_<epoch><index>.json.gz``.
 
-Exactly once: a batch first stages its files and a manifest holding its flush time;
-files are renamed into place from the stage; a commit marker ends the batch.  A
-replayed batch finishes from its stage or, once committed, does nothing.  Together with
-the streaming checkpoint (read position) a restart neither loses nor repeats a message.
+Exactly once: the flush time is noted before any file is written, and which lines a task
+gets, their order and the file names follow from the batch alone.  So a task that is tried
+again, or a batch that is replayed, finds or makes the same files.  Together with the
+streaming checkpoint (read position) a restart neither loses nor repeats a message.  Tasks
+write their files themselves; the driver handles none.
 
 Triggers: ``processing_time='10 seconds'`` flushes partial batches on a timer; ``None``
 runs until nothing is pending (available-now) and stops, landing what is pending.
@@ -17,11 +18,14 @@ runs until nothing is pending (available-now) and stops, landing what is pending
 
 from __future__ import annotations
 
-import posixpath
-import re
+import gzip
+import uuid
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
+import pyarrow as pa
+import pyarrow.fs
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +38,8 @@ FLUSH_INTERVAL = "10 seconds"
 # UTC flush time in landed file names: yyyyMMdd_HHmmss.
 FLUSH_TIME_FORMAT = "%Y%m%d_%H%M%S"
 LANDING_FOLDER = "transactions"
-# A part file written by Spark: task partition number and file counter within the task.
-_PART_NAME = re.compile(r"^part-(\d+)-.*-c(\d+)\.")
+# Lines that one task lands.
+TASK_RECORDS = 5000
 
 
 def with_lines(messages: DataFrame) -> DataFrame:
@@ -51,6 +55,45 @@ def with_lines(messages: DataFrame) -> DataFrame:
     return messages.withColumn("line", F.when(ok, one_line))
 
 
+def file_writer(folder: str, prefix: str, max_records: int):
+    """A function for mapInArrow that writes the lines of its task as gzip files.
+
+    Names end with the number of the task and of the file in it.  A file shows up under its
+    name only when it is whole.  Returns a row for each file: file_path and records.
+    """
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if "://" in folder:
+            store, root = pyarrow.fs.FileSystem.from_uri(folder)
+        else:
+            store, root = pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
+        task = TaskContext.get().partitionId()
+        held: list[str] = []
+        made: list[tuple[str, int]] = []
+
+        def flush(lines: list[str]) -> None:
+            name = f"{prefix}{task:08d}{len(made):08d}.json.gz"
+            if store.get_file_info(f"{root}/{name}").type == pyarrow.fs.FileType.NotFound:
+                aside = f"{root}/_{uuid.uuid4().hex}"
+                with store.open_output_stream(aside, compression=None) as out:
+                    out.write(gzip.compress("".join(f"{line}\n" for line in lines).encode(), mtime=0))
+                store.move(aside, f"{root}/{name}")
+            made.append((f"{LANDING_FOLDER}/{name}", len(lines)))
+
+        for batch in batches:
+            held += batch.column("line").to_pylist()
+            while len(held) >= max_records:
+                flush(held[:max_records])
+                del held[:max_records]
+        if held:
+            flush(held)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([name for name, _ in made], pa.string()), pa.array([n for _, n in made], pa.int64())],
+            ["file_path", "records"],
+        )
+
+    return write
+
+
 class LandingWriter:
     """foreachBatch function writing one micro-batch of messages to the stage."""
 
@@ -68,56 +111,36 @@ class LandingWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        commit = f"{self.work_dir}/_commits/{epoch_id}"
-        if fs.exists(spark, commit):
+        report = f"{self.work_dir}/landed/epoch={epoch_id}"
+        if fs.exists(spark, f"{report}/_SUCCESS"):
             return
-        staged = f"{self.work_dir}/_staging/{epoch_id}"
-        manifest = f"{staged}/_flush_time"
-        made_here = not fs.exists(spark, f"{staged}/files/_SUCCESS")
-        if made_here:
-            self._stage(spark, batch, staged, epoch_id)
-        if fs.exists(spark, manifest):
-            flushed = fs.read_text(spark, manifest).strip()
-            self._publish(spark, f"{staged}/files", flushed, epoch_id)
-        fs.write_text(spark, commit, "committed")
-        if made_here:
-            fs.delete(spark, staged)
-
-    def _stage(self, spark: SparkSession, batch: DataFrame, staged: str, epoch_id: int) -> None:
-        # Cached for its three uses; a lost block is recomputed from the source batch.
+        # Cached for its uses; a lost block is recomputed from the source batch.
         kept = with_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected = kept.filter(F.col("line").isNull())
-            if rejected.limit(1).count():
+            if not rejected.isEmpty():
                 rejected.select(
                     "topic", "partition", "offset", "value", F.lit(epoch_id).alias("epoch")
                 ).write.mode("overwrite").parquet(f"{self.work_dir}/quarantine/epoch={epoch_id}")
-            lines = kept.filter(F.col("line").isNotNull()).select(F.col("line").alias("value"))
-            if lines.limit(1).count() == 0:
-                return
-            flushed = datetime.now(timezone.utc).strftime(self.flush_time_format)
-            fs.write_text(spark, f"{staged}/_flush_time", flushed)
-            (
-                lines.write.mode("overwrite")
-                .option("compression", "gzip")
-                .option("maxRecordsPerFile", self.max_records)
-                .text(f"{staged}/files")
-            )
+            lines = kept.filter(F.col("line").isNotNull()).select("topic", "partition", "offset", "line")
+            count = lines.count()
+            if count:
+                self._land(lines, count, epoch_id, report)
         finally:
             kept.unpersist()
 
-    def _publish(self, spark: SparkSession, files_dir: str, flushed: str, epoch_id: int) -> None:
-        target_dir = f"{self.stage_dir}/{LANDING_FOLDER}"
-        fs.mkdirs(spark, target_dir)
-        pairs = []
-        for src, _ in fs.list_files(spark, files_dir):
-            m = _PART_NAME.match(posixpath.basename(src))
-            if not m:
-                continue
-            # Suffix digits: epoch, task partition and file counter; stable on replay.
-            suffix = f"{epoch_id}{int(m.group(1)):08d}{int(m.group(2)):08d}"
-            pairs.append((src, f"{target_dir}/batch_{flushed}_{suffix}.json.gz"))
-        fs.rename_many(spark, pairs)
+    def _land(self, lines: DataFrame, count: int, epoch_id: int, report: str) -> None:
+        spark = lines.sparkSession
+        noted = f"{self.work_dir}/_flush_times/{epoch_id}"
+        if not fs.exists(spark, noted):
+            fs.replace_text(spark, noted, datetime.now(timezone.utc).strftime(self.flush_time_format))
+        folder = f"{self.stage_dir}/{LANDING_FOLDER}"
+        fs.mkdirs(spark, folder)
+        write = file_writer(folder, f"batch_{fs.read_text(spark, noted).strip()}_{epoch_id}", self.max_records)
+        # Tasks and their order follow from the batch, so that trying again makes the same files.
+        identity = ["topic", "partition", "offset"]
+        dealt = lines.repartition(1 + count // TASK_RECORDS, *identity).sortWithinPartitions(*identity, "line")
+        dealt.select("line").mapInArrow(write, "file_path string, records long").write.mode("overwrite").parquet(report)
 
 
 def land_stream(
@@ -131,7 +154,7 @@ def land_stream(
 ):
     """Start landing a streaming feed; returns the StreamingQuery.
 
-    ``work_dir`` holds the checkpoint, staging, commit markers and quarantine.  Pass
+    ``work_dir`` holds the checkpoint, flush times, lists of landed files and quarantine.  Pass
     ``processing_time=None`` to land everything pending and stop.  With
     ``dedupe_identities`` a message identity seen in an earlier micro-batch is dropped
     (exact, kept in the state store); a Kafka source never repeats an offset within one

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
@@ -104,33 +105,20 @@ def test_bronze_load_rerun_adds_nothing(spark, folder, scratch_dir):
     assert again.count() == 0 and read_bronze(spark, f"{target}/bronze").count() == n
 
 
-def test_bronze_load_that_broke_off_is_not_repeated(spark, folder, scratch_dir, monkeypatch):
-    from ledgerstream.sources import bronze
-
+@pytest.mark.parametrize("broken", ["bronze", "quarantine", "reports", "load_history"])
+def test_bronze_load_that_broke_off_is_not_repeated(spark, folder, scratch_dir, broken):
     lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
     history = spark.read.parquet(f"{folder}/load_history.parquet")
     now = datetime(2026, 2, 1, 12, 0, 0)
-    target = f"{scratch_dir}/broken"
-
-    def fail(_):
-        raise RuntimeError("lost after the append to bronze")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(bronze, "load_report", fail)
-        with pytest.raises(RuntimeError):
-            load_new_files(spark, lines, history, target, now)
-    n = read_bronze(spark, f"{target}/bronze").count()
+    tables = ["bronze", "quarantine", "reports", "load_history"]
+    target, whole = f"{scratch_dir}/broken", f"{scratch_dir}/whole"
+    load_new_files(spark, lines, history, whole, now)
     load_new_files(spark, lines, history, target, now)
-    assert n > 0 and read_bronze(spark, f"{target}/bronze").count() == n
-    assert spark.read.parquet(f"{target}/load_history").count() > 0
-
-
-def test_reset_tables_creates_empty_typed_tables(spark, scratch_dir):
-    from ledgerstream.contracts import TABLES, row_schema
-    from ledgerstream.sources.tables import reset_tables
-
-    paths = reset_tables(spark, scratch_dir)
-    assert list(paths) == ["customers", "accounts", "acc_transactions"]
-    for name, path in paths.items():
-        df = spark.read.parquet(path)
-        assert df.count() == 0 and df.schema == row_schema(TABLES[name])
+    # As after a crash before one of the tables was written: it and those after it are missing.
+    for table in tables[tables.index(broken) :]:
+        os.rename(f"{target}/{table}/load=1", f"{scratch_dir}/lost-{table}")
+    for _ in range(2):
+        load_new_files(spark, lines, history, target, now)
+    for table in tables:
+        counts = [spark.read.parquet(f"{path}/{table}").count() for path in (target, whole)]
+        assert counts[0] == counts[1] and (counts[0] or table == "quarantine"), table

@@ -11,14 +11,16 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as bf
 from ledgerstream.contracts import TRANSACTIONS
 from ledgerstream.operators import analytics
+from ledgerstream.operators.upsert import merge_changes, read_state
 from ledgerstream.plans import fact_reports, stream_jobs
 from ledgerstream.streaming import fact_stream
 from ledgerstream.streaming.bronze_load import load_stage_stream, read_loaded
-from ledgerstream.streaming.landing import land_stream, read_landed
+from ledgerstream.streaming.landing import LandingWriter, land_stream, read_landed
 
 NAME = re.compile(r"^transactions/batch_[0-9]{8}_[0-9]{6}_[0-9]+\.json\.gz$")
 
@@ -105,17 +107,17 @@ def test_stream_bronze_load_each_file_once(spark, odd, scratch_dir):
 def test_streamed_fact_and_aggregates_match_batch(spark, odd, scratch_dir, parts):
     bronze_dir = f"{scratch_dir}/bronze"
     _split(f"{odd}/bronze_rows.parquet", bronze_dir, parts, "part")
-    table = fact_stream.fact_table(spark, f"{scratch_dir}/fact", compact_every=2)
-    upsert = fact_stream.FactUpsert(table, fact_stream.bronze_changes)
+    path = f"{scratch_dir}/fact"
+    upsert = fact_stream.FactUpsert(path, fact_stream.bronze_changes)
     fact_stream.start_upsert(
         _stream(spark, bronze_dir, f"{odd}/bronze_rows.parquet", max_files=2), upsert, f"{scratch_dir}/cp"
     ).awaitTermination()
     batch_fact = fact_reports.load_fact(spark, odd)
-    assert sorted(map(tuple, fact_stream.live_fact(table).collect())) == sorted(map(tuple, batch_fact.collect()))
+    assert sorted(map(tuple, fact_stream.live_fact(spark, path).collect())) == sorted(map(tuple, batch_fact.collect()))
     # A replayed micro-batch changes nothing.
-    before = sorted(map(tuple, table.state().collect()))
+    before = Counter(map(tuple, read_state(spark, path, TRANSACTIONS).collect()))
     upsert(spark.read.parquet(bronze_dir).limit(50), 0)
-    assert sorted(map(tuple, table.state().collect())) == before
+    assert Counter(map(tuple, read_state(spark, path, TRANSACTIONS).collect())) == before
 
     aggregates = fact_stream.FactAggregates(spark, f"{scratch_dir}/agg")
     changes = fact_stream.bronze_changes(_stream(spark, bronze_dir, f"{odd}/bronze_rows.parquet", max_files=2))
@@ -134,18 +136,18 @@ def test_streamed_fact_and_aggregates_match_batch(spark, odd, scratch_dir, parts
 def test_late_changes_never_overwrite_newer(spark, scratch_dir):
     from test_fact import _doc
 
-    table = fact_stream.fact_table(spark, f"{scratch_dir}/fact", compact_every=3)
+    path = f"{scratch_dir}/fact"
     batches = [
         [_doc("k1", "d", 31)],  # delete arrives before its insert
         [_doc("k1", "c", 30), _doc("k2", "u", 21, amount="AMNR")],
         [_doc("k2", "c", 20), _doc("k3", "c", 40)],
         [_doc("k3", "d", 41), _doc("k3", "c", 42, amount="AA==")],
     ]
-    for i, docs in enumerate(batches):
+    for docs in batches:
         df = spark.createDataFrame([(d,) for d in docs], "raw_json string")
-        table.merge(fact_stream.bronze_changes(df), batch_id=f"b{i}")
-        table.merge(fact_stream.bronze_changes(df), batch_id=f"b{i}")
-    live = {r.transaction_id: (r.description, r.amount) for r in fact_stream.live_fact(table).collect()}
+        for _ in range(2):  # a batch merged again changes nothing
+            merge_changes(fact_stream.bronze_changes(df), path, TRANSACTIONS)
+    live = {r.transaction_id: (r.description, r.amount) for r in fact_stream.live_fact(spark, path).collect()}
     assert live == {"k2": ("u@21", bf.decode_cents("AMNR")), "k3": ("c@42", bf.decode_cents("AA=="))}
 
 
@@ -177,17 +179,15 @@ def test_merge_into_fact_equals_rebuild(spark, request, folder):
         assert got == want, cutoff
 
 
-def test_keyed_table_reads_stay_bounded(spark, scratch_dir):
+def test_old_versions_of_a_streamed_fact_go(spark, scratch_dir):
     from test_fact import _doc
 
-    table = fact_stream.fact_table(spark, f"{scratch_dir}/fact", compact_every=3)
+    upsert = fact_stream.FactUpsert(f"{scratch_dir}/fact", fact_stream.bronze_changes)
     for i in range(10):
         # Batch i updates key k<i % 4> at lsn 100 + i (made-up keys for the test).
-        df = spark.createDataFrame([(_doc(f"k{i % 4}", "u", 100 + i),)], "raw_json string")
-        table.merge(fact_stream.bronze_changes(df), batch_id=f"b{i}")
-    pointer = table._pointer()
-    assert pointer["generation"] == 3 and len(table._open_deltas(pointer)) == 1
-    live = {r.transaction_id: r.description for r in fact_stream.live_fact(table).collect()}
+        upsert(spark.createDataFrame([(_doc(f"k{i % 4}", "u", 100 + i),)], "raw_json string"), i)
+    assert {n for n in os.listdir(f"{scratch_dir}/fact") if not n.startswith((".", "_"))} == {"batch-8", "batch-9"}
+    live = {r.transaction_id: r.description for r in fact_stream.live_fact(spark, f"{scratch_dir}/fact").collect()}
     assert live == {"k0": "u@108", "k1": "u@109", "k2": "u@106", "k3": "u@107"}
 
 
@@ -234,3 +234,105 @@ def test_landed_lines_load_once(spark, request, scratch_dir, folder):
 def test_jobs_resume_where_they_stopped(spark, odd, scratch_dir, job):
     first = Counter(map(tuple, job(spark, odd, f"{scratch_dir}/run").collect()))
     assert first and Counter(map(tuple, job(spark, odd, f"{scratch_dir}/run").collect())) == first
+
+
+def _landed_files(stage):
+    names = sorted(os.listdir(f"{stage}/transactions"))
+    return {n: gzip.open(f"{stage}/transactions/{n}").read() for n in names if not n.startswith((".", "_"))}
+
+
+def test_landing_a_batch_again_makes_the_same_files(spark, odd, scratch_dir):
+    feed = spark.read.parquet(f"{odd}/change_feed.parquet").filter(
+        (F.col("topic") == TRANSACTIONS.topic) & F.col("value").isNotNull()
+    )
+    stage, work = f"{scratch_dir}/stage", f"{scratch_dir}/work"
+    LandingWriter(stage, work)(feed.repartition(3), 7)
+    first = _landed_files(stage)
+    assert first and all(1 <= text.count(b"\n") <= 20 for text in first.values())
+    # As after a crash before the batch ended, with some of its files not written yet.
+    os.rename(f"{work}/landed/epoch=7", f"{scratch_dir}/unfinished")
+    for name in list(first)[::3]:
+        os.rename(f"{stage}/transactions/{name}", f"{scratch_dir}/{name}")
+    LandingWriter(stage, work)(feed.repartition(5), 7)
+    assert _landed_files(stage) == first
+
+
+PARTED = [
+    stream_jobs.stream_feed_to_fact,
+    stream_jobs.streaming_fact_upsert,
+    stream_jobs.streaming_hourly_volume,
+    stream_jobs.streaming_kpis,
+    stream_jobs.high_value_alerts,
+    stream_jobs.feed_to_hourly_volume,
+    stream_jobs.streaming_bronze_load,
+]
+
+
+@pytest.fixture(scope="module")
+def parted(odd, tmp_path_factory):
+    """The odd tables as folders of three files, the way Spark writes tables."""
+    folder = str(tmp_path_factory.mktemp("parted"))
+    for name in ("change_feed", "bronze_rows", "landing_lines"):
+        _split(f"{odd}/{name}.parquet", f"{folder}/{name}.parquet", 3, "part")
+    return folder
+
+
+@pytest.mark.parametrize("job", PARTED)
+def test_tables_may_be_folders_of_files(spark, odd, parted, job):
+    whole = Counter(map(tuple, job(spark, odd).collect()))
+    assert whole and Counter(map(tuple, job(spark, parted).collect())) == whole
+
+
+def test_landing_reads_folders_of_files(spark, parted, odd):
+    landed = stream_jobs.land_change_feed(spark, parted).collect()
+    assert Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in landed) == _kept_values(f"{odd}/change_feed.parquet")
+
+
+@pytest.mark.parametrize("job", [*PARTED, stream_jobs.land_change_feed, stream_jobs.resume_feed_to_fact])
+def test_empty_tables_give_empty_results(spark, odd, tmp_path_factory, job):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in ("change_feed", "bronze_rows", "landing_lines"):
+        pq.write_table(pq.read_table(f"{odd}/{name}.parquet").slice(0, 0), f"{folder}/{name}.parquet")
+    rows = job(spark, folder).collect()
+    if job is stream_jobs.streaming_kpis:
+        assert [tuple(r) for r in rows] == [(0, 0, None)]
+    elif job is stream_jobs.resume_feed_to_fact:
+        assert [tuple(r) for r in rows] == [(run, 0, 0, 0, 0) for run in (1, 2, 3, 4)]
+    else:
+        assert rows == []
+
+
+def test_lines_of_a_file_may_come_in_parts(spark, odd, parted, scratch_dir):
+    table = f"{scratch_dir}/landing_lines.parquet"
+    os.makedirs(table)
+    for part in range(3):
+        lines = pq.read_table(f"{parted}/landing_lines.parquet/part-{part:03d}.parquet")
+        pq.write_table(lines, f"{table}/part-{part}.parquet")
+        loaded = stream_jobs.streaming_bronze_load(spark, scratch_dir, f"{scratch_dir}/run")
+    whole = stream_jobs.streaming_bronze_load(spark, odd)
+    assert Counter(map(tuple, loaded.collect())) == Counter(map(tuple, whole.collect()))
+
+
+def test_a_flow_resumes_each_stage(spark, odd, scratch_dir):
+    def files():
+        kept = ("stage", "load/bronze", "load/reports", "fact", "landing/landed")
+        return {f"{d}/{f}" for k in kept for d, _, names in os.walk(f"{scratch_dir}/{k}") for f in names}
+
+    runs = stream_jobs.resume_feed_to_fact(spark, odd, run_dir=scratch_dir).collect()
+    assert [r["run"] for r in runs] == [1, 2, 3, 4]
+    assert all(r["landed"] == r["loaded"] for r in runs) and runs[3]["landed"] == 0
+    assert sum(r["landed"] for r in runs) == _kept_values(f"{odd}/change_feed.parquet").total()
+    assert tuple(runs[2])[3:] == tuple(runs[3])[3:]
+    once = stream_jobs.stream_feed_to_fact(spark, odd)
+    fact = fact_stream.live_fact(spark, f"{scratch_dir}/fact")
+    assert Counter(map(tuple, fact.collect())) == Counter(map(tuple, once.collect()))
+    assert runs[3]["transactions"] == fact.count()
+    before = files()
+    feed = spark.readStream.schema(spark.read.parquet(f"{scratch_dir}/feed").schema).parquet(f"{scratch_dir}/feed")
+    stream_jobs.advance_flow(spark, feed, scratch_dir)
+    assert files() == before
+
+
+def test_restarted_landing_lands_every_message_once(spark, odd):
+    landed = stream_jobs.land_stream_restart(spark, odd).collect()
+    assert Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in landed) == _kept_values(f"{odd}/change_feed.parquet")
