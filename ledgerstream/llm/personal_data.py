@@ -50,6 +50,8 @@ CONTEXT = {
     "phone": ("phone", "call", "tel", "mobile", "fax", "whatsapp"),
 }
 CONTEXT_CHARS = 30
+#: How far labelers keep the trust they start with; few of them speak about each candidate.
+ANCHOR = 0.5
 
 
 def luhn(digits: str) -> bool:
@@ -92,28 +94,29 @@ def loose_spans(text: str) -> list[Span]:
 
 
 def labeler_votes(text: str, span: Span, strict: bool) -> str:
-    """Votes of the strict pattern, the digits, the gazetteer, the context, and the borders."""
+    """Votes of the strict pattern, the digits, the gazetteer, the context, and the borders.
+
+    What any span of its kind must have is no sign that it is one, so those labelers vote
+    against a span without it and else abstain.
+    """
     start, kind, end = span
     found = text[start:end]
     digits = _NOT_DIGITS.sub("", found)
     before = text[max(0, start - CONTEXT_CHARS) : start].lower()
     if kind == 0:
-        known = re.split(r"[^A-Za-z0-9-]+", found)[-1].lower() in TOP_LEVEL_DOMAINS
-        shape = "+" if 6 <= len(found) <= 80 else "-"
+        known = "+" if re.split(r"[^A-Za-z0-9-]+", found)[-1].lower() in TOP_LEVEL_DOMAINS else "-"
+        shape = "0" if 6 <= len(found) <= 80 else "-"
     elif kind == 1:
         parts = [int(p[:9]) for p in re.findall("[0-9]+", found)]
-        known = parts[0] not in (0, 127) and parts[0] < 240
+        known = "0" if parts[0] not in (0, 127) and parts[0] < 240 else "-"
         shape = "+" if all(p <= 255 for p in parts) else "-"
     elif kind == 2:
-        known, shape = digits.startswith(CARD_PREFIXES), "+" if len(digits) in (15, 16) else "0"
+        known, shape = "+" if digits.startswith(CARD_PREFIXES) else "-", "+" if len(digits) in (15, 16) else "0"
     else:
-        known, shape = digits[:1] != "0" or found.startswith("("), "+" if 9 <= len(digits) <= 13 else "-"
+        known, shape = "+" if found.startswith(("+", "(")) else "0", "0" if 9 <= len(digits) <= 13 else "-"
     own = any(word in before for word in CONTEXT[KINDS[kind]])
-    other = any(word in before for name, words in CONTEXT.items() if name != KINDS[kind] for word in words)
     border = text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()
-    return "".join(
-        ("+" if strict else "0", shape, "+" if known else "-", "+" if own else "-" if other else "0", "-" if border else "+")
-    )
+    return "".join(("+" if strict else "0", shape, known, "+" if own else "-", "-" if border else "0"))
 
 
 def _design(patterns: list[tuple[int, str]]) -> np.ndarray:
@@ -126,18 +129,20 @@ def _design(patterns: list[tuple[int, str]]) -> np.ndarray:
 def train_classifier(counts: dict[tuple[int, str], int]) -> dict[tuple[int, str], float]:
     """The probability of being personal data, for every (kind, votes) that occurs.
 
-    Labelers are estimated for each kind by expectation-maximisation; a logistic
-    classifier over all kinds then learns their posteriors, weighted by how often each
-    pattern occurs, which carries over what rare patterns can't tell by themselves.
+    Labelers are estimated for each kind by expectation-maximisation, apart for what the
+    strict patterns find: among those nearly all are personal data, which says nothing about
+    the loose candidates.  A logistic classifier over all kinds then learns the posteriors,
+    weighted by how often each pattern occurs, which carries over what rare patterns can't
+    tell by themselves.
     """
     patterns = sorted(counts)
     if not patterns:
         return {}
     target = np.zeros(len(patterns))
-    for kind in {kind for kind, _ in patterns}:
-        own = [i for i, (k, _) in enumerate(patterns) if k == kind]
+    for group in {(kind, votes[0]) for kind, votes in patterns}:
+        own = [i for i, (kind, votes) in enumerate(patterns) if (kind, votes[0]) == group]
         votes = {patterns[i][1]: counts[patterns[i]] for i in own}
-        target[own] = fit_votes(votes).posterior(list(votes))
+        target[own] = fit_votes(votes, anchor=ANCHOR, smoothing=0.01).posterior(list(votes))
     inputs, weight = _design(patterns), np.array([counts[p] for p in patterns], float)
     weight /= weight.sum()
     factors = np.zeros(inputs.shape[1])
@@ -156,7 +161,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count what the strict patterns find,
     and ``base_sha256`` is the digest of its listing.  ``spans`` lists these and the loose
     candidates that the classifier takes for personal data, ``n_more`` of them.  A null
-    text counts as empty and has none.
+    text counts as empty and has none; repeated rows give a row each, and an empty table none.
     """
     work = Workspace(docs.sparkSession, "personal-data")
     id_type = docs.schema[id_col].dataType.simpleString()

@@ -17,6 +17,7 @@ import lzma
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,10 @@ _ENTITY_UNIT = re.compile(r"&#(?:([0-9]+)|[xX]([0-9A-Fa-f]+));")
 _BINARY = re.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f�]")
 LEAST_RUN = 16
 _PACKED = (b"\x1f\x8b", b"\x78", b"BZh", b"\xfd7zXZ\x00", b"\x28\xb5\x2f\xfd")
-#: Compressed data that would unpack to more bytes than this is left packed.
-MOST_UNPACKED = 64 << 20
+#: Compressed data that unpacks to more bytes than this is searched in pieces, which overlap.
+MOST_HELD = 16 << 20
+PIECE_BYTES = 4 << 20
+OVERLAP_BYTES = 1 << 16
 
 
 def plain_secrets(text: str) -> list[Span]:
@@ -62,27 +65,30 @@ def plain_secrets(text: str) -> list[Span]:
     return found
 
 
-def unpacked(data: bytes, most: int = MOST_UNPACKED) -> bytes | None:
-    """Decompressed gzip, zlib, bzip2, xz or zstandard data; None if it is none of these."""
-    try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2]) % 31 == 0:
+def _is_packed(data: bytes) -> bool:
+    return data.startswith(_PACKED) and (data[:1] != b"\x78" or int.from_bytes(data[:2]) % 31 == 0)
+
+
+def unpacked(data: bytes, piece_bytes: int = PIECE_BYTES) -> Iterator[bytes]:
+    """What gzip, zlib, bzip2, xz or zstandard data holds, in pieces, all joined files of it."""
+    if data.startswith(b"\x28\xb5\x2f\xfd"):
+        with zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True) as reader:
+            yield from iter(lambda: reader.read(piece_bytes), b"")
+        return
+    while _is_packed(data):
+        if data.startswith((b"\x1f\x8b", b"\x78")):
             unpacker = zlib.decompressobj(wbits=47)
-            out = unpacker.decompress(data, most)
-        elif data[:3] == b"BZh":
-            unpacker = bz2.BZ2Decompressor()
-            out = unpacker.decompress(data, most)
-        elif data[:6] == b"\xfd7zXZ\x00":
-            unpacker = lzma.LZMADecompressor()
-            out = unpacker.decompress(data, most)
-        elif data[:4] == b"\x28\xb5\x2f\xfd":
-            with zstandard.ZstdDecompressor().stream_reader(data) as reader:
-                out = reader.read(most)
-                return out if len(out) < most else None
+            piece = unpacker.decompress(data, piece_bytes)
+            while piece:
+                yield piece
+                piece = unpacker.decompress(unpacker.unconsumed_tail, piece_bytes)
         else:
-            return None
-    except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError, ValueError):
-        return None
-    return out if len(out) < most else None
+            unpacker = bz2.BZ2Decompressor() if data.startswith(b"BZh") else lzma.LZMADecompressor()
+            piece = unpacker.decompress(data, piece_bytes)
+            while piece:
+                yield piece
+                piece = b"" if unpacker.eof else unpacker.decompress(b"", piece_bytes)
+        data = unpacker.unused_data if unpacker.eof else b""
 
 
 def _printable(data: bytes) -> str | None:
@@ -93,14 +99,43 @@ def _printable(data: bytes) -> str | None:
     return None if not text or _BINARY.search(text) else text
 
 
+def _secrets_in_pieces(pieces: Iterator[bytes]) -> str | None:
+    """Only the secrets of data too large to hold, one a line; None if it isn't text or has none.
+
+    Encoded stretches come out as they are, to be decoded with the next layer.  A secret is
+    found whole if it is no longer than what two pieces share.
+    """
+    found: dict[str, None] = {}
+    rest = b""
+    for piece in pieces:
+        rest += piece
+        text = rest.decode("utf-8", "ignore")
+        if _BINARY.search(text):
+            return None
+        for start, _, end in plain_secrets(text) + wrapped_secrets(text):
+            found[text[start:end]] = None
+        rest = rest[-OVERLAP_BYTES:]
+    return "\n".join(found) or None
+
+
 def _from_base64(run: str) -> str | None:
     """The text that a run of base64 stands for, unpacked if compressed; None if it isn't text."""
     plain = run.rstrip("=").translate({ord("-"): "+", ord("_"): "/", ord("\r"): None, ord("\n"): None})
     if len(plain) % 4 == 1:
         return None
     data = base64.b64decode(plain + "=" * (-len(plain) % 4))
-    inner = unpacked(data)
-    return _printable(data if inner is None else inner)
+    if not _is_packed(data):
+        return _printable(data)
+    held: list[bytes] = []
+    try:
+        pieces = unpacked(data)
+        for piece in pieces:
+            held.append(piece)
+            if sum(map(len, held)) > MOST_HELD:
+                return _secrets_in_pieces(chain(held, pieces))
+    except (zlib.error, OSError, EOFError, lzma.LZMAError, zstandard.ZstdError, ValueError):
+        held = held or [data]
+    return _printable(b"".join(held or [data]))
 
 
 def _may_be_text(run: str) -> bool:

@@ -39,13 +39,20 @@ EVEN_START = (0.15, 0.85)
 
 
 def fit_votes(
-    counts: dict[str, int], prior: float = 0.5, start=EVEN_START, rounds: int = 100, smoothing: float = 1.0
+    counts: dict[str, int],
+    prior: float = 0.5,
+    start=EVEN_START,
+    rounds: int = 100,
+    smoothing: float = 1.0,
+    anchor: float = 0.0,
 ) -> VoteModel:
     """Fit a model to how often each pattern occurs.
 
     ``start`` has the chance that a vote is yes for class no, then for class yes, and
     ``prior`` the share of yes, that fitting starts from; so yes keeps its meaning.
-    ``smoothing`` pseudo-votes keep every chance above 0.
+    ``smoothing`` pseudo-votes keep every chance above 0.  Where few voters speak about each
+    text, how they agree can't tell how good they are, or what share is yes.  With an
+    ``anchor``, that many times the votes count as cast by the start, and ``prior`` stays.
     """
     patterns = list(counts)
     if not patterns:
@@ -57,11 +64,14 @@ def fit_votes(
     for _ in range(rounds):
         chances = np.ones((2, votes.shape[1], 3))
         for side, share in enumerate((1 - yes, yes)):
-            against, in_favour = (smoothing + ((votes == v) * (weight * share)[:, None]).sum(axis=0) for v in (0, 2))
+            started = anchor * (weight * share).sum() * first[side]
+            against, in_favour = (
+                smoothing + started[v] + ((votes == v) * (weight * share)[:, None]).sum(axis=0) for v in (0, 2)
+            )
             chances[side, :, 0] = against / (against + in_favour)
             chances[side, :, 2] = in_favour / (against + in_favour)
         share = float(np.clip((weight * yes).sum() / weight.sum(), 1e-6, 1 - 1e-6))
-        model = VoteModel(share, chances)
+        model = VoteModel(prior if anchor else share, chances)
         before, yes = yes, model.posterior(patterns)
         if np.abs(yes - before).max() < 1e-6:
             break
