@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.contracts import ACCOUNTS, CUSTOMERS, TRANSACTIONS, TableContract
-from ledgerstream.operators import erasure, integrity
+from ledgerstream.operators import compaction, erasure, integrity
 from ledgerstream.operators.fact import build_fact
 from ledgerstream.operators.replicate import table_changes
+from ledgerstream.plans import fact_reports
 from ledgerstream.plans.source_jobs import deleted_customers, materialise, unlike_stored
 from ledgerstream.session import new_run_dir
 from ledgerstream.sources import fs
 from ledgerstream.sources.tables import read_table, recreate_tables
+from ledgerstream.sources.versions import publish_version
 
 
 def append_source_batch(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -83,6 +88,47 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, out_dir: str | N
     return erased
 
 
+def compact_bronze(
+    spark: SparkSession, data_dir: str, instant: datetime = datetime(2026, 1, 15), out_dir: str | None = None
+) -> DataFrame:
+    """Write bronze without repeated and superseded changes; the fact stays the same at
+    ``instant`` (UTC) and at any time after it.
+
+    The new table is a version under ``<out_dir>/bronze_rows`` that readers turn to once it
+    is complete.  Rows that are no change of a transaction stay as they are.  Returns the
+    changes kept.
+    """
+    out = out_dir or new_run_dir(spark, "compacted")
+    bronze = read_table(spark, data_dir, "bronze_rows")
+    kept = materialise(spark, compaction.compacted_changes(bronze, instant), f"{new_run_dir(spark, 'compaction')}/changes")
+    columns = [F.col("inserted_at") if c == "inserted_at" else F.col(f"_row.{c}").alias(c) for c in bronze.columns]
+    whole = kept.select(*columns).unionByName(compaction.rows_without_transaction(bronze))
+    publish_version(whole, f"{out}/bronze_rows", f"version-{uuid.uuid4().hex}")
+    return kept.drop("_row")
+
+
+def archive_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move the lines of landed files that are loaded into one archive a day.
+
+    The archives lie under ``<out_dir>/archive``; lines that they hold already are not added
+    again.  Only then the remaining stage is written, as a version under ``<out_dir>/stage``.
+    Returns each file archived with its day and number of lines.
+    """
+    out = out_dir or new_run_dir(spark, "archived")
+    lines = read_table(spark, data_dir, "landing_lines")
+    files = compaction.loaded_files(lines, read_table(spark, data_dir, "load_history"))
+    files = materialise(spark, files, f"{new_run_dir(spark, 'archiving')}/files")
+    moved = lines.join(files.select("file_path", "day"), "file_path").select("file_path", "line_no", "value", "day")
+    if fs.exists(spark, f"{out}/archive"):
+        held = spark.read.parquet(f"{out}/archive").select("file_path", "line_no")
+        moved = moved.join(held, ["file_path", "line_no"], "left_anti")
+    # Few files a day, and several tasks for a large day.
+    moved.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(f"{out}/archive")
+    rest = lines.join(files.select("file_path"), "file_path", "left_anti")
+    publish_version(rest.select(*lines.columns), f"{out}/stage", f"version-{uuid.uuid4().hex}")
+    return files
+
+
 def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the source rows as tables, drop these, and create them typed and empty.
 
@@ -116,3 +162,23 @@ def reset_database(spark: SparkSession, database: str) -> DataFrame:
         report,
         "table_name string, position int, column_name string, data_type string, rows_before bigint, rows_after bigint",
     )
+
+
+# DuckDB SQL stating the same result over the input tables registered as views.
+COMPACT_BRONZE_SQL = fact_reports.CHANGES_SQL + r"""
+, each AS (
+  SELECT transaction_id, op, lsn, min(inserted_at) AS inserted_at,
+         coalesce(any_value(source_at) > TIMESTAMP '2026-01-15 00:00:00', true) AS later
+  FROM typed WHERE transaction_id IS NOT NULL GROUP BY transaction_id, op, lsn
+), placed AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id, later ORDER BY lsn DESC, array_position(['d', 'u', 'c', 'r'], op)) AS place
+  FROM each
+)
+SELECT transaction_id, op, lsn, inserted_at FROM placed WHERE later OR place = 1
+"""
+
+ARCHIVE_LANDED_FILES_SQL = r"""
+SELECT file_path, CAST(max(file_modified_at) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS lines
+FROM landing_lines WHERE file_path IN (SELECT file_path FROM load_history) GROUP BY file_path
+"""

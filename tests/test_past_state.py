@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerstream.operators import past_state
+from ledgerstream.operators import features, past_state
 
 START = datetime(2026, 1, 1)
 CHANGE = (
@@ -88,3 +88,33 @@ def test_accounts_at_several_instants_equal_one_replica_each(spark):
 def test_no_extracts_give_no_rows(spark):
     snapshots = spark.createDataFrame([], CHANGE.replace("op string, lsn bigint, source_at", "snapshot_at"))
     assert past_state.reconcile_accounts(snapshots, spark.createDataFrame(_changes(4), CHANGE)).count() == 0
+
+
+def test_features_of_a_hot_account(spark):
+    # Made-up transactions, most of one account and many at the same instant.
+    draw = random.Random(7)
+    rows = [
+        (
+            f"t{i}",
+            draw.choice(["hot"] * 8 + ["a", None]),
+            None if i % 50 == 0 else START + timedelta(hours=draw.randint(0, 200)),
+            None if i % 7 == 0 else Decimal(i),
+            draw.choice([None, *"mnopqrstuvw"]),
+        )
+        for i in range(800)
+    ]
+    expected = {}
+    for name, account, at, _, merchant in rows:
+        if account is None or at is None:
+            expected[name] = (None, None, None, None)
+            continue
+        earlier = [r for r in rows if r[1] == account and r[2] and r[2] < at]
+        near = [r for r in earlier if r[2] >= at - timedelta(hours=24)]
+        is_new = merchant is not None and all(r[4] != merchant for r in earlier)
+        expected[name] = (len(near), sum(r[3] or 0 for r in near), max((r[2] for r in earlier), default=None), is_new)
+    columns = "transaction_id string, account_id string, transaction_at timestamp, amount decimal(15,2), merchant_name string"
+    fact = spark.createDataFrame(rows, columns)
+    for partitions in (1, 6, 30):
+        found = features.transaction_risk_features(fact, partitions).collect()
+        assert len(found) == len(rows)
+        assert {r[0]: tuple(r)[3:] for r in found} == expected, partitions

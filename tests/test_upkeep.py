@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 import brute_force as bf
+from ledgerstream.operators.fact import build_fact, fact_as_of
 from ledgerstream.plans import upkeep_jobs
+from ledgerstream.sources.versions import current_version
 
 
 @pytest.fixture(params=["sf0001", "odd"])
@@ -115,3 +118,35 @@ def test_recreated_tables_are_typed_and_empty(spark, folder):
     database = [r[0] for r in spark.sql("SHOW DATABASES LIKE 'source_*'").collect()][-1]
     again = upkeep_jobs.reset_database(spark, database).collect()
     assert [tuple(r)[:4] for r in again] == [tuple(r)[:4] for r in report] and {r["rows_before"] for r in again} == {0}
+
+
+def _current(spark, path):
+    return spark.read.parquet(f"{path}/{current_version(spark, path)}")
+
+
+def test_compacted_bronze_gives_the_same_facts(spark, folder, scratch_dir):
+    instant = datetime(2026, 1, 15)
+    kept = upkeep_jobs.compact_bronze(spark, folder, instant, scratch_dir)
+    bronze, smaller = spark.read.parquet(f"{folder}/bronze_rows.parquet"), _current(spark, f"{scratch_dir}/bronze_rows")
+    assert kept.count() <= smaller.count() < bronze.count()
+    assert smaller.select("raw_json").subtract(bronze.select("raw_json")).isEmpty()
+    for at in (instant, datetime(2026, 1, 22), datetime(2027, 1, 1)):
+        assert Counter(fact_as_of(smaller, at).collect()) == Counter(fact_as_of(bronze, at).collect())
+    assert Counter(build_fact(smaller).collect()) == Counter(build_fact(bronze).collect())
+    smaller.write.parquet(f"{scratch_dir}/again/bronze_rows.parquet")
+    upkeep_jobs.compact_bronze(spark, f"{scratch_dir}/again", instant, f"{scratch_dir}/second")
+    assert Counter(_current(spark, f"{scratch_dir}/second/bronze_rows").collect()) == Counter(smaller.collect())
+
+
+def test_archived_and_remaining_lines_are_all_lines(spark, folder, scratch_dir):
+    lines = spark.read.parquet(f"{folder}/landing_lines.parquet")
+    columns = ["file_path", "line_no", "value"]
+    for _ in range(2):  # archiving again adds nothing
+        files = upkeep_jobs.archive_landed_files(spark, folder, scratch_dir)
+        archive, stage = spark.read.parquet(f"{scratch_dir}/archive"), _current(spark, f"{scratch_dir}/stage")
+        both = archive.select(*columns).unionByName(stage.select(*columns))
+        assert Counter(both.collect()) == Counter(lines.select(*columns).collect())
+        assert archive.count() == sum(r["lines"] for r in files.collect()) > 0
+    assert len(archive.inputFiles()) <= 3 * archive.select("day").distinct().count()
+    history = spark.read.parquet(f"{folder}/load_history.parquet")
+    assert stage.join(history, "file_path").isEmpty()
