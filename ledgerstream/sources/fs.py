@@ -80,19 +80,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """(path, size) of the files directly under ``path``; empty when it does not exist."""
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [(str(s.getPath().toString()), int(s.getLen())) for s in fs.listStatus(p) if s.isFile()]
-
-
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, p, _ = _fs(spark, src)
-    return bool(fs.rename(p, _jvm_handles(spark)[1](dst)))
-
-
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a path this library created in the same run."""
     fs, p, _ = _fs(spark, path)
