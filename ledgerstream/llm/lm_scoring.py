@@ -1,15 +1,16 @@
 """Language-model scores by prediction by partial matching.
 
-The model has two depths.  A trie of byte contexts, learned from the words of all training
-documents, shares in every word's probability with the word's own count.  Above it lie passages: runs of words between
-words that a hash picks.  A passage that other training documents hold is predicted whole;
-else an escape is charged and its words are coded one by one.  So text that recurs in the
-corpus is as cheap as its repetition makes it, at any length, and what the model gathers
-grows with the corpus.
-
-Each different word is scored once over the whole corpus.  Documents are encoded in chunks
-with a numbering of their own; a chunk asks once for each word and passage that it has, and
-its documents are then added up from the answers.
+A trie of byte contexts, which run on from word to word, predicts each byte of a text from
+the bytes before it: the longest known context is asked first, and shorter ones after an
+escape, without the bytes already ruled out.  Far longer contexts are kept as passages: runs
+of words between words that a hash picks.  A passage that other training documents hold is
+predicted whole; else an escape is charged and its bytes are coded one by one.
+
+All contexts of the training documents count, so the model grows with the corpus.  It never
+lies in one place: documents are encoded in chunks, each of which lists the byte windows
+(a context and the byte after it) that it has.  Windows are dealt into parts by the three
+bytes before the last one, and each part of the trie is built and asked by itself.  The
+chunk's documents are then added up from the answers.
 """
 
 from __future__ import annotations
@@ -18,21 +19,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .byte_contexts import ContextTrie, word_windows
+from .byte_contexts import ContextTrie, counted, joined_windows, looked_up, summed, word_contexts
 from .workspace import Workspace, held_out, read_documents, text_slices, utf8_texts
 
 #: Text that shares one numbering of words.
 CHUNK_BYTES = 32 << 20
 #: One word in so many ends a passage.
 PASSAGE_WORDS = 32
-#: The trie holds the most frequent byte windows, this many at most.
-MOST_WINDOWS = 1 << 20
-#: The part of a word's probability that comes from its own count; the trie gives the rest.
-WHOLE_WORDS = 0.8
+#: Parts that the trie is dealt into.
+TRIE_PARTS = 512
+#: Bytes of the windows that are counted over all parts: 256 ** 3 different ones at most.
+SHARED_BYTES = 3
+#: Words whose windows are held at once.
+WORDS_AT_ONCE = 50_000
+#: Words of text that are scored at once.
+TOKENS_AT_ONCE = 500_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -50,6 +56,8 @@ class _Chunk:
         self.hashes = np.zeros(1, np.uint64)
         self.trained_words, self.trained_passages = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.used_passages = np.zeros(0, np.int64)
+        self.contexts = [word_contexts([b""])]
+        self.across: list[tuple[np.ndarray, np.ndarray]] = []
         self.bytes = 0
 
     def encode(self, texts: list[bytes], out: np.ndarray) -> tuple[list[bytes], list[bytes]]:
@@ -61,6 +69,7 @@ class _Chunk:
         sizes = np.array([len(w) for w in split], np.int64)
         ids = np.fromiter((number.setdefault(w, len(number)) for ws in split for w in ws), np.int32, int(sizes.sum()))
         new = list(number)[known:]
+        self.contexts.append(word_contexts(new))
         self.hashes = np.append(self.hashes, np.fromiter(map(xxhash.xxh3_64_intdigest, new), np.uint64, len(new)))
         ends = np.cumsum(sizes)
         hashes = self.hashes[ids]
@@ -78,11 +87,26 @@ class _Chunk:
         self.trained_words = _added(self.trained_words, ids[np.repeat(~out, sizes)], len(number))
         self.trained_passages = _added(self.trained_passages, runs[~out[owner], 0], len(passages))
         self.used_passages = _added(self.used_passages, runs[:, 0], len(passages))
+        heads, tails = (np.concatenate([getattr(c, part) for c in self.contexts]) for part in ("heads", "tails"))
+        self.across.append(counted(joined_windows(heads, tails, ids), np.repeat(~out, sizes)))
         self.bytes += sum(map(len, texts))
         cut = np.searchsorted(owner, np.arange(len(texts) + 1))
         word_parts = [_packed(ids[e - s : e]) for s, e in zip(sizes, ends, strict=True)]
         return word_parts, [runs[a:b].tobytes() for a, b in zip(cut, cut[1:], strict=False)]
 
+    def window_parts(self) -> Iterator[tuple[int, bytes, bytes]]:
+        """Each part of the trie that the texts need: its number, windows and their times in training."""
+        first, found = 0, self.across
+        for c in self.contexts:
+            found.append((c.inner, self.trained_words[first + c.inner_word]))
+            first += len(c.tails)
+        windows, times = summed(*map(np.concatenate, zip(*found, strict=True)))
+        part = _mixed((windows >> 8 & (1 << 8 * SHARED_BYTES) - 1).astype(np.uint64) * GOLDEN) % np.uint64(TRIE_PARTS)
+        order = np.argsort(part, kind="stable")
+        parts, first = np.unique(part[order], return_index=True)
+        for number, places in zip(parts.tolist(), np.split(order, first[1:]), strict=True):
+            yield number, windows[places].tobytes(), times[places].tobytes()
+
     def keys(self) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
         """Words, then passages as a blank and a hash: key, number, times in training, recurs.
 
@@ -110,11 +134,11 @@ def _added(counts: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
 
 
 def _encoder(id_type: pa.DataType):
-    """Turns documents into rows of encoded documents and rows of their chunk's keys."""
+    """Turns documents into rows of encoded documents, of their chunk's keys and of its windows."""
     fields = [
         ("chunk", pa.int64()), ("_id", id_type), ("out", pa.bool_()), ("words", pa.binary()), ("runs", pa.binary()),
         ("key", pa.binary()), ("number", pa.int32()), ("trained", pa.int64()),
-        ("used", pa.int64()),
+        ("used", pa.int64()), ("part", pa.int32()), ("windows", pa.binary()), ("times", pa.binary()),
     ]
     schema = pa.schema(fields)
 
@@ -141,6 +165,14 @@ def _encoder(id_type: pa.DataType):
                     trained=pa.array(trained[part]),
                     used=pa.array(used[part]),
                 )
+            parts, windows, times = zip(*chunk.window_parts(), strict=True)
+            yield rows(
+                len(parts),
+                chunk=pa.array(np.full(len(parts), number)),
+                part=pa.array(parts, pa.int32()),
+                windows=pa.array(windows, pa.binary()),
+                times=pa.array(times, pa.binary()),
+            )
 
         for batch in text_slices(batches, "_text"):
             out = batch.column("out").to_numpy(zero_copy_only=False)
@@ -162,30 +194,53 @@ def _encoder(id_type: pa.DataType):
     return encode
 
 
-def learn_contexts(words: DataFrame, work: Workspace, most_windows: int = MOST_WINDOWS) -> ContextTrie:
-    """A trie from a table of words (key) and how often they occur (count)."""
+def _joined(column: pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def window_chances(asked: DataFrame, work: Workspace) -> DataFrame:
+    """The probability of each window's last byte after the others, for every chunk that asks.
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``asked`` has one row per chunk and part of the trie: windows, and their times in
+    training, as packed integers.  Returns chunk, windows and chances (log10).  Chunks are
+    gathered in blocks: a task holds what one block asks of one part, at any corpus size.
+    """
+
+    def add(table: pa.Table) -> pa.Table:
+        windows, times = summed(_joined(table.column("windows")), _joined(table.column("times")))
+        first = table.select(["part", "block"]).slice(0, 1)
+        return first.append_column("windows", pa.array([windows.tobytes()])).append_column("times", pa.array([times.tobytes()]))
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                found, starts = word_windows(batch.column("key").to_pylist())
-                each = np.repeat(batch.column("count").to_numpy(), np.diff(np.append(starts, len(found))))
-                seen, at = np.unique(found, return_inverse=True)
-                times = np.bincount(at, each, minlength=len(seen)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(times)], names=["window", "times"])
-
-    counted = words.select("key", "count").mapInArrow(windows, "window long, times long")
-    counted = work.store(counted.groupBy("window").agg(F.sum("times").alias("times")), "windows")
-    # The least count that leaves no more windows than the trie may hold.
-    steps = counted.groupBy(F.least("times", F.lit(10_000)).alias("times")).count().orderBy(F.desc("times")).collect()
-    least, held = 10_001, 0
-    for row in steps:
-        held += row["count"]
-        if held > most_windows:
-            break
-        least = row["times"]
-    table = counted.where(F.col("times") >= least).toArrow()
-    return ContextTrie(table.column("window").to_numpy(), table.column("times").to_numpy())
+            windows = _joined(batch.column("windows")) & (1 << 8 * SHARED_BYTES) - 1
+            shorter, times = summed(windows, _joined(batch.column("times")))
+            yield pa.RecordBatch.from_arrays([pa.array(shorter), pa.array(times)], names=["window", "times"])
+
+    asked = asked.withColumn("block", F.shiftright("chunk", 38))
+    counts = work.store(
+        asked.groupBy("part", "block").applyInArrow(add, "part int, block long, windows binary, times binary"), "windows"
+    )
+    short = counts.select("windows", "times").mapInArrow(shorten, "window long, times long")
+    short = short.groupBy("window").agg(F.sum("times").alias("times")).where("times > 0").toArrow()
+    shortest = ContextTrie(short.column("window").to_numpy(), short.column("times").to_numpy(), SHARED_BYTES - 1)
+    shared = work.spark.sparkContext.broadcast(shortest)
+
+    def predict(table: pa.Table) -> pa.Table:
+        windows, times = summed(_joined(table.column("windows")), _joined(table.column("times")))
+        trie = ContextTrie(windows[times > 0], times[times > 0], shorter=shared.value)
+        chances = trie.log_chances(windows).astype(np.float32)
+        return pa.table({"part": table.column("part")[:1], "known": [windows.tobytes()], "chances": [chances.tobytes()]})
+
+    def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+        known, chances = _joined(model.column("known")), _joined(model.column("chances"), np.float32)
+        found = [chances[np.searchsorted(known, np.frombuffer(w, np.int64))].tobytes() for w in asked.column("windows").to_pylist()]
+        return asked.select(["chunk", "windows"]).append_column("chances", pa.array(found, pa.binary()))
+
+    model = counts.groupBy("part").applyInArrow(predict, "part int, known binary, chances binary")
+    model = counts.select("part", "block").join(work.store(model, "trie"), "part")
+    both = asked.groupBy("part", "block").cogroup(model.groupBy("part", "block"))
+    return both.applyInArrow(answer, "chunk long, windows binary, chances binary")
 
 
 def score_texts(docs: DataFrame, out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,7 +259,8 @@ def score_texts(docs: DataFrame, out: Column, id_col: str = "doc_id", text_col:
     encoded = work.store(
         docs.mapInArrow(
             _encoder(arrow_type),
-            f"chunk long, _id {id_type}, out boolean, words binary, runs binary, key binary, number int, trained long, used long",
+            f"chunk long, _id {id_type}, out boolean, words binary, runs binary, key binary, number int, trained long, "
+            "used long, part int, windows binary, times binary",
         ),
         "encoded",
     )
@@ -217,71 +273,67 @@ def score_texts(docs: DataFrame, out: Column, id_col: str = "doc_id", text_col:
     }
     tokens, different = total.get(False, (0, 0))
     passages, different_passages = total.get(True, (0, 0))
-    trie = learn_contexts(counts.where(~is_passage & (F.col("count") > 0)), work)
-    shared = docs.sparkSession.sparkContext.broadcast(trie)
-
-    def word_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("key").to_pylist()
-            scores = np.zeros(len(keys))
-            words = [i for i, k in enumerate(keys) if k[:1] != b" "]
-            by_bytes = shared.value.word_scores([keys[i] for i in words])
-            with np.errstate(divide="ignore"):
-                as_whole = np.log(WHOLE_WORDS * batch.column("count").to_numpy()[words] / max(tokens, 1))
-            by_bytes = np.log(1 - WHOLE_WORDS) + by_bytes * np.log(10)
-            scores[words] = np.logaddexp(as_whole, by_bytes) / np.log(10)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=["key", "count", "score"])
-
     # A passage that occurs once in all documents tells none of them anything.
     needed = counts.where(~is_passage | ((F.col("used") > 1) & (F.col("count") > 0))).select("key", "count")
-    scored = work.store(needed.mapInArrow(word_scores, "key binary, count long, score double"), "scored")
-    answers = asked.select("chunk", "key", "number").join(scored, "key").select("chunk", "number", "count", "score")
+    answers = asked.select("chunk", "key", "number").join(needed, "key").select("chunk", "key", "number", "count")
+    windows = encoded.where("windows is not null").select("chunk", "part", "windows", "times")
+    answers = answers.unionByName(window_chances(windows, work), allowMissingColumns=True)
 
     def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
         texts = texts.combine_chunks()
-        number, count, score = (found.column(c).to_numpy() for c in ("number", "count", "score"))
-        texts_runs = [np.frombuffer(r, np.int32).reshape(-1, 2) for r in texts.column("runs").to_pylist()]
+        by_bytes = found.filter(pc.is_valid(found.column("windows")))
+        windows, chances = _joined(by_bytes.column("windows")), _joined(by_bytes.column("chances"), np.float32)
+        order = np.argsort(windows)
+        windows, chances = windows[order], chances[order].astype(float)
+        found = found.filter(pc.is_valid(found.column("number")))
+        number, count = found.column("number").to_numpy(), found.column("count").to_numpy()
         kind, number = number % 2 == 1, number // 2
-        word_count, word_score = np.zeros(int((~kind).sum()), np.int64), np.zeros(int((~kind).sum()))
-        word_count[number[~kind]], word_score[number[~kind]] = count[~kind], score[~kind]
-        passage_count = np.zeros(1 + max((int(r[:, 0].max()) for r in texts_runs), default=0), np.int64)
+        order = np.flatnonzero(~kind)[np.argsort(number[~kind])]
+        word_count, names = count[order], found.column("key").take(order).to_pylist()
+        parts = [word_contexts(names[at : at + WORDS_AT_ONCE]) for at in range(0, len(names), WORDS_AT_ONCE)]
+        heads, tails = (np.concatenate([getattr(p, part) for p in parts]) for part in ("heads", "tails"))
+        inside = [np.bincount(p.inner_word, looked_up(windows, chances, p.inner), len(p.tails)) for p in parts]
+
+        # All texts of the chunk lie end to end: their words, and the passages that those form.
+        ids = [_unpacked(words) for words in texts.column("words").to_pylist()]
+        sizes = np.array([len(i) for i in ids])
+        starts, ids = np.cumsum(sizes) - sizes, np.concatenate(ids)
+        word_score = np.concatenate(inside)[ids]
+        for at in range(0, len(ids), TOKENS_AT_ONCE):
+            # The word before the first one is needed too.
+            across = joined_windows(heads, tails, ids[max(at - 1, 0) : at + TOKENS_AT_ONCE])[min(at, 1) :]
+            scores = np.zeros(across.shape)
+            scores[across >= 0] = looked_up(windows, chances, across[across >= 0])
+            word_score[at : at + TOKENS_AT_ONCE] += scores.sum(axis=1)
+        seen = word_count[ids]
+
+        runs = [np.frombuffer(r, np.int32).reshape(-1, 2) for r in texts.column("runs").to_pylist()]
+        run_sizes = np.array([len(r) for r in runs])
+        (which, lengths), owner = np.concatenate(runs).T.astype(np.int64), np.repeat(np.arange(len(runs)), run_sizes)
+        out = texts.column("out").to_numpy(zero_copy_only=False)
+        passage_count = np.zeros(1 + which.max(), np.int64)
         passage_count[number[kind]] = count[kind]
+        _, at, own = np.unique(owner * len(passage_count) + which, return_inverse=True, return_counts=True)
+        times = np.maximum(passage_count[which] - np.where(out[owner], 0, own[at]), 0)
         all_passages = max(1, passages + different_passages)
-        rows = []
-        for words, runs, out in zip(texts.column("words").to_pylist(), texts_runs, texts.column("out").to_pylist(), strict=True):
-            ids = _unpacked(words)
-            which, lengths = runs.T
-            times = passage_count[which].astype(float)
-            if not out:
-                _, at, own = np.unique(which, return_inverse=True, return_counts=True)
-                times = np.maximum(times - own[at], 0)
-            by_words = np.add.reduceat(word_score[ids], np.cumsum(lengths) - lengths) * np.log(10)
-            with np.errstate(divide="ignore"):
-                whole = np.log(times / all_passages)
-                escaped = by_words + (np.log(different_passages / all_passages) if different_passages else 0.0)
-            seen = word_count[ids]
-            rows.append(
-                (
-                    len(ids),
-                    int((seen > 0).sum()),
-                    float(np.log10((seen + 1) / (tokens + different + 1)).sum()),
-                    float(np.logaddexp(whole, escaped).sum() / np.log(10)),
-                )
-            )
-        n_tokens, n_known, base, total_score = zip(*rows, strict=True) if rows else ((), (), (), ())
+        escape = np.log(different_passages / all_passages) if different_passages else 0.0
+        with np.errstate(divide="ignore"):
+            whole = np.log(times / all_passages)
+        by_words = np.add.reduceat(word_score, np.cumsum(lengths) - lengths) * np.log(10)
+        run_score = np.logaddexp(whole, by_words + escape) / np.log(10)
         return pa.table(
             {
                 "_id": texts.column("_id"),
                 "held_out": texts.column("out"),
-                "n_tokens": pa.array(n_tokens, pa.int64()),
-                "n_known": pa.array(n_known, pa.int64()),
-                "train_tokens": pa.array([tokens] * len(rows), pa.int64()),
-                "base_score": pa.array(base, pa.float64()),
-                "score": pa.array(total_score, pa.float64()),
+                "n_tokens": pa.array(sizes, pa.int64()),
+                "n_known": pa.array(np.add.reduceat((seen > 0).astype(np.int64), starts)),
+                "train_tokens": pa.array(np.full(len(sizes), tokens), pa.int64()),
+                "base_score": pa.array(np.add.reduceat(np.log10((seen + 1) / (tokens + different + 1)), starts)),
+                "score": pa.array(np.add.reduceat(run_score, np.cumsum(run_sizes) - run_sizes)),
             }
         )
 
-    texts = encoded.where("key is null").select(F.col("chunk").alias("part"), "_id", "out", "words", "runs")
+    texts = encoded.where("words is not null").select(F.col("chunk").alias("part"), "_id", "out", "words", "runs")
     result = f"_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return (
         texts.groupBy("part").cogroup(answers.groupBy("chunk")).applyInArrow(add_up, result).withColumnRenamed("_id", id_col)

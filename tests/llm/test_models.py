@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerstream.llm import language_id, lm_scoring, quality, toxicity
-from ledgerstream.llm.byte_contexts import ContextTrie, word_windows
+from ledgerstream.llm.byte_contexts import ContextTrie, joined_windows, summed, word_contexts, word_windows
 from ledgerstream.llm.votes import fit_votes
 
 from .conftest import ENGLISH, GERMAN, words
@@ -41,6 +41,30 @@ def test_scores_count_tokens_and_favour_what_training_holds(docs, no_docs, rows)
     assert lm_scoring.score_texts(no_docs, out).count() == 0
 
 
+def test_the_trie_in_parts_scores_texts_as_one_trie_would(spark):
+    # Made-up texts in which each word leads to the next; none of these words ends a passage.
+    draw = np.random.default_rng(3)
+    chain = [f"{a}{b}" for a, b in zip(("lo", "mira", "t", "sen", "unda"), ("x", "kel", "", "o", "ris"), strict=True)]
+    texts = [" ".join(chain[(i + k) % 5] for k in range(40 + i)) for i in range(30)]
+    shuffled = [" ".join(draw.permutation(t.split())) for t in texts[:10]]
+    rows = [(i, t) for i, t in enumerate(texts + shuffled)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs, (F.col("doc_id") < 5) | (F.col("doc_id") >= 30)).collect()}
+
+    def windows(text: str) -> np.ndarray:
+        words = [*text.encode().split(), b""]
+        parts = word_contexts(words)
+        across = joined_windows(parts.heads, parts.tails, np.arange(len(words)))
+        return np.concatenate([parts.inner, across[across >= 0]])
+
+    learned = np.concatenate([windows(t) for t in texts[5:]])
+    trie = ContextTrie(*summed(learned, np.ones(len(learned))))
+    unseen_passage = math.log10(25 / 50)  # each of 25 training texts is a passage of its own
+    for i, text in rows[:5] + rows[30:]:
+        assert math.isclose(found[i], trie.log_chances(windows(text)).sum() + unseen_passage, rel_tol=1e-4)
+    assert all(found[i] > 0.5 * found[30 + i] for i in range(5))  # order matters
+
+
 def test_languages_are_told_apart():
     excerpts = {
         "en": " ".join(language_id.letters_only(words(i, 200, ENGLISH)) for i in range(20)).encode(),
