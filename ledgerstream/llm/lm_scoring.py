@@ -28,7 +28,7 @@ from .byte_contexts import ContextTrie, counted, joined_windows, looked_up, summ
 from .workspace import Workspace, held_out, read_documents, text_slices, utf8_texts
 
 #: Text that shares one numbering of words.
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
 #: One word in so many ends a passage.
 PASSAGE_WORDS = 32
 #: Parts that the trie is dealt into.
@@ -105,7 +105,7 @@ class _Chunk:
         order = np.argsort(part, kind="stable")
         parts, first = np.unique(part[order], return_index=True)
         for number, places in zip(parts.tolist(), np.split(order, first[1:]), strict=True):
-            yield number, windows[places].tobytes(), times[places].tobytes()
+            yield number, _packed(windows[places]), _packed(times[places])
 
     def keys(self) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
         """Words, then passages as a blank and a hash: key, number, times in training, recurs.
@@ -118,13 +118,14 @@ class _Chunk:
         return keys, number, np.concatenate([self.trained_words, self.trained_passages]), used
 
 
-def _packed(ids: np.ndarray) -> bytes:
-    """32-bit numbers with all low bytes first, then the next, which compresses well."""
-    return np.ascontiguousarray(ids.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with all low bytes first, then the next, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+def _unpacked(data: bytes, dtype: type = np.int32) -> np.ndarray:
+    parts = np.frombuffer(data, np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(parts.T).view(dtype).ravel()
 
 
 def _added(counts: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
@@ -174,7 +175,7 @@ def _encoder(id_type: pa.DataType):
                 times=pa.array(times, pa.binary()),
             )
 
-        for batch in text_slices(batches, "_text"):
+        for batch in text_slices(batches, "_text", max_bytes=2 << 20):
             out = batch.column("out").to_numpy(zero_copy_only=False)
             words, runs = chunk.encode(utf8_texts(batch, "_text"), out)
             yield rows(
@@ -195,7 +196,7 @@ def _encoder(id_type: pa.DataType):
 
 
 def _joined(column: pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+    return np.concatenate([np.zeros(0, dtype), *(_unpacked(data, dtype) for data in column.to_pylist())])
 
 
 def window_chances(asked: DataFrame, work: Workspace) -> DataFrame:
@@ -209,7 +210,7 @@ def window_chances(asked: DataFrame, work: Workspace) -> DataFrame:
     def add(table: pa.Table) -> pa.Table:
         windows, times = summed(_joined(table.column("windows")), _joined(table.column("times")))
         first = table.select(["part", "block"]).slice(0, 1)
-        return first.append_column("windows", pa.array([windows.tobytes()])).append_column("times", pa.array([times.tobytes()]))
+        return first.append_column("windows", pa.array([_packed(windows)])).append_column("times", pa.array([_packed(times)]))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,11 +231,11 @@ def window_chances(asked: DataFrame, work: Workspace) -> DataFrame:
         windows, times = summed(_joined(table.column("windows")), _joined(table.column("times")))
         trie = ContextTrie(windows[times > 0], times[times > 0], shorter=shared.value)
         chances = trie.log_chances(windows).astype(np.float32)
-        return pa.table({"part": table.column("part")[:1], "known": [windows.tobytes()], "chances": [chances.tobytes()]})
+        return pa.table({"part": table.column("part")[:1], "known": [_packed(windows)], "chances": [_packed(chances)]})
 
     def answer(asked: pa.Table, model: pa.Table) -> pa.Table:
         known, chances = _joined(model.column("known")), _joined(model.column("chances"), np.float32)
-        found = [chances[np.searchsorted(known, np.frombuffer(w, np.int64))].tobytes() for w in asked.column("windows").to_pylist()]
+        found = [_packed(chances[np.searchsorted(known, _unpacked(w, np.int64))]) for w in asked.column("windows").to_pylist()]
         return asked.select(["chunk", "windows"]).append_column("chances", pa.array(found, pa.binary()))
 
     model = counts.groupBy("part").applyInArrow(predict, "part int, known binary, chances binary")
