@@ -1,11 +1,13 @@
-"""Loading landed files into bronze continuously (Structured Streaming file source).
+"""Loading landed files into bronze continuously (Structured Streaming).
 
-The file source checkpoints which files it has consumed, so each file path is loaded
-once across restarts, even if it is seen again.  Each micro-batch reads whole files
-(a landed file is small: at most 20 records), splits them into numbered lines, appends
-the valid lines to bronze as VARIANT with the load time, and quarantines the rest with
-file path and line number.  Outputs are partitioned by micro-batch id and overwritten per
-batch, so a replayed batch replaces its own rows instead of adding them again.
+The stream takes the landed files from the lists that landing keeps, or, where other
+programs fill the stage, from the stage folder.  Its checkpoint knows which files it has
+consumed, so each file path is loaded once across restarts, even if it is seen again.
+Each micro-batch reads whole files (a landed file is small: at most 20 records), splits
+them into numbered lines, appends the valid lines to bronze as VARIANT with the load time,
+and quarantines the rest with file path and line number.  Outputs are partitioned by
+micro-batch id and overwritten per batch, so a replayed batch replaces its own rows
+instead of adding them again.
 
 Trigger: once a minute in production (``processing_time='1 minute'``), or ``None`` to
 load every pending file and stop.
@@ -18,10 +20,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstream.functions.jsondoc import is_json_document, parse_document
+from ledgerstream.functions.jsondoc import parse_document
 from ledgerstream.functions.timefmt import ntz_literal
 from ledgerstream.operators.landing import load_report
-from ledgerstream.streaming.landing import LANDING_FOLDER
+from ledgerstream.streaming.landing import LANDING_FOLDER, LIST_FOLDER, LIST_SCHEMA, listed_lines
 
 LOAD_INTERVAL = "1 minute"
 
@@ -33,10 +35,14 @@ def relative_path(path: F.Column, depth: int = 2) -> F.Column:
     return F.concat_ws("/", *segments)
 
 
-def read_stage_files(spark: SparkSession, stage_dir: str, streaming: bool = True) -> DataFrame:
+def read_stage_files(
+    spark: SparkSession, stage_dir: str, streaming: bool = True, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Landed files as (file_path, text), one row per file, from ``<stage>/transactions``."""
     folder = f"{stage_dir.rstrip('/')}/{LANDING_FOLDER}"
     reader = spark.readStream if streaming else spark.read
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = (
         reader.format("text")
         .option("wholetext", "true")
@@ -56,17 +62,30 @@ def file_lines(files: DataFrame) -> DataFrame:
     return exploded.select("file_path", (F.col("_pos") + 1).cast("int").alias("line_no"), "value")
 
 
+def read_listed_files(spark: SparkSession, stage_dir: str, work_dir: str) -> DataFrame:
+    """Lines (file_path, line_no, value) of the files on the landing's lists, as a stream.
+
+    A landing that broke off may list its files again; each is taken once.
+    """
+    lists = spark.readStream.schema(LIST_SCHEMA).parquet(f"{work_dir.rstrip('/')}/{LIST_FOLDER}")
+    return listed_lines(lists.select("file_path").dropDuplicates(["file_path"]), stage_dir)
+
+
 class BronzeBatchLoader:
-    """foreachBatch function loading one micro-batch of landed files."""
+    """foreachBatch function loading the lines of one micro-batch of landed files."""
 
     def __init__(self, target: str) -> None:
         self.target = target.rstrip("/")
 
-    def __call__(self, files: DataFrame, epoch_id: int) -> None:
-        spark = files.sparkSession
+    def __call__(self, lines: DataFrame, epoch_id: int) -> None:
+        spark = lines.sparkSession
         now = datetime.now(timezone.utc).replace(tzinfo=None)
         tagged_path = f"{self.target}/_staging/{epoch_id}"
-        file_lines(files).withColumn("ok", is_json_document("value")).write.mode("overwrite").parquet(tagged_path)
+        parsed = lines.withColumn("raw_json", parse_document("value"))
+        ok = F.col("raw_json").isNotNull()
+        parsed.select("file_path", "line_no", "raw_json", F.when(~ok, F.col("value")).alias("value"), ok.alias("ok")).write.mode(
+            "overwrite"
+        ).parquet(tagged_path)
         tagged = spark.read.parquet(tagged_path)
 
         def put(df: DataFrame, name: str) -> None:
@@ -80,7 +99,7 @@ class BronzeBatchLoader:
 
         put(
             tagged.filter("ok").select(
-                parse_document("value").alias("raw_json"),
+                "raw_json",
                 ntz_literal(now).alias("inserted_at"),
                 "file_path",
                 "line_no",
@@ -100,16 +119,19 @@ def load_stage_stream(
     target: str,
     processing_time: str | None = LOAD_INTERVAL,
     max_files_per_trigger: int | None = None,
+    work_dir: str | None = None,
 ):
-    """Start loading landed files into ``<target>/bronze``; returns the StreamingQuery."""
-    files = read_stage_files(spark, stage_dir)
-    if max_files_per_trigger:
-        files = spark.readStream.format("text").option("wholetext", "true").option(
-            "pathGlobFilter", "*.json.gz"
-        ).option("maxFilesPerTrigger", max_files_per_trigger).load(
-            f"{stage_dir.rstrip('/')}/{LANDING_FOLDER}"
-        ).select(relative_path(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("text"))
-    writer = files.writeStream.foreachBatch(BronzeBatchLoader(target)).option(
+    """Start loading landed files into ``<target>/bronze``; returns the StreamingQuery.
+
+    Given the work folder of the landing, the files are those on its lists, which scales
+    to very many files; without it the stage itself is listed, and ``max_files_per_trigger``
+    may limit a micro-batch.
+    """
+    if work_dir:
+        lines = read_listed_files(spark, stage_dir, work_dir)
+    else:
+        lines = file_lines(read_stage_files(spark, stage_dir, max_files_per_trigger=max_files_per_trigger))
+    writer = lines.writeStream.foreachBatch(BronzeBatchLoader(target)).option(
         "checkpointLocation", f"{target}/_checkpoint"
     )
     if processing_time is None:

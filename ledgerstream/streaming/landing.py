@@ -40,6 +40,11 @@ FLUSH_TIME_FORMAT = "%Y%m%d_%H%M%S"
 LANDING_FOLDER = "transactions"
 # Lines that one task lands.
 TASK_RECORDS = 5000
+# Lines that a task reads before it hands them on.
+BATCH_LINES = 2000
+# Lists of landed files, below the work folder, one folder for each micro-batch.
+LIST_FOLDER = "landed"
+LIST_SCHEMA = "file_path string, records long, epoch int"
 
 
 def with_lines(messages: DataFrame) -> DataFrame:
@@ -55,17 +60,26 @@ def with_lines(messages: DataFrame) -> DataFrame:
     return messages.withColumn("line", F.when(ok, one_line))
 
 
+def store_opener(folder: str):
+    """A function that tasks call for the file system of a folder and the folder's path in it."""
+    def opened() -> tuple[pyarrow.fs.FileSystem, str]:
+        if "://" in folder:
+            return pyarrow.fs.FileSystem.from_uri(folder)
+        return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
+
+    return opened
+
+
 def file_writer(folder: str, prefix: str, max_records: int):
     """A function for mapInArrow that writes the lines of its task as gzip files.
 
     Names end with the number of the task and of the file in it.  A file shows up under its
     name only when it is whole.  Returns a row for each file: file_path and records.
     """
+    opened = store_opener(folder)
+
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if "://" in folder:
-            store, root = pyarrow.fs.FileSystem.from_uri(folder)
-        else:
-            store, root = pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
+        store, root = opened()
         task = TaskContext.get().partitionId()
         held: list[str] = []
         made: list[tuple[str, int]] = []
@@ -94,6 +108,48 @@ def file_writer(folder: str, prefix: str, max_records: int):
     return write
 
 
+def file_reader(stage_dir: str):
+    """A function for mapInArrow that reads the landed files named by file_path, relative to the stage."""
+    opened = store_opener(stage_dir)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = opened()
+        names: list[str] = []
+        numbers: list[int] = []
+        lines: list[str] = []
+
+        def taken() -> pa.RecordBatch:
+            columns = [pa.array(names, pa.string()), pa.array(numbers, pa.int32()), pa.array(lines, pa.string())]
+            for column in (names, numbers, lines):
+                column.clear()
+            return pa.RecordBatch.from_arrays(columns, ["file_path", "line_no", "value"])
+
+        for batch in batches:
+            for name in batch.column("file_path").to_pylist():
+                with store.open_input_stream(f"{root}/{name}", compression=None) as packed:
+                    text = gzip.decompress(packed.read()).decode("utf-8", "replace")
+                found = text.removesuffix("\n").split("\n")
+                names += [name] * len(found)
+                numbers += range(1, len(found) + 1)
+                lines += found
+                if len(lines) >= BATCH_LINES:
+                    yield taken()
+        if lines:
+            yield taken()
+
+    return read
+
+
+def listed_lines(files: DataFrame, stage_dir: str) -> DataFrame:
+    """Lines (file_path, line_no, value) of the landed files that rows name by ``file_path``.
+
+    Tasks open the files themselves.  Landed files are many and tiny, and Spark's own file
+    sources would have the driver look up every one of them.
+    """
+    schema = "file_path string, line_no int, value string"
+    return files.select("file_path").mapInArrow(file_reader(stage_dir.rstrip("/")), schema)
+
+
 class LandingWriter:
     """foreachBatch function writing one micro-batch of messages to the stage."""
 
@@ -111,11 +167,13 @@ class LandingWriter:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        report = f"{self.work_dir}/landed/epoch={epoch_id}"
+        report = f"{self.work_dir}/{LIST_FOLDER}/epoch={epoch_id}"
         if fs.exists(spark, f"{report}/_SUCCESS"):
             return
-        # Cached for its uses; a lost block is recomputed from the source batch.
-        kept = with_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # Cached for its uses; a lost block is recomputed from the source batch.  What lands as a
+        # line need not be held as a value too.
+        value = F.when(F.col("line").isNull(), F.col("value")).alias("value")
+        kept = with_lines(batch).select("topic", "partition", "offset", "line", value).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejected = kept.filter(F.col("line").isNull())
             if not rejected.isEmpty():
@@ -182,13 +240,19 @@ def land_stream(
     return writer.start()
 
 
-def read_landed(spark: SparkSession, stage_dir: str) -> DataFrame:
-    """Landed records: (file_path relative to the stage, value), one row per line."""
+def read_landed(spark: SparkSession, stage_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Landed records: (file_path relative to the stage, value), one row per line.
+
+    Given the work folder of the landing, the files are those on its lists, which scales
+    to very many files; without it the stage itself is listed.
+    """
     root = stage_dir.rstrip("/")
-    folder = f"{root}/{LANDING_FOLDER}"
-    if not fs.exists(spark, folder):
+    source = f"{work_dir.rstrip('/')}/{LIST_FOLDER}" if work_dir else f"{root}/{LANDING_FOLDER}"
+    if not fs.exists(spark, source):
         return spark.createDataFrame([], "file_path string, value string")
-    lines = spark.read.format("text").option("pathGlobFilter", "*.json.gz").load(folder)
+    if work_dir:
+        return listed_lines(spark.read.schema(LIST_SCHEMA).parquet(source), root).select("file_path", "value")
+    lines = spark.read.format("text").option("pathGlobFilter", "*.json.gz").load(source)
     path = F.col("_metadata.file_path")
     relative = F.concat(F.lit(f"{LANDING_FOLDER}/"), F.element_at(F.split(path, "/"), -1))
     return lines.select(relative.alias("file_path"), "value")

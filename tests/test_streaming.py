@@ -7,6 +7,8 @@ import json
 import os
 import re
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -170,8 +172,6 @@ def test_alerts_once_per_change_across_restarts(spark, odd, scratch_dir):
 
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_merge_into_fact_equals_rebuild(spark, request, folder):
-    from datetime import datetime
-
     d = request.getfixturevalue(folder)
     want = sorted(map(tuple, fact_reports.load_fact(spark, d).collect()))
     for cutoff in (None, datetime(2026, 1, 10), datetime(1970, 1, 1), datetime(2100, 1, 1)):
@@ -336,3 +336,14 @@ def test_a_flow_resumes_each_stage(spark, odd, scratch_dir):
 def test_restarted_landing_lands_every_message_once(spark, odd):
     landed = stream_jobs.land_stream_restart(spark, odd).collect()
     assert Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in landed) == _kept_values(f"{odd}/change_feed.parquet")
+
+
+def test_a_file_listed_again_loads_once(spark, odd, scratch_dir):
+    stage, work, target = f"{scratch_dir}/stage", f"{scratch_dir}/work", f"{scratch_dir}/load"
+    land_stream(stream_jobs.read_table_stream(spark, odd, "change_feed"), stage, work, None).awaitTermination()
+    landed = Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in read_landed(spark, stage).collect())
+    for again in (1, 2):
+        load_stage_stream(spark, stage, target, None, work_dir=work).awaitTermination()
+        loaded = read_loaded(spark, target).collect()
+        assert Counter(json.dumps(json.loads(r.raw_json), sort_keys=True) for r in loaded) == landed
+        spark.read.parquet(f"{work}/landed/epoch=0").write.parquet(f"{work}/landed/epoch={again}")
