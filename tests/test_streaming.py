@@ -347,3 +347,11 @@ def test_a_file_listed_again_loads_once(spark, odd, scratch_dir):
         loaded = read_loaded(spark, target).collect()
         assert Counter(json.dumps(json.loads(r.raw_json), sort_keys=True) for r in loaded) == landed
         spark.read.parquet(f"{work}/landed/epoch=0").write.parquet(f"{work}/landed/epoch={again}")
+
+
+def test_totals_are_kept_without_a_python_call_for_each_transaction(spark, odd, scratch_dir):
+    changes = fact_stream.bronze_changes(stream_jobs.read_table_stream(spark, odd, "bronze_rows"))
+    aggregates = fact_stream.FactAggregates(spark, f"{scratch_dir}/totals")
+    query = fact_stream.start_aggregates(changes, aggregates, f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert [state["operatorName"] for state in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
