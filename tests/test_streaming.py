@@ -355,3 +355,15 @@ def test_totals_are_kept_without_a_python_call_for_each_transaction(spark, odd,
     query = fact_stream.start_aggregates(changes, aggregates, f"{scratch_dir}/checkpoint")
     query.awaitTermination()
     assert [state["operatorName"] for state in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+
+
+def test_an_update_changes_both_hours_it_affects(spark, scratch_dir):
+    def winners(*rows):
+        return spark.createDataFrame(rows, "hour timestamp, amount decimal(15,2), live boolean")
+
+    one, two = datetime(2026, 1, 1, 1), datetime(2026, 1, 1, 2)
+    aggregates = fact_stream.FactAggregates(spark, f"{scratch_dir}/totals")
+    write = fact_stream.AggregateWriter(aggregates)
+    write(winners((one, Decimal("5.00"), True), (two, Decimal("7.00"), True)), 0)
+    write(winners((two, Decimal("6.00"), True), (two, Decimal("7.00"), True), (one, None, False)), 1)
+    assert [tuple(r) for r in aggregates.hourly_volume().collect()] == [(two, Decimal("13.00"))]
