@@ -349,6 +349,12 @@ def test_a_file_listed_again_loads_once(spark, odd, scratch_dir):
         spark.read.parquet(f"{work}/landed/epoch=0").write.parquet(f"{work}/landed/epoch={again}")
 
 
+def test_a_flow_does_not_remember_every_landed_file_as_a_source(spark, odd, scratch_dir):
+    stream_jobs.feed_to_hourly_volume(spark, odd, scratch_dir).collect()
+    with open(f"{scratch_dir}/load/_checkpoint/sources/0/0") as log:
+        assert sum(1 for _ in log) < len(_landed_files(f"{scratch_dir}/stage")) / 10
+
+
 def test_totals_are_kept_without_a_python_call_for_each_transaction(spark, odd, scratch_dir):
     changes = fact_stream.bronze_changes(stream_jobs.read_table_stream(spark, odd, "bronze_rows"))
     aggregates = fact_stream.FactAggregates(spark, f"{scratch_dir}/totals")
