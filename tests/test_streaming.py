@@ -338,6 +338,13 @@ def test_restarted_landing_lands_every_message_once(spark, odd):
     assert Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in landed) == _kept_values(f"{odd}/change_feed.parquet")
 
 
+@pytest.mark.parametrize("job", [stream_jobs.land_change_feed, stream_jobs.land_stream_restart])
+def test_landed_files_are_not_looked_up_one_by_one(spark, odd, job):
+    landed = job(spark, odd)
+    files = landed.select("file_path").distinct().count()
+    assert files > 100 and len(landed.inputFiles()) < files / 10
+
+
 def test_a_file_listed_again_loads_once(spark, odd, scratch_dir):
     stage, work, target = f"{scratch_dir}/stage", f"{scratch_dir}/work", f"{scratch_dir}/load"
     land_stream(stream_jobs.read_table_stream(spark, odd, "change_feed"), stage, work, None).awaitTermination()
