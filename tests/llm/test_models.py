@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -65,6 +66,20 @@ def test_the_trie_in_parts_scores_texts_as_one_trie_would(spark):
     assert all(found[i] > 0.5 * found[30 + i] for i in range(5))  # order matters
 
 
+def test_windows_of_a_long_text_are_not_held_all_at_once():
+    text = b" ".join([b"to", b"be", b"or", b"not"] * 150_000)  # made up for the test
+    chunk = lm_scoring._Chunk()
+    tracemalloc.start()
+    try:
+        chunk.encode([text], np.array([False]))
+        parts = list(chunk.window_parts())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(int(lm_scoring._unpacked(times, np.int64).sum()) for _, _, times in parts) == len(text) + 2
+    assert peak < 130 * 600_000
+
+
 def test_languages_are_told_apart():
     excerpts = {
         "en": " ".join(language_id.letters_only(words(i, 200, ENGLISH)) for i in range(20)).encode(),
