@@ -42,6 +42,13 @@ def test_scores_count_tokens_and_favour_what_training_holds(docs, no_docs, rows)
     assert lm_scoring.score_texts(no_docs, out).count() == 0
 
 
+def test_the_last_step_shuffles_nothing_but_texts_and_answers(docs, capsys):
+    lm_scoring.score_texts(docs, F.col("doc_id") < 5).explain("simple")
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
+    assert plan.count("Exchange") == 2
+
+
 def test_the_trie_in_parts_scores_texts_as_one_trie_would(spark):
     # Made-up texts in which each word leads to the next; none of these words ends a passage.
     draw = np.random.default_rng(3)
