@@ -7,8 +7,9 @@ from decimal import Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from ledgerstream.functions.jsondoc import is_json_document
+from ledgerstream.functions.jsondoc import is_json_document, parse_document
 from ledgerstream.functions.money import decode_cents, encode_cents, parse_money_text
 from ledgerstream.functions.text import flatten_lines, is_uuid_text
 from ledgerstream.functions.timefmt import parse_instant, utc_day, utc_hour
@@ -111,6 +112,13 @@ def test_is_json_document(spark):
         assert r.got == r.ok, r.t
 
 
+def test_documents_are_parsed_once(spark):
+    df = spark.createDataFrame(JSON_CASES, "t string, ok boolean").select("t", "ok", parse_document("t").alias("doc"))
+    assert df._jdf.queryExecution().analyzed().toString().count("try_parse_json(") == 1
+    for r in df.select("t", "ok", F.col("doc").isNotNull().alias("got")).collect():
+        assert r.got == r.ok, r.t
+
+
 def test_time_buckets(spark):
     df = spark.createDataFrame(
         [("2026-02-07T09:59:59.999999Z",), ("2026-02-07T10:00:00Z",), ("2026-02-07T23:30:00.5+02:00",)],
