@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.functions.jsondoc import parse_document
@@ -80,13 +80,6 @@ class BronzeBatchLoader:
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
         spark = lines.sparkSession
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        tagged_path = f"{self.target}/_staging/{epoch_id}"
-        parsed = lines.withColumn("raw_json", parse_document("value"))
-        ok = F.col("raw_json").isNotNull()
-        parsed.select("file_path", "line_no", "raw_json", F.when(~ok, F.col("value")).alias("value"), ok.alias("ok")).write.mode(
-            "overwrite"
-        ).parquet(tagged_path)
-        tagged = spark.read.parquet(tagged_path)
 
         def put(df: DataFrame, name: str) -> None:
             (
@@ -97,18 +90,19 @@ class BronzeBatchLoader:
                 .parquet(f"{self.target}/{name}")
             )
 
-        put(
-            tagged.filter("ok").select(
-                "raw_json",
-                ntz_literal(now).alias("inserted_at"),
-                "file_path",
-                "line_no",
-            ),
-            "bronze",
-        )
-        rejected = tagged.filter(~F.col("ok"))
-        if rejected.limit(1).count():
-            put(rejected.select("file_path", "line_no", "value"), "quarantine")
+        parsed = lines.withColumn("raw_json", parse_document("value"))
+        ok = F.col("raw_json").isNotNull()
+        # Counted on the way, so that documents are read and written once; rejected lines are rare.
+        counts = Observation()
+        counted = parsed.observe(counts, F.count_if(ok).alias("loaded"), F.count_if(~ok).alias("rejected"))
+        put(counted.filter(ok).select("raw_json", ntz_literal(now).alias("inserted_at"), "file_path", "line_no"), "bronze")
+        if counts.get["rejected"]:
+            put(parsed.filter(~ok).select("file_path", "line_no", "value"), "quarantine")
+        tagged = spark.createDataFrame([], "file_path string, line_no int, ok boolean")
+        for name, state, rows in (("bronze", True, "loaded"), ("quarantine", False, "rejected")):
+            if counts.get[rows]:
+                stored = spark.read.schema("file_path string, line_no int").parquet(f"{self.target}/{name}/epoch={epoch_id}")
+                tagged = tagged.unionByName(stored.withColumn("ok", F.lit(state)))
         put(load_report(tagged), "reports")
         put(tagged.select("file_path").distinct().withColumn("loaded_at", ntz_literal(now)), "load_history")
 

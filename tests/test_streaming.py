@@ -380,3 +380,28 @@ def test_an_update_changes_both_hours_it_affects(spark, scratch_dir):
     write(winners((one, Decimal("5.00"), True), (two, Decimal("7.00"), True)), 0)
     write(winners((two, Decimal("6.00"), True), (two, Decimal("7.00"), True), (one, None, False)), 1)
     assert [tuple(r) for r in aggregates.hourly_volume().collect()] == [(two, Decimal("13.00"))]
+
+
+@pytest.mark.parametrize("listed", [False, True])
+def test_a_load_writes_each_document_once(spark, scratch_dir, listed):
+    stage, work, target = f"{scratch_dir}/stage", f"{scratch_dir}/work", f"{scratch_dir}/load"
+    os.makedirs(f"{stage}/transactions")
+    name = "transactions/batch_20260101_000000_0.json.gz"
+    with gzip.open(f"{stage}/{name}", "wt") as out:
+        out.write('{"a":1}\n{"a":2} broken\n[3]\n')  # made up, the second line is no document
+    spark.createDataFrame([(name, 3)], "file_path string, records long").write.parquet(f"{work}/landed/epoch=0")
+    load_stage_stream(spark, stage, target, None, work_dir=work if listed else None).awaitTermination()
+    assert sorted((r.line_no, r.raw_json) for r in read_loaded(spark, target).collect()) == [(1, '{"a":1}'), (3, "[3]")]
+    rejected = spark.read.parquet(f"{target}/quarantine").select("file_path", "line_no", "value")
+    assert [tuple(r) for r in rejected.collect()] == [(name, 2, '{"a":2} broken')]
+    report = spark.read.parquet(f"{target}/reports").select("file_path", "lines_read", "rows_loaded", "rows_rejected")
+    assert [tuple(r) for r in report.collect()] == [(name, 3, 2, 1)]
+    assert set(os.listdir(target)) == {"_checkpoint", "bronze", "load_history", "quarantine", "reports"}
+
+
+def test_a_batch_that_is_read_once_is_not_cached(spark, odd, scratch_dir, monkeypatch):
+    cached = []
+    batch = spark.read.parquet(f"{odd}/bronze_rows.parquet")
+    monkeypatch.setattr(fact_stream, "merge_changes", lambda *_: cached.append(batch.storageLevel.useMemory))
+    fact_stream.FactUpsert(f"{scratch_dir}/fact", fact_stream.bronze_changes)(batch, 0)
+    assert cached == [False]
