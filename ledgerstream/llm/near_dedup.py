@@ -44,6 +44,8 @@ TILE_TEXTS = 4096
 TILE_BYTES = 8 << 20
 #: Bits of the filter that spares most other texts the way to the candidates: 16 MB at most.
 FILTER_BITS = 1 << 27
+#: Bytes of text hashed at once; drawing signatures takes some forty times as much memory.
+HASHED_BYTES = 1 << 20
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -158,7 +160,7 @@ def linked_texts(bags: list[np.ndarray], threshold: float) -> list[tuple[int, in
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest of the words, signature bytes and band keys of each text."""
-    for batch in text_slices(batches, "_text"):
+    for batch in text_slices(batches, "_text", HASHED_BYTES):
         texts = utf8_texts(batch, "_text")
         keys, sizes = shingle_bags(texts)
         slots = bag_minhash(keys, sizes).view(np.uint64)
@@ -180,7 +182,7 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "_text"):
+    for batch in text_slices(batches, "_text", HASHED_BYTES):
         keys, sizes = shingle_bags(utf8_texts(batch, "_text"))
         parts = np.split(_bag_elements(keys), np.cumsum(sizes)[:-1])
         yield pa.RecordBatch.from_arrays(
@@ -276,7 +278,7 @@ def _classed(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> D
     work = Workspace(docs.sparkSession, "near-dedup")
     docs = docs.select(F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_hash"), F.col(text_col).alias("_text"))
     id_type = docs.schema["_id"].dataType.simpleString()
-    prints = work.store(
+    prints = work.store_from_texts(
         docs.mapInArrow(
             _fingerprints, f"_id {id_type}, _hash long, digest binary, signature binary, bands array<long>"
         ),
@@ -306,7 +308,7 @@ def _classed(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> D
     wanted = members.select("node").distinct().join(texts, "node")
     wanted = work.store(wanted.select("node", F.col("source._id").alias("_from"), F.col("source._hash").alias("_as")), "wanted")
     chosen = _perhaps_among(docs, wanted).join(wanted, F.col("_id").eqNullSafe(F.col("_from")) & (F.col("_hash") == F.col("_as")))
-    bags = work.store(chosen.select("node", "_text").mapInArrow(_bags, "node long, bag binary").dropDuplicates(["node"]), "bags")
+    bags = work.store_from_texts(chosen.select("node", "_text").mapInArrow(_bags, "node long, bag binary").dropDuplicates(["node"]), "bags")
     sizes = members.join(bags.select("node", F.length("bag").alias("bytes")), "node")
     tiles = work.store(
         sizes.groupBy("leader").agg(F.ceil(F.sum("bytes") / TILE_BYTES).cast("int").alias("tiles")), "tiles"

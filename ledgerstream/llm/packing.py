@@ -196,7 +196,7 @@ def pack_documents(
     the number of documents.
     """
     work = Workspace(docs.sparkSession, "packing")
-    pieces = work.store(tokenized_pieces(docs, tokenizer_path, id_col, text_col, sequence_tokens), "pieces")
+    pieces = work.store_from_texts(tokenized_pieces(docs, tokenizer_path, id_col, text_col, sequence_tokens), "pieces")
     counts = np.zeros(sequence_tokens + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         counts[length] = count

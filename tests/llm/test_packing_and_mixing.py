@@ -6,11 +6,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerstream.llm import mixing, packing
+from ledgerstream.llm.workspace import Workspace
 
 
 def test_pieces_carry_the_tokenizers_ids_and_fill_sequences(docs, no_docs, rows):
@@ -104,3 +106,15 @@ def test_a_mix_does_not_depend_on_how_the_rows_are_split(docs, no_docs):
     first, second = ([(r["doc_id"] or -1, r["size"], r["taken"]) for r in mix.collect()] for mix in mixes)
     assert sorted(first) == sorted(second)
     assert mixing.taken_words(mixing.mix_sources(no_docs)).count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    texts = spark.range(5000).coalesce(1).selectExpr("string(id) AS text")
+    stored = Workspace(spark, "batches").store_from_texts(texts.mapInArrow(sizes, "n long"), "sizes")
+    assert [r.n for r in stored.collect()] == [1000] * 5
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
