@@ -27,16 +27,19 @@ from .workspace import Workspace, read_documents, running_start, text_slices, ut
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
-#: Words a worker remembers, about 150 bytes each.
-CACHED_WORDS = 1_000_000
+#: Words in each of a worker's two stores, about 150 bytes each.
+CACHED_WORDS = 250_000
+#: Bytes of text split into words at once; the words take some ten times as much memory.
+SPLIT_BYTES = 1 << 20
 PUNCTUATION = string.punctuation.encode()
 
 
 class WordTokenizer:
     """Token ids of texts under a tokenizer that splits at white space and before punctuation.
 
-    Each word is encoded once, without its closing punctuation, and its ids kept as
-    little-endian 32-bit integers, so a text's ids are the joined ids of its words.
+    Each word is encoded without its closing punctuation, and its ids kept as
+    little-endian 32-bit integers, so a text's ids are the joined ids of its words.  When
+    the store of words is full, it becomes the older one; words used again are copied from it.
     """
 
     def __init__(self, path: str):
@@ -45,16 +48,24 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         # Lower-casing ASCII first changes no id, as the vocabulary is lower case, except
         # in the names of special tokens, which begin with "<|".
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        known = self.known
+            self.older, self.known = self.known, {}
+        known, older = self.known, self.older
+        new = set().union(*split).difference(known)
+        again = [word for word in new if word in older]
+        known.update(zip(again, map(older.__getitem__, again), strict=True))
         whole, closed = set(), []
-        for word in set().union(*split).difference(known):
+        for word in new.difference(again):
             stem = word.rstrip(PUNCTUATION)
             if len(stem) < len(word) and stem[-1:].isalnum() and b"<|" not in word:
                 closed.append((word, stem, word[len(stem) :]))
@@ -66,12 +77,29 @@ class WordTokenizer:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[bytes]) -> None:
-        for start in range(0, len(words), 10_000):
-            part = words[start : start + 10_000]
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)]
+        """Encode words of letters together, which is faster, and others one by one."""
+        letters, others = [], []
+        for word in words:
+            (letters if word.decode().isalpha() else others).append(word)
+        for start in range(0, len(letters), 1000):
+            part = letters[start : start + 1000]
+            ids = np.array(self._ids([b" ".join(part)])[0], "<u4")
+            ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+            if len(ends) == len(part):
+                self._keep(part, ids.tobytes(), [0, *ends.tolist()])
+            else:  # a letter that the tokenizer takes for something else, or no marks at words' ends
+                others += part
+        for start in range(0, len(others), 10_000):
+            part = others[start : start + 10_000]
+            ids = self._ids(part)
             joined = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-            ends = [4 * n for n in accumulate(map(len, ids), initial=0)]
-            self.known.update(zip(part, (joined[a:b] for a, b in pairwise(ends)), strict=True))
+            self._keep(part, joined, [4 * n for n in accumulate(map(len, ids), initial=0)])
+
+    def _ids(self, texts: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+
+    def _keep(self, words: list[bytes], joined: bytes, cuts: list[int]) -> None:
+        self.known.update(zip(words, (joined[a:b] for a, b in pairwise(cuts)), strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -87,7 +115,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, id_col: str, text_col
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = worker_tokenizer(tokenizer_path)
-        for batch in text_slices(batches, text_col):
+        for batch in text_slices(batches, text_col, SPLIT_BYTES):
             rows, cut = [], []
             for i, ids in enumerate(tokenizer.encode(utf8_texts(batch, text_col))):
                 ids += end

@@ -118,3 +118,26 @@ def test_texts_reach_python_in_small_batches(spark):
     stored = Workspace(spark, "batches").store_from_texts(texts.mapInArrow(sizes, "n long"), "sizes")
     assert [r.n for r in stored.collect()] == [1000] * 5
     assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
+def test_ids_stay_the_same_when_words_are_forgotten(monkeypatch, rows):
+    path = packing.default_tokenizer()
+    monkeypatch.setattr(packing, "CACHED_WORDS", 50)
+    tokenizer, plain = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    # Made-up words: letters that lower-casing splits, marks, digits, and a special token's name.
+    odd = "İstanbul été don't x2y größe. ǅ ªº 한국어 <|endoftext|> ...end"
+    texts = [*(r[1] for r in rows if r[1] and r[0] != 107), odd, odd.replace(" ", ". ")]
+    for text in texts + texts:
+        ids = np.frombuffer(tokenizer.encode([text.encode()])[0], "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_a_worker_forgets_words_before_they_fill_its_memory(monkeypatch):
+    def learn(self, words):
+        self.known.update(dict.fromkeys(words, b""))
+
+    monkeypatch.setattr(packing.WordTokenizer, "_learn", learn)
+    tokenizer = packing.WordTokenizer(packing.default_tokenizer())
+    for start in range(0, 900_000, 50_000):
+        tokenizer.encode([b" ".join(b"w%d" % i for i in range(start, start + 50_000))])
+        assert sum(len(held) for held in vars(tokenizer).values() if isinstance(held, dict)) <= 650_000
